@@ -140,3 +140,129 @@ WITH r AS (
 )
 SELECT sensor_id, first_day, last_day, days, span, accounted, span - accounted AS unaccounted FROM g
 """
+
+_NOW = "TIMESTAMPTZ '2023-01-31 12:00:00+00'"
+
+
+def _latest(value: str) -> str:
+    return f"""
+SELECT sensor_id, l.t AS time, l.v AS {value} FROM (
+    SELECT sensor_id, max({{'t': time, 'n': {value} IS NOT NULL, 'v': {value}}}) AS l
+    FROM live_readings
+    WHERE time BETWEEN {_NOW} - INTERVAL 5 SECOND AND {_NOW}
+    GROUP BY sensor_id
+)
+"""
+
+
+# Newest counter / AC power per sensor within five seconds before now.
+LATEST_ENERGY_SQL = _latest("total_energy")
+LATEST_POWER_SQL = _latest("grid_power")
+
+# Counter difference since midnight of now's day.
+ENERGY_TODAY_SQL = f"""
+SELECT TIMESTAMPTZ '2023-01-31 00:00:00+00' AS time, sensor_id, l.v - f.v AS energy_today FROM (
+    SELECT sensor_id,
+           min({{'t': time, 'n': total_energy IS NOT NULL, 'v': total_energy}}) AS f,
+           max({{'t': time, 'n': total_energy IS NOT NULL, 'v': total_energy}}) AS l
+    FROM live_readings WHERE time > TIMESTAMPTZ '2023-01-31 00:00:00+00'
+    GROUP BY sensor_id
+)
+"""
+
+# Credit of report days strictly after the month start.
+MONTH_TO_DATE_CREDIT_SQL = f"""
+WITH daily_report AS ({DAILY_REPORT_SQL})
+SELECT TIMESTAMPTZ '2023-01-01 00:00:00+00' AS time, sensor_id, sum(credit) AS credit
+FROM daily_report WHERE time > TIMESTAMPTZ '2023-01-01 00:00:00+00'
+GROUP BY sensor_id
+"""
+
+# Mean monthly credit over all months.
+AVERAGE_MONTHLY_CREDIT_SQL = f"""
+WITH monthly_report AS ({MONTHLY_REPORT_SQL})
+SELECT {_NOW} AS time, sensor_id, avg(credit) AS credit FROM monthly_report GROUP BY sensor_id
+"""
+
+DAILY_SERIES_SQL = f"""
+WITH daily_report AS ({DAILY_REPORT_SQL})
+SELECT time, sensor_id, energy, credit FROM daily_report
+WHERE time BETWEEN {_NOW} - INTERVAL 12 DAY AND {_NOW}
+ORDER BY time
+"""
+
+MONTHLY_SERIES_SQL = f"""
+WITH monthly_report AS ({MONTHLY_REPORT_SQL})
+SELECT time, sensor_id, energy_sum AS energy, credit FROM monthly_report
+WHERE time BETWEEN {_NOW} - INTERVAL 366 DAY AND {_NOW}
+ORDER BY time
+"""
+
+POWER_SERIES_SQL = f"""
+WITH p AS ({POWER_5M_SQL})
+SELECT bucket_5m AS time, sensor_id, power_5m AS power FROM p
+WHERE bucket_5m BETWEEN {_NOW} - INTERVAL 12 HOUR AND {_NOW}
+ORDER BY time
+"""
+
+# Trailing five-reading means of both DC powers over the last 15 minutes;
+# ties in time are ordered by the averaged values.
+DC_POWER_MOVING_AVERAGE_SQL = f"""
+SELECT time, sensor_id,
+       avg(power_p1) OVER w AS pin1,
+       avg(power_p2) OVER w AS pin2
+FROM live_readings
+WHERE time BETWEEN {_NOW} - INTERVAL 15 MINUTE AND {_NOW}
+WINDOW w AS (PARTITION BY sensor_id ORDER BY time, power_p1 NULLS FIRST, power_p2 NULLS FIRST
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH daily_series AS ({DAILY_SERIES_SQL}), monthly_series AS ({MONTHLY_SERIES_SQL}),
+long AS (
+    SELECT sensor_id, 'daily_energy' AS series, energy AS value FROM daily_series
+    UNION ALL SELECT sensor_id, 'daily_credit', credit FROM daily_series
+    UNION ALL SELECT sensor_id, 'monthly_energy', energy FROM monthly_series
+    UNION ALL SELECT sensor_id, 'monthly_credit', credit FROM monthly_series
+)
+SELECT sensor_id, series, avg(value) AS value_mean, max(value) AS value_max, min(value) AS value_min
+FROM long GROUP BY sensor_id, series
+"""
+
+POWER_BAND_SQL = """
+SELECT time, sensor_id, grid_power,
+       CASE WHEN grid_power < 500 THEN 'red' WHEN grid_power < 2000 THEN 'amber'
+            WHEN grid_power >= 2000 THEN 'green' END AS band
+FROM live_readings
+"""
+
+LIVE_IN_RANGE_SQL = f"""
+SELECT * FROM live_readings
+WHERE time BETWEEN TIMESTAMPTZ '2023-01-31 00:00:00+00' AND {_NOW}
+"""
+
+STALE_SENSORS_SQL = f"""
+SELECT s.id AS sensor_id,
+       (SELECT max(time) FROM live_readings l WHERE l.sensor_id = s.id AND l.time <= {_NOW}) AS last_time
+FROM sensors s
+WHERE NOT EXISTS (
+    SELECT 1 FROM live_readings l
+    WHERE l.sensor_id = s.id AND l.time BETWEEN {_NOW} - INTERVAL 5 SECOND AND {_NOW}
+)
+"""
+
+FLEET_DASHBOARD_SQL = f"""
+WITH le AS ({LATEST_ENERGY_SQL}), lp AS ({LATEST_POWER_SQL}), et AS ({ENERGY_TODAY_SQL}),
+     mtd AS ({MONTH_TO_DATE_CREDIT_SQL}), am AS ({AVERAGE_MONTHLY_CREDIT_SQL})
+SELECT s.id AS sensor_id, le.time AS latest_time, le.total_energy AS latest_energy,
+       lp.grid_power AS latest_power,
+       CASE WHEN lp.grid_power < 500 THEN 'red' WHEN lp.grid_power < 2000 THEN 'amber'
+            WHEN lp.grid_power >= 2000 THEN 'green' END AS band,
+       et.energy_today, mtd.credit AS mtd_credit, am.credit AS avg_monthly_credit
+FROM sensors s
+LEFT JOIN le ON le.sensor_id = s.id
+LEFT JOIN lp ON lp.sensor_id = s.id
+LEFT JOIN et ON et.sensor_id = s.id
+LEFT JOIN mtd ON mtd.sensor_id = s.id
+LEFT JOIN am ON am.sensor_id = s.id
+"""

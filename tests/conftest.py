@@ -53,7 +53,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float) and math.isnan(value):
+    if pd.api.types.is_scalar(value) and pd.isna(value):
         return None
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
