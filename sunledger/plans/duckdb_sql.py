@@ -266,3 +266,146 @@ LEFT JOIN et ON et.sensor_id = s.id
 LEFT JOIN mtd ON mtd.sensor_id = s.id
 LEFT JOIN am ON am.sensor_id = s.id
 """
+
+_MEASURES = [
+    "total_energy", "voltage_p1", "current_p1", "power_p1", "voltage_p2", "current_p2", "power_p2",
+    "grid_voltage", "grid_current", "grid_power", "frequency", "efficiency", "inverter_temp",
+    "booster_temp", "r_iso",
+]
+_DEVICE = ["serial_num", "part_num", "mfg_date", "firmware", "inverter_type", "grid_standard"]
+_STATES = ["global_state", "inverter_state", "ch1_state", "ch2_state", "alarm_state"]
+_NUMERIC = "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
+
+ROUTE_MESSAGES_SQL = """
+SELECT sensor_id, received_at, seq, regexp_extract(topic, '/([^/]*)$', 1) AS kind, value
+FROM meter_messages
+WHERE regexp_extract(topic, '/([^/]*)$', 1) IN ('live', 'state', 'status')
+"""
+
+_measure_bad = " OR ".join(
+    f"coalesce(json_type(value, '$[0].{m}'), 'NULL') NOT IN {_NUMERIC}" for m in _MEASURES + ["payment"]
+)
+# DuckDB's JSON reader accepts nan and inf literals; strict JSON does not.
+_non_finite = " OR ".join(
+    [f"coalesce(NOT isfinite((value -> '$[0].{m}')::DOUBLE), false)" for m in _MEASURES + ["payment"]]
+    + [
+        f"(json_type(value, '$[1].{f}') = 'DOUBLE' AND NOT isfinite((value -> '$[1].{f}')::DOUBLE))"
+        for f in _DEVICE
+    ]
+)
+
+# Every live message with its decode error (NULL, 'malformed' or 'no_time').
+_LIVE_PARSED = f"""
+SELECT sensor_id, received_at, seq, value,
+    CASE
+        WHEN NOT coalesce(json_valid(value), false) THEN 'malformed'
+        WHEN json_type(value) <> 'ARRAY' THEN 'malformed'
+        WHEN json_array_length(value) < 1 THEN 'malformed'
+        WHEN json_type(value, '$[0]') <> 'OBJECT' THEN 'malformed'
+        WHEN json_array_length(value) >= 2 AND json_type(value, '$[1]') <> 'OBJECT' THEN 'malformed'
+        WHEN {_measure_bad} THEN 'malformed'
+        WHEN {_non_finite} THEN 'malformed'
+        WHEN coalesce(json_type(value, '$[0].time'), 'NULL') NOT IN ('UBIGINT', 'BIGINT', 'NULL') THEN 'malformed'
+        WHEN json_type(value, '$[0].time') IN ('UBIGINT', 'BIGINT')
+             AND abs((value ->> '$[0].time')::HUGEINT) > 9223372036854775 THEN 'malformed'
+        WHEN coalesce(json_type(value, '$[0].time'), 'NULL') = 'NULL' THEN 'no_time'
+    END AS decode_error
+FROM meter_messages
+WHERE regexp_extract(topic, '/([^/]*)$', 1) = 'live'
+"""
+
+_decoded_cols = ",\n    ".join(
+    [f"(value -> '$[0].{m}')::DOUBLE AS {m}" for m in _MEASURES + ["payment"]]
+    + [f"value ->> '$[1].{f}' AS {f}" for f in _DEVICE]
+)
+
+DECODE_LIVE_MESSAGES_SQL = f"""
+WITH parsed AS ({_LIVE_PARSED})
+SELECT sensor_id, received_at, seq,
+    epoch_ms((value ->> '$[0].time')::BIGINT) AT TIME ZONE 'UTC' AS time,
+    {_decoded_cols}
+FROM parsed WHERE decode_error IS NULL
+"""
+
+RESOLVE_TARIFF_SQL = f"""
+WITH d AS ({DECODE_LIVE_MESSAGES_SQL}),
+m AS (
+    SELECT d.sensor_id, d.received_at, d.seq, d.time, d.payment,
+           (SELECT count(*) FROM tariff_plans p WHERE p.payment = d.payment) AS matches,
+           (SELECT min(id) FROM tariff_plans p WHERE p.payment = d.payment) AS any_id
+    FROM d
+)
+SELECT sensor_id, received_at, seq, time, payment,
+       CASE WHEN matches = 1 THEN any_id END AS plan_id, matches,
+       CASE WHEN matches = 1 THEN 'ok' WHEN matches = 0 THEN 'unknown_payment' ELSE 'ambiguous_payment' END AS status
+FROM m
+"""
+
+_LIVE_CLASSIFIED = f"""
+WITH p AS (
+    SELECT *, CASE WHEN decode_error IS NULL THEN (value -> '$[0].payment')::DOUBLE END AS payment
+    FROM ({_LIVE_PARSED})
+)
+SELECT p.*,
+    (SELECT count(*) FROM tariff_plans t WHERE t.payment = p.payment) AS matches,
+    (SELECT min(id) FROM tariff_plans t WHERE t.payment = p.payment) AS plan_any,
+    EXISTS (SELECT 1 FROM sensors s WHERE s.id = p.sensor_id) AS known
+FROM p
+"""
+
+LIVE_MESSAGE_REJECTS_SQL = f"""
+WITH c AS ({_LIVE_CLASSIFIED})
+SELECT sensor_id, received_at, seq, value,
+    CASE WHEN decode_error IS NOT NULL THEN decode_error
+         WHEN matches = 0 THEN 'unknown_payment'
+         WHEN matches > 1 THEN 'ambiguous_payment'
+         WHEN NOT known THEN 'unknown_sensor' END AS reason
+FROM c
+WHERE decode_error IS NOT NULL OR matches <> 1 OR NOT known
+"""
+
+_stored_measures = ",\n    ".join(f"(value -> '$[0].{m}')::DOUBLE AS {m}" for m in _MEASURES)
+
+# Stored live rows from the broker log: accepted messages only.
+INGESTED_LIVE_SQL = f"""
+WITH c AS ({_LIVE_CLASSIFIED})
+SELECT epoch_ms((value ->> '$[0].time')::BIGINT) AT TIME ZONE 'UTC' AS time, sensor_id,
+    plan_any AS plan_id,
+    {_stored_measures}
+FROM c
+WHERE decode_error IS NULL AND matches = 1 AND known
+"""
+
+_state_cols = ",\n    ".join(f"value ->> '$[0].{f}' AS {f}" for f in _STATES)
+
+DECODE_STATE_MESSAGES_SQL = f"""
+SELECT sensor_id, received_at, seq,
+    {_state_cols}
+FROM meter_messages
+WHERE regexp_extract(topic, '/([^/]*)$', 1) = 'state'
+  AND coalesce(json_valid(value), false)
+  AND json_type(value) = 'ARRAY'
+  AND json_type(value, '$[0]') = 'OBJECT'
+"""
+
+_device_cols = ", ".join(f"l.d.{f} AS {f}" for f in _DEVICE)
+_device_struct = ", ".join(f"'{f}': {f}" for f in _DEVICE)
+
+DEVICE_REGISTRY_SQL = f"""
+WITH d AS ({DECODE_LIVE_MESSAGES_SQL})
+SELECT sensor_id, {_device_cols} FROM (
+    SELECT sensor_id, max({{'t': time, 'r': received_at, 's': seq, 'd': {{{_device_struct}}}}}) AS l
+    FROM d GROUP BY sensor_id
+)
+"""
+
+UPSERT_SENSOR_REGISTRY_SQL = f"""
+WITH r AS ({DEVICE_REGISTRY_SQL})
+SELECT sensor_id AS id, {", ".join(_DEVICE)} FROM r
+UNION ALL
+SELECT id, {", ".join(_DEVICE)} FROM sensors WHERE id NOT IN (SELECT sensor_id FROM r)
+"""
+
+APPEND_LIVE_TABLE_SQL = """
+SELECT *, (time AT TIME ZONE 'UTC')::DATE AS date FROM live_readings
+"""

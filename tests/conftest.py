@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def _norm(value):
         return None
     if pd.api.types.is_scalar(value) and pd.isna(value):
         return None
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
