@@ -409,3 +409,90 @@ SELECT id, {", ".join(_DEVICE)} FROM sensors WHERE id NOT IN (SELECT sensor_id F
 APPEND_LIVE_TABLE_SQL = """
 SELECT *, (time AT TIME ZONE 'UTC')::DATE AS date FROM live_readings
 """
+
+_prev_states = ", ".join(f"lag({f}) OVER w AS prev_{f}" for f in _STATES)
+_state_differs = " OR ".join(f"prev_{f} IS DISTINCT FROM {f}" for f in _STATES)
+
+# Merged state and status messages per sensor; keep first states, changes
+# and states right after an 'online' status.
+STATE_CHANGES_SQL = f"""
+WITH st AS ({DECODE_STATE_MESSAGES_SQL}),
+u AS (
+    SELECT DISTINCT ON (sensor_id, seq) * FROM (
+        SELECT sensor_id, received_at, seq, 'state' AS kind, NULL::VARCHAR AS value,
+               {", ".join(_STATES)} FROM st
+        UNION ALL
+        SELECT sensor_id, received_at, seq, 'status', value, NULL, NULL, NULL, NULL, NULL
+        FROM meter_messages WHERE regexp_extract(topic, '/([^/]*)$', 1) = 'status'
+    )
+),
+o AS (
+    SELECT *, lag(kind) OVER w AS prev_kind, lag(value) OVER w AS prev_value
+    FROM u WINDOW w AS (PARTITION BY sensor_id ORDER BY received_at, seq)
+),
+s AS (
+    SELECT *, {_prev_states}, row_number() OVER w AS rn
+    FROM o WHERE kind = 'state'
+    WINDOW w AS (PARTITION BY sensor_id ORDER BY received_at, seq)
+)
+SELECT sensor_id, received_at, seq, {", ".join(_STATES)},
+       coalesce(prev_kind = 'status' AND prev_value = 'online', false) AS reconnected
+FROM s
+WHERE rn = 1 OR {_state_differs} OR coalesce(prev_kind = 'status' AND prev_value = 'online', false)
+"""
+
+AVAILABILITY_ALERTS_SQL = """
+WITH s AS (
+    SELECT sensor_id, received_at, seq, value FROM meter_messages
+    WHERE regexp_extract(topic, '/([^/]*)$', 1) = 'status' AND value IN ('online', 'offline')
+), l AS (
+    SELECT *, coalesce(lag(value) OVER (PARTITION BY sensor_id ORDER BY received_at, seq), 'online') AS latch
+    FROM s
+)
+SELECT sensor_id, received_at, seq, (CASE WHEN value = 'offline' THEN 1 ELSE 0 END)::INTEGER AS alarm,
+       value AS status
+FROM l WHERE value <> latch
+"""
+
+CURRENT_STATUS_SQL = """
+SELECT sensor_id, l.r AS received_at, l.s AS seq, l.v AS status FROM (
+    SELECT sensor_id, max({'r': received_at, 's': seq, 'v': value}) AS l
+    FROM meter_messages WHERE regexp_extract(topic, '/([^/]*)$', 1) = 'status'
+    GROUP BY sensor_id
+)
+"""
+
+INFER_STATUS_SQL = f"""
+WITH h AS (SELECT DISTINCT sensor_id, time FROM heartbeats),
+g AS (
+    SELECT *, lag(time) OVER w AS prev, lead(time) OVER w AS next
+    FROM h WINDOW w AS (PARTITION BY sensor_id ORDER BY time)
+)
+SELECT sensor_id, time, 'online' AS status FROM g
+WHERE prev IS NULL OR time - prev > INTERVAL 90 SECOND
+UNION ALL
+SELECT sensor_id, time + INTERVAL 90 SECOND, 'offline' FROM g
+WHERE (next IS NULL OR next - time > INTERVAL 90 SECOND) AND time + INTERVAL 90 SECOND <= {_NOW}
+"""
+
+THROTTLE_POLL_ERRORS_SQL = """
+WITH p AS (SELECT DISTINCT ON (sensor_id, seq) sensor_id, time, seq, ok, error FROM polls),
+r AS (
+    SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END)
+              OVER (PARTITION BY sensor_id ORDER BY time, seq ROWS UNBOUNDED PRECEDING) AS run
+    FROM p
+),
+f AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, run ORDER BY time, seq) AS k FROM r WHERE NOT ok)
+SELECT sensor_id, time, seq, error FROM f WHERE k <= 5
+"""
+
+COUNTER_RESETS_SQL = """
+WITH c AS (
+    SELECT sensor_id, time, min(total_energy) AS e FROM live_readings
+    WHERE total_energy IS NOT NULL GROUP BY sensor_id, time
+), l AS (
+    SELECT *, lag(time) OVER w AS pt, lag(e) OVER w AS pe
+    FROM c WINDOW w AS (PARTITION BY sensor_id ORDER BY time)
+)
+SELECT sensor_id, time, e AS total_energy, pt AS prev_time, pe AS prev_energy FROM l WHERE e < pe
+"""
