@@ -496,3 +496,93 @@ WITH c AS (
 )
 SELECT sensor_id, time, e AS total_energy, pt AS prev_time, pe AS prev_energy FROM l WHERE e < pe
 """
+
+_POLLED = [m for m in _MEASURES if m != "efficiency"]
+_POLL_STRINGS = _DEVICE + _STATES
+_DECIMALS = {m: 2 for m in _MEASURES}
+_DECIMALS.update(current_p1=5, current_p2=5, grid_current=5, frequency=3, r_iso=3)
+_complete = " AND ".join(f"{c} IS NOT NULL" for c in _STATES + ["part_num", "serial_num", "firmware", "mfg_date", "inverter_type", "grid_standard"] + _POLLED)
+
+COMPLETE_POLLS_SQL = f"""
+SELECT sensor_id, time, seq, {", ".join(_POLLED)}, {", ".join(_POLL_STRINGS)}, payment
+FROM polls WHERE {_complete}
+"""
+
+_reason_cases = "\n".join(
+    [f"        WHEN {' OR '.join(f'{f} IS NULL' for f in _STATES)} THEN 'state'"]
+    + [f"        WHEN {f} IS NULL THEN '{f}'" for f in ["part_num", "serial_num", "firmware", "mfg_date"]]
+    + ["        WHEN inverter_type IS NULL OR grid_standard IS NULL THEN 'version'"]
+    + [f"        WHEN {m} IS NULL THEN '{m}'" for m in _POLLED]
+    + ["        WHEN power_p1 + power_p2 = 0 THEN 'zero_dc_power'"]
+)
+
+POLL_REJECTS_SQL = f"""
+SELECT * FROM (
+    SELECT sensor_id, time, seq,
+    CASE
+{_reason_cases}
+    END AS reason
+    FROM polls
+) WHERE reason IS NOT NULL
+"""
+
+# Efficiency in 32-bit float arithmetic: DuckDB keeps FLOAT operands FLOAT.
+POLL_EFFICIENCY_SQL = f"""
+SELECT sensor_id, time, seq, (grid_power / (power_p1 + power_p2))::FLOAT * 100::FLOAT AS efficiency
+FROM polls WHERE {_complete} AND power_p1 + power_p2 <> 0
+"""
+
+_rounded = ",\n    ".join(
+    f"printf('%.{_DECIMALS[m]}f', ({'(grid_power / (power_p1 + power_p2))::FLOAT * 100::FLOAT' if m == 'efficiency' else m})::DOUBLE)::DOUBLE AS {m}"
+    for m in _MEASURES
+)
+
+QUANTIZE_POLLS_SQL = f"""
+SELECT sensor_id, time, seq,
+    {_rounded}
+FROM polls WHERE {_complete} AND power_p1 + power_p2 <> 0
+"""
+
+_payload_numbers = " || ".join(
+    f"',\"{m}\":' || printf('%.{_DECIMALS[m]}f', ({'(grid_power / (power_p1 + power_p2))::FLOAT * 100::FLOAT' if m == 'efficiency' else m})::DOUBLE)"
+    for m in _MEASURES
+)
+_payload_device = " || ',' || ".join(f"'\"{f}\":' || coalesce(to_json({f})::VARCHAR, 'null')" for f in _DEVICE)
+
+PUBLISH_LIVE_PAYLOADS_SQL = f"""
+SELECT sensor_id, time,
+    '[{{"time":' || epoch_ms(time)::VARCHAR || {_payload_numbers}
+    || ',"payment":' || coalesce(regexp_replace(payment::VARCHAR, '\\.0$', ''), 'null') || '}},{{'
+    || {_payload_device} || '}}]' AS payload
+FROM polls WHERE {_complete} AND power_p1 + power_p2 <> 0
+"""
+
+_state_json = " || ',' || ".join(f"'\"{f}\":' || coalesce(to_json({f})::VARCHAR, 'null')" for f in _STATES)
+
+EXPORT_STATE_PAYLOADS_SQL = f"""
+SELECT sensor_id, received_at, seq, '[{{' || {_state_json} || '}}]' AS payload
+FROM ({STATE_CHANGES_SQL})
+"""
+
+UNKNOWN_REFERENCES_SQL = """
+SELECT 'live_readings' AS source, 'sensor' AS kind, sensor_id AS id, count(*) AS rows FROM live_readings
+WHERE sensor_id NOT IN (SELECT id FROM sensors) GROUP BY sensor_id
+UNION ALL
+SELECT 'live_readings', 'plan', plan_id, count(*) FROM live_readings
+WHERE plan_id NOT IN (SELECT id FROM tariff_plans) GROUP BY plan_id
+UNION ALL
+SELECT 'daily_archive', 'sensor', sensor_id, count(*) FROM daily_archive
+WHERE sensor_id NOT IN (SELECT id FROM sensors) GROUP BY sensor_id
+UNION ALL
+SELECT 'daily_archive', 'plan', plan_id, count(*) FROM daily_archive
+WHERE plan_id NOT IN (SELECT id FROM tariff_plans) GROUP BY plan_id
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT 'live_readings' AS source, sensor_id, time, count(*) AS copies,
+       count(DISTINCT l) AS variants
+FROM (SELECT sensor_id, time, l FROM live_readings l) GROUP BY sensor_id, time HAVING count(*) > 1
+UNION ALL
+SELECT 'daily_archive', sensor_id, bucket_1d, count(*), count(DISTINCT a)
+FROM (SELECT sensor_id, bucket_1d, a FROM daily_archive a) GROUP BY sensor_id, bucket_1d HAVING count(*) > 1
+"""
