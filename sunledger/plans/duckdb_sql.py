@@ -586,3 +586,53 @@ UNION ALL
 SELECT 'daily_archive', sensor_id, bucket_1d, count(*), count(DISTINCT a)
 FROM (SELECT sensor_id, bucket_1d, a FROM daily_archive a) GROUP BY sensor_id, bucket_1d HAVING count(*) > 1
 """
+
+EXPIRE_LIVE_READINGS_SQL = f"""
+SELECT * FROM live_readings WHERE time >= {_NOW} - INTERVAL 10 DAY
+"""
+
+EXPIRE_POWER_BUCKETS_SQL = f"""
+SELECT * FROM ({POWER_5M_SQL}) WHERE bucket_5m >= {_NOW} - INTERVAL 3 DAY
+"""
+
+
+def _daily_replaced(start: str, end: str) -> str:
+    return f"""
+WITH fresh AS (
+    SELECT
+        date_trunc('day', time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bucket_1d, sensor_id, plan_id,
+        min({{'t': time, 'n': total_energy IS NOT NULL, 'v': total_energy}}) AS f,
+        max({{'t': time, 'n': total_energy IS NOT NULL, 'v': total_energy}}) AS l,
+        avg(grid_power) AS power_avg, max(grid_power) AS power_max
+    FROM live_readings
+    WHERE time >= TIMESTAMPTZ '{start}' AND time < TIMESTAMPTZ '{end}'
+    GROUP BY ALL
+)
+SELECT bucket_1d, sensor_id, plan_id, energy_1d, total, power_avg, power_max FROM daily_archive
+WHERE NOT (bucket_1d >= TIMESTAMPTZ '{start}' AND bucket_1d < TIMESTAMPTZ '{end}')
+UNION ALL
+SELECT bucket_1d, sensor_id, plan_id, l.v - f.v, f.v, power_avg, power_max FROM fresh
+"""
+
+
+# Stored daily table after refreshing 2023-01-29 and 2023-01-30.
+REFRESH_DAILY_ENERGY_SQL = _daily_replaced("2023-01-29 00:00:00+00", "2023-01-31 00:00:00+00")
+
+# Stored daily table after the backfill of 2022-12-25 up to 2023-02-01.
+BACKFILL_DAILY_ENERGY_SQL = _daily_replaced("2022-12-25 00:00:00+00", "2023-02-01 00:00:00+00")
+
+REFRESH_REPORTS_SQL = f"""
+WITH daily AS ({DAILY_REPORT_SQL}),
+monthly AS ({MONTHLY_REPORT_SQL}),
+yearly AS ({YEARLY_REPORT_SQL}),
+c AS (
+    SELECT count(*) AS conflicts FROM (
+        SELECT sensor_id, time, payment FROM daily GROUP BY ALL HAVING count(*) > 1
+    )
+)
+SELECT 'daily' AS report, (SELECT count(*) FROM daily) AS rows, conflicts, conflicts = 0 AS published FROM c
+UNION ALL
+SELECT 'monthly', (SELECT count(*) FROM monthly), conflicts, conflicts = 0 FROM c
+UNION ALL
+SELECT 'yearly', (SELECT count(*) FROM yearly), conflicts, conflicts = 0 FROM c
+"""

@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_date(df: DataFrame, time_col: str = "time", name: str = "date") -> DataFrame:
@@ -55,6 +56,18 @@ def version_dir(table_dir: str, version: str) -> str:
     return f"{table_dir.rstrip('/')}/versions/{version}"
 
 
+def stage_version(table_dir: str) -> tuple[str, str]:
+    """Reserve a new, not yet visible version: returns (version id, folder)."""
+    version = new_version_id()
+    return version, version_dir(table_dir, version)
+
+
+def commit_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Make a fully written version current by writing its commit marker."""
+    marker = spark.createDataFrame([(version,)], "version string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{_markers(table_dir)}/{version}")
+
+
 def publish_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFrame]) -> str:
     """Write every DataFrame of ``parts`` into one new version, then commit it.
 
@@ -62,12 +75,10 @@ def publish_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFr
     The commit marker is written last, so an interrupted publish leaves the
     previous version current.  Returns the new version id.
     """
-    version = new_version_id()
-    base = version_dir(table_dir, version)
+    version, base = stage_version(table_dir)
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}" if name else base)
-    marker = spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{_markers(table_dir)}/{version}")
+    commit_version(spark, table_dir, version)
     return version
 
 
@@ -94,3 +105,50 @@ def read_version(spark: SparkSession, table_dir: str, name: str = "", version: s
         raise FileNotFoundError(f"no published version in {table_dir}")
     base = version_dir(table_dir, version)
     return spark.read.parquet(f"{base}/{name}" if name else base)
+
+
+def stored_dates(spark: SparkSession, table_path: str, schema, partition_col: str = "date") -> list:
+    """Partition values present in a date-partitioned table (a listing only)."""
+    return [
+        r[0]
+        for r in spark.read.schema(schema).parquet(table_path).select(partition_col).distinct().collect()
+        if r[0] is not None
+    ]
+
+
+def clear_partitions(spark: SparkSession, table_path: str, schema, dates: list, partition_col: str = "date") -> None:
+    """Replace each given date partition of a Parquet table by an empty result.
+
+    This is an overwrite of that one partition's folder with zero rows; the
+    folders of all other partitions are not touched.
+    """
+    data_cols = StructType([f for f in schema.fields if f.name != partition_col])
+    empty = spark.createDataFrame([], data_cols)
+    for d in dates:
+        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{partition_col}={d.isoformat()}")
+
+
+def replace_dates(
+    spark: SparkSession,
+    table_path: str,
+    schema,
+    new_rows: DataFrame,
+    dates: list,
+    staging_path: str,
+    partition_col: str = "date",
+) -> None:
+    """Make ``new_rows`` the complete content of the date partitions ``dates``.
+
+    The rows are first written to ``staging_path`` (which also cuts their
+    lineage from the table being replaced), then the staged dates replace
+    their partitions by dynamic overwrite, and dates left without rows are
+    emptied.  Every other partition stays as it is, so a rerun with the same
+    input leaves the table unchanged.
+    """
+    cols = [f.name for f in schema.fields]
+    new_rows.select(*cols).write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
+    staged = spark.read.schema(schema).parquet(staging_path)
+    staged_dates = set(stored_dates(spark, staging_path, schema, partition_col))
+    if staged_dates:
+        replace_partitions(staged, table_path, [partition_col])
+    clear_partitions(spark, table_path, schema, sorted(set(dates) - staged_dates), partition_col)
