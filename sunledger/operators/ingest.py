@@ -65,3 +65,30 @@ def ingest_days(
     rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "ingest_day")
     replace_partitions(with_date(accepted), table_path, ["date", "ingest_day"])
     replace_partitions(rejected, quarantine_path, ["ingest_day"])
+
+
+def import_archive(
+    lines: DataFrame,
+    sensors: DataFrame,
+    plans: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    report_path: str,
+) -> None:
+    """Import history CSV lines into the archive table.
+
+    Accepted rows replace the rows previously imported from the same file
+    (dynamic overwrite of the ``source_file`` partition), so importing a file
+    again adds nothing; rejected lines go to the quarantine with their
+    reason, and the sensor and plan ids the dimensions do not know are
+    written as a report next to them.
+    """
+    from sunledger.operators.quality import unknown_references
+    from sunledger.sources.archive_csv import accepted_archive_rows, archive_csv_rejects
+
+    accepted = accepted_archive_rows(lines).withColumn("source_file", F.col("file_name"))
+    replace_partitions(accepted, table_path, ["source_file"])
+    rejected = archive_csv_rejects(lines).withColumn("source_file", F.col("file_name"))
+    replace_partitions(rejected, quarantine_path, ["source_file"])
+    stored = lines.sparkSession.read.parquet(table_path)
+    unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)
