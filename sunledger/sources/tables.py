@@ -23,11 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read stored table ``name`` as a stream of its files, in stored order."""
+    """Read stored table ``name`` as a stream of its files, in stored order.
+
+    The path is given as a one-character glob (``.parque[t]``): it names
+    exactly this dataset whether it is a single file or a folder of files,
+    and a glob keeps the file source from requiring a folder.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 class Tables:

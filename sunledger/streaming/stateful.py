@@ -1,0 +1,231 @@
+"""Per-sensor state machines over streams: state changes, the availability
+latch and heartbeat sessions.
+
+Each uses ``applyInPandasWithState`` grouped by sensor: the state holds a
+few values per sensor (the last states, the latch, the last position), and
+within a micro-batch a sensor's messages are handled as one sorted pandas
+frame with vectorized comparisons.  Messages at or before the remembered
+(received_at, seq) position are skipped, so a replayed batch or a copy of
+a message never emits twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from sunledger.schemas import STATE_FIELDS
+from sunledger.sources.messages import ENVELOPE, decode_state_messages, of_kind
+
+STATE_CHANGE_SCHEMA = StructType(
+    [
+        StructField("sensor_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("seq", LongType()),
+    ]
+    + [StructField(f, StringType()) for f in STATE_FIELDS]
+    + [StructField("reconnected", BooleanType())]
+)
+
+_CHANGE_STATE = StructType(
+    [StructField(f, StringType()) for f in STATE_FIELDS]
+    + [
+        StructField("has_state", BooleanType()),
+        StructField("last_online", BooleanType()),
+        StructField("pos_r", LongType()),
+        StructField("pos_s", LongType()),
+    ]
+)
+
+ALERT_SCHEMA = StructType(
+    [
+        StructField("sensor_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("seq", LongType()),
+        StructField("alarm", IntegerType()),
+        StructField("status", StringType()),
+    ]
+)
+
+_LATCH_STATE = StructType(
+    [StructField("offline", BooleanType()), StructField("pos_r", LongType()), StructField("pos_s", LongType())]
+)
+
+STATUS_EVENT_SCHEMA = StructType(
+    [StructField("sensor_id", LongType()), StructField("time", TimestampType()), StructField("status", StringType())]
+)
+
+_SESSION_STATE = StructType([StructField("last", LongType())])
+
+
+def _after(pdf: pd.DataFrame, pos_r, pos_s) -> pd.DataFrame:
+    """Rows strictly after the remembered (received_at, seq) position."""
+    if pos_r is None:
+        return pdf
+    return pdf[(pdf["_r"] > pos_r) | ((pdf["_r"] == pos_r) & (pdf["seq"] > pos_s))]
+
+
+def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True).drop_duplicates(["seq"])
+    return pdf.sort_values(["_r", "seq"], kind="mergesort").reset_index(drop=True)
+
+
+def _state_changes_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        *stored, has_state, last_online, pos_r, pos_s = state.get
+        prev_state = tuple(stored) if has_state else None
+    else:
+        prev_state, last_online, pos_r, pos_s = None, False, None, None
+    pdf = _ordered(pdfs)
+    pdf = _after(pdf, pos_r, pos_s) if len(pdf) else pdf
+    if not len(pdf):
+        return
+    is_state = (pdf["_kind"] == "state").to_numpy()
+    online = ((pdf["_kind"] == "status") & (pdf["_value"] == "online")).to_numpy()
+    tuples = [tuple(None if pd.isna(v) else v for v in row) for row in pdf[STATE_FIELDS].itertuples(index=False)]
+    current = [t if s else None for t, s in zip(tuples, is_state)]
+    # Last state of an earlier row of this batch, else the remembered one.
+    filled = pd.Series(current, dtype=object).ffill().shift(1)
+    before = [b if isinstance(b, tuple) else prev_state for b in filled]
+    after_online = pd.Series(online).shift(1, fill_value=last_online).to_numpy(dtype=bool)
+    changed = [b is None or b != c for b, c in zip(before, current)]
+    keep = is_state & (pd.Series(changed).to_numpy(dtype=bool) | after_online)
+    out = pdf.loc[keep, ["sensor_id", "received_at", "seq", *STATE_FIELDS]].copy()
+    out["reconnected"] = after_online[keep]
+    state_rows = [t for t, s in zip(tuples, is_state) if s]
+    last_state = state_rows[-1] if state_rows else prev_state
+    last = pdf.iloc[-1]
+    state.update(
+        (
+            *(last_state if last_state is not None else (None,) * len(STATE_FIELDS)),
+            last_state is not None,
+            bool(online[-1]),
+            int(last["_r"]),
+            int(last["seq"]),
+        )
+    )
+    yield out
+
+
+def state_changes_stream(messages: DataFrame) -> DataFrame:
+    """State changes per sensor over a stream of broker messages, with the
+    last five states, the 'online' flag and the position kept per sensor."""
+    states = decode_state_messages(messages).select(
+        *ENVELOPE, F.lit("state").alias("_kind"), F.lit(None).cast("string").alias("_value"), *STATE_FIELDS
+    )
+    status = of_kind(messages, "status").select(
+        *ENVELOPE,
+        F.lit("status").alias("_kind"),
+        F.col("value").alias("_value"),
+        *[F.lit(None).cast("string").alias(f) for f in STATE_FIELDS],
+    )
+    merged = states.unionByName(status).withColumn("_r", F.unix_micros("received_at"))
+    return merged.groupBy("sensor_id").applyInPandasWithState(
+        _state_changes_group, STATE_CHANGE_SCHEMA, _CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _alerts_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    offline, pos_r, pos_s = state.get if state.exists else (False, None, None)
+    pdf = _ordered(pdfs)
+    pdf = _after(pdf, pos_r, pos_s) if len(pdf) else pdf
+    if not len(pdf):
+        return
+    latch = pdf["value"].shift(1, fill_value="offline" if offline else "online")
+    raised = (pdf["value"] != latch).to_numpy()
+    out = pdf.loc[raised, ["sensor_id", "received_at", "seq"]].copy()
+    out["alarm"] = (pdf.loc[raised, "value"] == "offline").astype("int32").to_numpy()
+    out["status"] = pdf.loc[raised, "value"].to_numpy()
+    last = pdf.iloc[-1]
+    state.update((last["value"] == "offline", int(last["_r"]), int(last["seq"])))
+    yield out
+
+
+def availability_alerts_stream(messages: DataFrame) -> DataFrame:
+    """Offline and recovery alerts per sensor over a stream of broker
+    messages, with the latch and the position kept per sensor."""
+    status = (
+        of_kind(messages, "status")
+        .where(F.col("value").isin("online", "offline"))
+        .withColumn("_r", F.unix_micros("received_at"))
+    )
+    return status.groupBy("sensor_id").applyInPandasWithState(
+        _alerts_group, ALERT_SCHEMA, _LATCH_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _sessions_group(gap_us: int):
+    def handle(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            (last,) = state.get
+            state.remove()
+            yield pd.DataFrame(
+                {"sensor_id": [sensor], "time": [pd.Timestamp(last + gap_us, unit="us")], "status": ["offline"]}
+            )
+            return
+        last = state.get[0] if state.exists else None
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        times = pd.concat(frames)["_t"].drop_duplicates().sort_values().to_numpy()
+        if last is not None:
+            times = times[times > last]
+        if not len(times):
+            return
+        prev = pd.Series(times).shift(1).to_numpy()
+        if last is not None:
+            prev[0] = last
+        starts = pd.isna(prev) | (times - pd.Series(prev).fillna(0).to_numpy() > gap_us)
+        online = times[starts]
+        ended = pd.Series(prev[starts]).dropna().astype("int64").to_numpy() + gap_us
+        events = pd.DataFrame(
+            {
+                "sensor_id": sensor,
+                "time": pd.to_datetime(list(online) + list(ended), unit="us"),
+                "status": ["online"] * len(online) + ["offline"] * len(ended),
+            }
+        )
+        newest = int(times[-1])
+        state.update((newest,))
+        state.setTimeoutTimestamp((newest + gap_us) // 1000)
+        yield events
+
+    return handle
+
+
+def infer_status_stream(
+    heartbeats: DataFrame, gap: timedelta = timedelta(seconds=90), lateness: timedelta = timedelta(seconds=90)
+) -> DataFrame:
+    """Online and offline events per sensor in near real time from a stream
+    of heartbeats.
+
+    'online' is emitted as soon as a session starts; 'offline' at the last
+    heartbeat + ``gap`` once a later heartbeat shows the lapse or the
+    watermark (latest heartbeat time minus ``lateness``) passes that instant.
+    Heartbeats at or before a sensor's newest one are ignored.
+    """
+    gap_us = int(gap.total_seconds() * 1_000_000)
+    beats = heartbeats.withWatermark("time", f"{int(lateness.total_seconds())} seconds").withColumn(
+        "_t", F.unix_micros("time")
+    )
+    return beats.groupBy("sensor_id").applyInPandasWithState(
+        _sessions_group(gap_us), STATUS_EVENT_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
