@@ -1,0 +1,22 @@
+"""Parallelism helpers for CPU-heavy row-wise work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row-wise work over all task slots.
+
+    A batch input read from few large unsplittable files (one Parquet row
+    group, a gzip file) gives fewer partitions than task slots; it is then
+    repartitioned round-robin to the session's default parallelism.  An
+    input that already has at least that many partitions -- the normal
+    case on a cluster -- is returned unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

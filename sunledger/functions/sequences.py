@@ -105,3 +105,4 @@ def with_halo(
         *keys, chunk, F.explode(F.slice(F.sort_array("__prev", asc=False), 1, n)).alias("__h")
     ).select(*keys, chunk, "__h.__row.*")
     return df.withColumn(flag, F.lit(False)).unionByName(halo.withColumn(flag, F.lit(True)))
+

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from sunledger.functions.parallel import spread
 from sunledger.schemas import DEVICE_FIELDS, MEASURES, STATE_FIELDS
 
 MESSAGE_KINDS = ("live", "state", "status")
@@ -85,7 +86,7 @@ def parse_live(live: DataFrame) -> DataFrame:
     raw = _elements(F.col("value"))
     reading = F.from_json(F.get(raw, 0), _READING_SCHEMA, _TYPED)
     device = F.from_json(F.get(raw, 1), _DEVICE_SCHEMA, _TYPED)
-    parsed = live.withColumns({"_raw": raw}).withColumns(
+    parsed = spread(live).withColumns({"_raw": raw}).withColumns(
         {"_r": reading, "_d": device}
     )
     r, d, n = F.col("_r"), F.col("_d"), F.size(F.col("_raw"))
@@ -114,11 +115,18 @@ def parse_live(live: DataFrame) -> DataFrame:
 def decode_live_messages(messages: DataFrame) -> DataFrame:
     """Decoded live readings with their envelope; malformed payloads and
     payloads without a time are left out."""
-    return (
-        parse_live(of_kind(messages, "live"))
-        .where(F.col("decode_error").isNull())
-        .select(*DECODED_LIVE_COLUMNS)
-    )
+    return _keep_decoded(parse_live(of_kind(messages, "live")), DECODED_LIVE_COLUMNS)
+
+
+def _keep_decoded(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``decode_error`` is NULL, projected to ``columns``.
+
+    The rows are emitted by a generator rather than a filter: a filter
+    would be pushed below the parsing projection and parse every payload
+    a second time, while the generator keeps one parse per message.
+    """
+    decoded = F.when(F.col("decode_error").isNull(), F.array(F.struct(*columns)))
+    return parsed.select(F.inline(decoded))
 
 
 def tariff_by_payment(plans: DataFrame) -> DataFrame:
@@ -194,7 +202,7 @@ def decode_state_messages(messages: DataFrame) -> DataFrame:
     A payload decodes when it is strict JSON whose top level is an array
     with an object at element 0; strings are kept as sent.
     """
-    state = of_kind(messages, "state")
+    state = spread(of_kind(messages, "state"))
     raw = _elements(F.col("value"))
     first = F.from_json(F.get(raw, 0), _STATE_SCHEMA, _TYPED)
     parsed = state.withColumn("_s", first)
