@@ -51,7 +51,7 @@ def run_split(spark, folder, parts, build, base, stop_after=None):
     stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/*")
     out = build(stream)
     run_available(out, batch_writer(f"{base}/out"), f"{base}/checkpoint")
-    return read_batches(spark, f"{base}/out").drop("batch_id")
+    return read_batches(spark, f"{base}/out", out.schema).drop("batch_id")
 
 
 @pytest.mark.parametrize(
