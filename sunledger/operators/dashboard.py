@@ -194,11 +194,45 @@ def stale_sensors(
     )
 
 
+def live_panels(live: DataFrame, now: datetime, lookback: timedelta = timedelta(seconds=5)) -> DataFrame:
+    """Latest counter and power (within the lookback) and energy today per
+    sensor from a single scan and aggregation of the raw readings.
+
+    Conditional aggregates give each answer its own rows: the lookback
+    ``[now - lookback, now]`` for the latest values, everything strictly
+    after midnight for energy today; a sensor without rows for an answer
+    gets NULL there.
+    """
+    midnight = day_floor(now)
+    start = min(midnight, now - lookback)
+    in_lookback = F.col("time").between(ts_lit(now - lookback), ts_lit(now))
+    today = F.col("time") > ts_lit(midnight)
+
+    def pick(cond, value):
+        return F.when(cond, F.struct(F.col("time").alias("t"), F.col(value).alias("v")))
+
+    return (
+        live.where(F.col("time") >= ts_lit(start))
+        .groupBy("sensor_id")
+        .agg(
+            F.max(pick(in_lookback, "total_energy")).alias("_e"),
+            F.max(pick(in_lookback, "grid_power")).alias("_p"),
+            F.min(pick(today, "total_energy")).alias("_f"),
+            F.max(pick(today, "total_energy")).alias("_l"),
+        )
+        .select(
+            "sensor_id",
+            F.col("_e.t").alias("latest_time"),
+            F.col("_e.v").alias("latest_energy"),
+            F.col("_p.v").alias("latest_power"),
+            (F.col("_l.v") - F.col("_f.v")).alias("energy_today"),
+        )
+    )
+
+
 def fleet_dashboard(
     sensors: DataFrame,
-    latest_energy: DataFrame,
-    latest_power: DataFrame,
-    today: DataFrame,
+    panels: DataFrame,
     mtd: DataFrame,
     avg_monthly: DataFrame,
 ) -> DataFrame:
@@ -209,13 +243,7 @@ def fleet_dashboard(
     """
     return (
         sensors.select(F.col("id").alias("sensor_id"))
-        .join(
-            latest_energy.select("sensor_id", F.col("time").alias("latest_time"), F.col("total_energy").alias("latest_energy")),
-            "sensor_id",
-            "left",
-        )
-        .join(latest_power.select("sensor_id", F.col("grid_power").alias("latest_power")), "sensor_id", "left")
-        .join(today.select("sensor_id", "energy_today"), "sensor_id", "left")
+        .join(panels, "sensor_id", "left")
         .join(mtd.select("sensor_id", F.col("credit").alias("mtd_credit")), "sensor_id", "left")
         .join(avg_monthly.select("sensor_id", F.col("credit").alias("avg_monthly_credit")), "sensor_id", "left")
         .select(

@@ -103,9 +103,7 @@ def run_fleet_dashboard(
     daily = daily_report_of(spark, tables_dir, cutover)
     return dashboard.fleet_dashboard(
         t("sensors"),
-        dashboard.latest_value(live, "total_energy", now),
-        dashboard.latest_value(live, "grid_power", now),
-        dashboard.energy_today(live, now),
+        dashboard.live_panels(live, now),
         dashboard.month_to_date_credit(daily, now),
         dashboard.average_monthly_credit(reports.monthly_report(daily), now),
     )
