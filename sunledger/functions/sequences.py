@@ -16,11 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.session import shared_dir
+
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Both helpers use their input twice (rows and per-chunk summary); without
+    this cut Spark would compute the input -- decoding, de-duplication,
+    shuffles -- once per use.  The checkpoint is a reliable one, so a lost
+    executor only costs rereading its files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def previous_non_null(
     df: DataFrame,
     keys: Sequence[str],
@@ -49,7 +63,7 @@ def previous_non_null(
         windowed[f"{t}_u"] = F.last(t, ignorenulls=True).over(upto)
     windowed["__rn"] = F.row_number().over(w)
     windowed["__n"] = F.count(F.lit(1)).over(Window.partitionBy(*part))
-    x = x.withColumns(windowed)
+    x = materialize(x.withColumns(windowed))
 
     # One row per non-empty chunk with the last non-NULL values up to its end,
     # then carried forward across the chunks of each key.
@@ -87,6 +101,7 @@ def with_halo(
     Drop the flagged rows after the window.
     """
     order = _cols(order)
+    df = materialize(df)
     others = [c for c in df.columns if c not in (*keys, chunk)]
     w_desc = Window.partitionBy(*keys, chunk).orderBy(*[o.desc() for o in order])
     tails = df.withColumn("__rn", F.row_number().over(w_desc)).filter(F.col("__rn") <= n)

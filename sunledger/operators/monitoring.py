@@ -36,11 +36,10 @@ def state_changes(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Da
     status = of_kind(messages, "status").select(
         *ENVELOPE, F.lit(None).cast(states.schema["_state"].dataType).alias("_state"), F.col("value").alias("_status")
     )
-    seq = (
-        states.unionByName(status)
-        .dropDuplicates(["sensor_id", "seq"])
-        .withColumn("_chunk", chunk_of("received_at", chunk_seconds))
-    )
+    # Copies of a message are equal in every column, so they are adjacent in
+    # (received_at, seq) order and a copy never differs from the message
+    # right before it: they need no separate de-duplication shuffle.
+    seq = states.unionByName(status).withColumn("_chunk", chunk_of("received_at", chunk_seconds))
     with_prev = previous_non_null(
         seq,
         ["sensor_id"],
