@@ -172,3 +172,20 @@ def counter_resets(live: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataF
         F.col("_prev.t").alias("prev_time"),
         F.col("_prev.v").alias("prev_energy"),
     )
+
+
+def alert_notifications(alerts: DataFrame, priority: str = "high") -> DataFrame:
+    """Notification rows for availability alerts: the alert columns plus a
+    subject naming the sensor and its new state, a body with the event
+    time (UTC) and a priority."""
+    offline = F.col("alarm") == 1
+    subject = F.concat(
+        F.lit("Sensor "), F.col("sensor_id").cast("string"), F.when(offline, " is offline").otherwise(" is online")
+    )
+    body = F.concat(
+        F.when(offline, "Offline").otherwise("Online"),
+        F.lit(" event at "),
+        F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSS"),
+        F.lit(" UTC"),
+    )
+    return alerts.withColumns({"subject": subject, "body": body, "priority": F.lit(priority)})

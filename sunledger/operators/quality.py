@@ -44,3 +44,16 @@ def repeated_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         )
         out = per_key if out is None else out.unionByName(per_key)
     return out
+
+
+def check_required(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a NULL in any of ``cols``, with ``reason`` naming the first
+    such column (the NOT NULL rule of a stored table)."""
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in cols])
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def check_unique(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Values of ``cols`` held by more than one row, with their count (the
+    unique rule of a dimension id or a time bucket)."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

@@ -5,10 +5,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from sunledger.operators import monitoring
 from sunledger.plans import SNAPSHOT_NOW
+from sunledger.session import new_run_dir
+from sunledger.sources.sinks import replace_partitions
 from sunledger.sources.tables import Tables
 
 
@@ -17,9 +22,45 @@ def run_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.state_changes(Tables(spark, tables_dir)("meter_messages"))
 
 
+ALERT_COLUMNS = ["sensor_id", "received_at", "seq", "alarm", "status"]
+
+
+def write_alert_outbox(alerts: DataFrame, outbox: str) -> None:
+    """Write notification rows for alerts into the outbox, one partition per
+    UTC date of the alert; rerunning replaces the dates it covers."""
+    rows = monitoring.alert_notifications(alerts).withColumn("date", F.to_date("received_at"))
+    replace_partitions(rows, outbox, ["date"])
+
+
 def run_availability_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline and recovery alerts from a per-sensor latch."""
-    return monitoring.availability_alerts(Tables(spark, tables_dir)("meter_messages"))
+    """Offline and recovery alerts from a per-sensor latch, written as
+    notification rows to an outbox and read back."""
+    outbox = new_run_dir(spark, "alert-outbox")
+    write_alert_outbox(monitoring.availability_alerts(Tables(spark, tables_dir)("meter_messages")), outbox)
+    return read_outbox(spark, outbox).select(*ALERT_COLUMNS)
+
+
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """Notification rows of an alert outbox (empty when no alert was raised)."""
+    schema = StructType(
+        [
+            StructField("sensor_id", LongType()),
+            StructField("received_at", TimestampType()),
+            StructField("seq", LongType()),
+            StructField("alarm", IntegerType()),
+            StructField("status", StringType()),
+            StructField("subject", StringType()),
+            StructField("body", StringType()),
+            StructField("priority", StringType()),
+            StructField("date", DateType()),
+        ]
+    )
+    try:
+        return spark.read.schema(schema).parquet(outbox)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:

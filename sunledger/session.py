@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "sunledger", **conf
         builder = builder.master(master)
     settings = dict(SESSION_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    # Remove checkpoint files once the DataFrames reading them are gone.
+    settings.setdefault("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -69,3 +69,12 @@ def test_exactly_one_gap_extends_session(spark):
     beats = spark.createDataFrame([(1, T0 + timedelta(seconds=90)), (1, T0)], HEARTBEATS_SCHEMA)
     got = sorted((r.time, r.status) for r in monitoring.infer_status(beats, T0 + timedelta(hours=1), chunk_seconds=60).collect())
     assert got == [(T0, "online"), (T0 + timedelta(seconds=180), "offline")]
+
+
+def test_alert_notifications_and_outbox(spark, tables_dir):
+    got = monitoring_jobs.run_availability_alerts(spark, tables_dir)
+    assert got.columns == ["sensor_id", "received_at", "seq", "alarm", "status"]
+    msgs = log(spark, [("status", "offline"), ("status", "online")])
+    rows = monitoring.alert_notifications(monitoring.availability_alerts(msgs)).orderBy("seq").collect()
+    assert [r.subject for r in rows] == ["Sensor 1 is offline", "Sensor 1 is online"]
+    assert rows[0].body == "Offline event at 2023-01-01 10:00:00.000 UTC" and rows[0].priority == "high"
