@@ -90,9 +90,13 @@ def quantize_polls(polls: DataFrame) -> DataFrame:
 
 
 def fixed_decimals(col: str, decimals: int) -> Column:
-    """Text of a rounded value with exactly ``decimals`` places."""
-    text = F.col(col).cast(f"decimal(38,{decimals})").cast("string")
-    return F.coalesce(text, F.lit("null"))
+    """Text of a rounded value with exactly ``decimals`` places.
+
+    Values too large for a decimal (beyond about 1e35) fall back to the
+    plain number text instead of failing the job.
+    """
+    text = F.col(col).try_cast(f"decimal(38,{decimals})").cast("string")
+    return F.coalesce(text, F.col(col).cast("string"), F.lit("null"))
 
 
 def shortest_number(col: str) -> Column:

@@ -76,3 +76,10 @@ def test_payload_round_trip(spark, tables_dir):
     a = rows_of(decoded.select(*cols).toPandas(), cols)
     e = rows_of(quantized.select(*cols).toPandas(), cols)
     assert_same_rows(a, e, rel=0, abs_tol=0)
+
+
+def test_fixed_decimals_keep_zeros_and_survive_huge_values(spark):
+    df = spark.createDataFrame([(0.1,), (2.0,), (-0.0,), (3.0e38,), (None,)], "x double")
+    got = [r.t for r in df.select(polls.fixed_decimals("x", 2).alias("t")).collect()]
+    assert got[:3] == ["0.10", "2.00", "0.00"]
+    assert float(got[3]) == 3.0e38 and got[4] == "null"
