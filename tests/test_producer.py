@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import polls
 from sunledger.plans import duckdb_sql, producer_jobs
-from sunledger.schemas import MEASURES, MESSAGES_SCHEMA, POLLS_SCHEMA
+from sunledger.schemas import MEASURES, POLLS_SCHEMA
 from sunledger.sources import messages as msg
 
 from conftest import assert_same_rows, compare_with_sql, rows_of
