@@ -11,10 +11,12 @@ a message never emits twice.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -71,6 +73,10 @@ STATUS_EVENT_SCHEMA = StructType(
 
 _SESSION_STATE = StructType([StructField("last", LongType())])
 
+# The group functions below run in Python workers on the executors; shipping
+# them by value means the workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _after(pdf: pd.DataFrame, pos_r, pos_s) -> pd.DataFrame:
     """Rows strictly after the remembered (received_at, seq) position."""
