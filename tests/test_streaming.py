@@ -83,3 +83,33 @@ def test_infer_status_stream_emits_sessions(spark, tables_dir):
     offline_stream = {(r.sensor_id, r.time) for r in got.where("status = 'offline'").collect()}
     offline_batch = {(r.sensor_id, r.time) for r in batch.where("status = 'offline'").collect()}
     assert offline_stream <= offline_batch
+
+
+def test_ingest_stream_restart_and_replay_keep_rows_exact(spark, tables_dir):
+    from sunledger.operators.ingest import read_live
+    from sunledger.schemas import LIVE_COLUMNS
+    from sunledger.sources import messages as msg
+    from sunledger.streaming.ingest import ingest_batch, ingest_stream
+
+    plans = spark.read.parquet(f"{tables_dir}/tariff_plans.parquet")
+    sensors = spark.read.parquet(f"{tables_dir}/sensors.parquet")
+    log = spark.read.parquet(f"{tables_dir}/meter_messages.parquet")
+    expected = sorted(spark_rows(msg.accepted_readings(log, plans, sensors))[1], key=str)
+
+    folder = split_log(spark, tables_dir, 3)
+    base = new_run_dir(spark, "ingest-restart")
+    table, rejects, checkpoint = f"{base}/live", f"{base}/rejects", f"{base}/checkpoint"
+
+    def stream(pattern):
+        return spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/{pattern}")
+
+    ingest_stream(stream("part=000"), plans, sensors, table, rejects, checkpoint)
+    ingest_stream(stream("*"), plans, sensors, table, rejects, checkpoint)
+    got = sorted(spark_rows(read_live(spark, table).select(*LIVE_COLUMNS))[1], key=str)
+    assert got == expected
+
+    # A micro-batch delivered again under the same id replaces its own output.
+    first_file = spark.read.schema(MESSAGES_SCHEMA).parquet(f"{folder}/part=000")
+    ingest_batch(plans, sensors, table, rejects)(first_file.drop("part"), 0)
+    again = sorted(spark_rows(read_live(spark, table).select(*LIVE_COLUMNS))[1], key=str)
+    assert again == expected
