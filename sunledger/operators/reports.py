@@ -132,3 +132,13 @@ def unaccounted_energy(archive: DataFrame) -> DataFrame:
         .withColumn("unaccounted", F.col("span") - F.col("accounted"))
         .select("sensor_id", "first_day", "last_day", "days", "span", "accounted", "unaccounted")
     )
+
+
+def fleet_daily_report(daily: DataFrame) -> DataFrame:
+    """The daily report pooled over the fleet: energy and credit summed over
+    all rows of a day, with the number of sensors reporting that day."""
+    return daily.groupBy("time").agg(
+        F.sum("energy").alias("energy"),
+        F.sum("credit").alias("credit"),
+        F.count_distinct("sensor_id").alias("sensors"),
+    )

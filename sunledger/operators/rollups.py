@@ -114,3 +114,15 @@ def daily_reporting_sensors(live: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("sensor_id", rsd).alias("sensors"),
     )
+
+
+def daily_efficiency(live: DataFrame) -> DataFrame:
+    """Conversion efficiency per UTC day and sensor: mean, minimum and
+    maximum of the non-NULL efficiency and the number of readings, to spot
+    inverters whose efficiency degrades."""
+    return live.groupBy(day_bucket("time").alias("bucket_1d"), "sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("efficiency").alias("efficiency_avg"),
+        F.min("efficiency").alias("efficiency_min"),
+        F.max("efficiency").alias("efficiency_max"),
+    )

@@ -636,3 +636,16 @@ SELECT 'monthly', (SELECT count(*) FROM monthly), conflicts, conflicts = 0 FROM
 UNION ALL
 SELECT 'yearly', (SELECT count(*) FROM yearly), conflicts, conflicts = 0 FROM c
 """
+
+DAILY_EFFICIENCY_SQL = """
+SELECT date_trunc('day', time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bucket_1d, sensor_id,
+       count(*) AS readings, avg(efficiency) AS efficiency_avg,
+       min(efficiency) AS efficiency_min, max(efficiency) AS efficiency_max
+FROM live_readings GROUP BY 1, 2
+"""
+
+FLEET_DAILY_REPORT_SQL = f"""
+WITH daily_report AS ({DAILY_REPORT_SQL})
+SELECT time, sum(energy) AS energy, sum(credit) AS credit, count(DISTINCT sensor_id) AS sensors
+FROM daily_report GROUP BY time
+"""

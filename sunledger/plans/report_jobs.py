@@ -40,3 +40,8 @@ def run_report_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_unaccounted_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter growth over the archive versus the energy its days account for."""
     return reports.unaccounted_energy(Tables(spark, tables_dir)("daily_archive"))
+
+
+def run_fleet_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily energy and credit of the whole fleet."""
+    return reports.fleet_daily_report(daily_report_of(spark, tables_dir))

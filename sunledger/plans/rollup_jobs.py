@@ -39,3 +39,8 @@ def run_fleet_power_quantiles_5m(spark: SparkSession, tables_dir: str) -> DataFr
 def run_daily_reporting_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per day and approximate number of reporting sensors."""
     return rollups.daily_reporting_sensors(Tables(spark, tables_dir)("live_readings"))
+
+
+def run_daily_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily conversion efficiency per sensor from the stored readings."""
+    return rollups.daily_efficiency(Tables(spark, tables_dir)("live_readings"))

@@ -32,6 +32,8 @@ def live_rows(spark, rows):
         (report_jobs.run_yearly_report, duckdb_sql.YEARLY_REPORT_SQL),
         (report_jobs.run_report_conflicts, duckdb_sql.REPORT_CONFLICTS_SQL),
         (report_jobs.run_unaccounted_energy, duckdb_sql.UNACCOUNTED_ENERGY_SQL),
+        (rollup_jobs.run_daily_efficiency, duckdb_sql.DAILY_EFFICIENCY_SQL),
+        (report_jobs.run_fleet_daily_report, duckdb_sql.FLEET_DAILY_REPORT_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf", "odd"])
