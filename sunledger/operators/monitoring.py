@@ -189,3 +189,50 @@ def alert_notifications(alerts: DataFrame, priority: str = "high") -> DataFrame:
         F.lit(" UTC"),
     )
     return alerts.withColumns({"subject": subject, "body": body, "priority": F.lit(priority)})
+
+
+def heartbeat_sessions(
+    heartbeats: DataFrame,
+    now: datetime,
+    gap: timedelta = timedelta(seconds=90),
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """Contact sessions per sensor as (sensor_id, start, end): from the first
+    heartbeat of a session to its lapse (last heartbeat + ``gap``), with
+    sessions still open at ``now`` ending at ``now``."""
+    g = F.expr(f"INTERVAL {int(gap.total_seconds() * 1_000_000)} MICROSECONDS")
+    beats = (
+        heartbeats.select("sensor_id", "time")
+        .dropDuplicates(["sensor_id", "time"])
+        .withColumn("_chunk", chunk_of("time", chunk_seconds))
+    )
+    with_prev = previous_non_null(beats, ["sensor_id"], ["time"], "_chunk", {"_prev": F.col("time")})
+    starts = with_prev.withColumn(
+        "_start_here", F.when(F.col("_prev").isNull() | (F.col("time") > F.col("_prev") + g), F.col("time"))
+    )
+    labelled = previous_non_null(
+        starts.drop("_prev"), ["sensor_id"], ["time"], "_chunk", {"_start_before": F.col("_start_here")}
+    ).withColumn("start", F.coalesce("_start_here", "_start_before"))
+    return (
+        labelled.groupBy("sensor_id", "start")
+        .agg((F.max("time") + g).alias("end"))
+        .select("sensor_id", "start", F.least(F.col("end"), ts_lit(now)).alias("end"))
+        .where(F.col("end") > F.col("start"))
+    )
+
+
+def sensor_uptime(heartbeats: DataFrame, now: datetime, gap: timedelta = timedelta(seconds=90)) -> DataFrame:
+    """Seconds of contact per sensor and UTC day, from heartbeat sessions
+    split at midnight, with the number of sessions touching the day."""
+    sessions = heartbeat_sessions(heartbeats, now, gap)
+    days = F.sequence(
+        F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 DAY")
+    )
+    per_day = sessions.select("sensor_id", "start", "end", F.explode(days).alias("day"))
+    day_start = F.to_timestamp(F.col("day"))
+    day_end = F.to_timestamp(F.date_add("day", 1))
+    overlap = F.unix_micros(F.least("end", day_end)) - F.unix_micros(F.greatest("start", day_start))
+    return per_day.groupBy("day", "sensor_id").agg(
+        (F.sum(overlap) / F.lit(1_000_000.0)).alias("uptime_seconds"),
+        F.count(F.lit(1)).alias("sessions"),
+    )

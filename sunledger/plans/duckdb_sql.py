@@ -649,3 +649,31 @@ WITH daily_report AS ({DAILY_REPORT_SQL})
 SELECT time, sum(energy) AS energy, sum(credit) AS credit, count(DISTINCT sensor_id) AS sensors
 FROM daily_report GROUP BY time
 """
+
+# Heartbeat sessions (a gap over 90 s starts a new one) ending at the last
+# heartbeat + 90 s or at now, split at UTC midnight.
+SENSOR_UPTIME_SQL = f"""
+WITH h AS (SELECT DISTINCT sensor_id, time FROM heartbeats),
+m AS (
+    SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > INTERVAL 90 SECOND
+                   THEN 1 ELSE 0 END AS starts
+    FROM h WINDOW w AS (PARTITION BY sensor_id ORDER BY time)
+),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY sensor_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS session FROM m),
+s AS (
+    SELECT sensor_id, min(time) AS start, least(max(time) + INTERVAL 90 SECOND, {_NOW}) AS "end"
+    FROM n GROUP BY sensor_id, session
+),
+d AS (
+    SELECT sensor_id, start, "end",
+           unnest(generate_series((start AT TIME ZONE 'UTC')::DATE,
+                                  (("end" - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC')::DATE,
+                                  INTERVAL 1 DAY))::DATE AS day
+    FROM s WHERE "end" > start
+)
+SELECT day, sensor_id,
+       sum(epoch_us(least("end", (day + INTERVAL 1 DAY) AT TIME ZONE 'UTC'))
+           - epoch_us(greatest(start, day::TIMESTAMP AT TIME ZONE 'UTC'))) / 1e6 AS uptime_seconds,
+       count(*) AS sessions
+FROM d GROUP BY day, sensor_id
+"""

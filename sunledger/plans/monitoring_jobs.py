@@ -81,3 +81,8 @@ def run_throttle_poll_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings where a sensor's lifetime counter goes down."""
     return monitoring.counter_resets(Tables(spark, tables_dir)("live_readings"))
+
+
+def run_sensor_uptime(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
+    """Seconds of contact per sensor and UTC day from keepalive heartbeats."""
+    return monitoring.sensor_uptime(Tables(spark, tables_dir)("heartbeats"), now)

@@ -15,6 +15,7 @@ JOBS = [
     (monitoring_jobs.run_infer_status, duckdb_sql.INFER_STATUS_SQL),
     (monitoring_jobs.run_throttle_poll_errors, duckdb_sql.THROTTLE_POLL_ERRORS_SQL),
     (monitoring_jobs.run_counter_resets, duckdb_sql.COUNTER_RESETS_SQL),
+    (monitoring_jobs.run_sensor_uptime, duckdb_sql.SENSOR_UPTIME_SQL),
 ]
 
 
@@ -78,3 +79,10 @@ def test_alert_notifications_and_outbox(spark, tables_dir):
     rows = monitoring.alert_notifications(monitoring.availability_alerts(msgs)).orderBy("seq").collect()
     assert [r.subject for r in rows] == ["Sensor 1 is offline", "Sensor 1 is online"]
     assert rows[0].body == "Offline event at 2023-01-01 10:00:00.000 UTC" and rows[0].priority == "high"
+
+
+def test_uptime_splits_sessions_at_midnight(spark):
+    night = datetime(2023, 1, 1, 23, 59, 0)
+    beats = spark.createDataFrame([(1, night), (1, night + timedelta(seconds=60))], HEARTBEATS_SCHEMA)
+    got = sorted((r.day.day, r.uptime_seconds) for r in monitoring.sensor_uptime(beats, night + timedelta(hours=1)).collect())
+    assert got == [(1, 60.0), (2, 90.0)]
