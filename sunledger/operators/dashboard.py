@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.sequences import with_halo
-from sunledger.functions.time import chunk_of, day_floor, month_floor, ts_lit
+from sunledger.functions.time import as_utc, chunk_of, day_floor, month_floor, ts_lit
 from sunledger.operators.rollups import first_last_counter
 
 # Gauge colour thresholds of AC power in W: red below the first, amber from
@@ -22,8 +22,16 @@ POWER_BANDS = (500.0, 2000.0)
 
 
 def time_range(df: DataFrame, start: datetime, end: datetime, time_col: str = "time") -> DataFrame:
-    """Rows with ``start <= time <= end``, both ends included."""
-    return df.where(F.col(time_col).between(ts_lit(start), ts_lit(end)))
+    """Rows with ``start <= time <= end``, both ends included.
+
+    On a stored table partitioned by the UTC ``date`` of its time column the
+    same range is also stated on ``date``, which Catalyst cannot derive from
+    the time predicate, so whole partitions are pruned from the scan.
+    """
+    cond = F.col(time_col).between(ts_lit(start), ts_lit(end))
+    if "date" in df.columns and time_col == "time":
+        cond = cond & F.col("date").between(F.lit(as_utc(start).date()), F.lit(as_utc(end).date()))
+    return df.where(cond)
 
 
 def latest_value(live: DataFrame, value: str, now: datetime, lookback: timedelta = timedelta(seconds=5)) -> DataFrame:

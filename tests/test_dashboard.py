@@ -1,3 +1,5 @@
+import contextlib
+import io
 from datetime import datetime, timedelta
 
 import pytest
@@ -62,3 +64,20 @@ def test_latest_value_stale(spark):
     now = datetime(2023, 1, 1, 12, 0)
     live = live_rows(spark, [dict(time=now - timedelta(seconds=6), sensor_id=1, plan_id=1, total_energy=1.0)])
     assert dashboard.latest_value(live, "total_energy", now).count() == 0
+
+
+def test_time_range_prunes_date_partitions(spark, tables_dir):
+    from sunledger.operators.ingest import append_live, read_live
+    from sunledger.session import new_run_dir
+
+    path = new_run_dir(spark, "range-test")
+    append_live(spark.read.parquet(f"{tables_dir}/live_readings.parquet"), path)
+    stored = read_live(spark, path)
+    start, end = datetime(2023, 1, 31), datetime(2023, 1, 31, 12)
+    picked = dashboard.time_range(stored, start, end)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        picked.explain()
+    assert "PartitionFilters: [isnotnull(date" in out.getvalue()
+    expected = dashboard.time_range(spark.read.parquet(f"{tables_dir}/live_readings.parquet"), start, end)
+    assert picked.count() == expected.count()
