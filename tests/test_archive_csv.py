@@ -2,6 +2,7 @@
 lines with the standard csv module."""
 
 import csv
+import os
 import re
 from datetime import datetime
 
@@ -62,9 +63,10 @@ def python_import(rows):
     return accepted, rejected
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("which", ["sf", "odd", "sf0.1"])
 def test_import_matches_python_reading(spark, tables_dir, odd_dir, which):
-    d = tables_dir if which == "sf" else odd_dir
+    # sf0.1 holds header lines with a byte-order mark and lines ending in CR.
+    d = {"sf": tables_dir, "odd": odd_dir}.get(which) or os.path.join(os.path.dirname(tables_dir), which)
     rows = [tuple(r) for r in spark.read.parquet(f"{d}/archive_csv.parquet").collect()]
     accepted, rejected = python_import(rows)
     got = {(r.file_name, r.line_no): (r.bucket_1d, r.sensor_id, r.plan_id, r.energy_1d, r.total, r.power_avg, r.power_max)
