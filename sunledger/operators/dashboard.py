@@ -191,13 +191,13 @@ def stale_sensors(
 ) -> DataFrame:
     """Registered sensors without a reading in ``[now - lookback, now]``,
     with the time of their latest reading at or before ``now``."""
-    upto_now = live.where(F.col("time") <= ts_lit(now))
-    fresh = upto_now.where(F.col("time") >= ts_lit(now - lookback)).select("sensor_id").distinct()
-    last = upto_now.groupBy("sensor_id").agg(F.max("time").alias("last_time"))
+    last = live.where(F.col("time") <= ts_lit(now)).groupBy("sensor_id").agg(F.max("time").alias("last_time"))
+    # No reading in the lookback is the same as: the latest reading up to now
+    # is older than the lookback (or there is none).
     return (
         sensors.select(F.col("id").alias("sensor_id"))
-        .join(fresh, "sensor_id", "left_anti")
         .join(last, "sensor_id", "left")
+        .where(F.col("last_time").isNull() | (F.col("last_time") < ts_lit(now - lookback)))
         .select("sensor_id", "last_time")
     )
 

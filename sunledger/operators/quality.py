@@ -10,14 +10,15 @@ def unknown_references(facts: dict[str, DataFrame], sensors: DataFrame, plans: D
     """Per fact table, the sensor and plan ids that no dimension row has,
     with the number of fact rows carrying each.
 
-    Facts are first counted per id (partial aggregation shrinks them to one
-    row per id and partition), so only the small per-id counts meet the
-    dimensions.
+    Each fact table is scanned once and counted per (sensor_id, plan_id)
+    pair -- partial aggregation shrinks it to one row per pair and
+    partition -- so only these small counts meet the dimensions.
     """
     out = None
     for source, df in facts.items():
+        pairs = df.groupBy("sensor_id", "plan_id").agg(F.count(F.lit(1)).alias("rows"))
         for kind, col, dim in (("sensor", "sensor_id", sensors), ("plan", "plan_id", plans)):
-            counts = df.groupBy(F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+            counts = pairs.groupBy(F.col(col).alias("id")).agg(F.sum("rows").alias("rows"))
             missing = counts.join(dim.select("id"), "id", "left_anti").select(
                 F.lit(source).alias("source"), F.lit(kind).alias("kind"), "id", "rows"
             )
