@@ -14,7 +14,7 @@ from sunledger.operators.quality import unknown_references
 from sunledger.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from sunledger.sources import messages as msg
 from sunledger.sources.archive_csv import accepted_archive_rows, archive_csv_rejects
-from sunledger.sources.sinks import append_partitioned, replace_partitions, with_date
+from sunledger.sources.sinks import append_partitioned, replace_scope, with_date
 
 STORED_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType(), True)])
 
@@ -38,16 +38,18 @@ def ingest_days(
     sensors: DataFrame,
     table_path: str,
     quarantine_path: str,
+    staging_path: str,
     days: list[date] | None = None,
 ) -> None:
     """Ingest the broker log in batches of one received UTC day.
 
     Each batch's accepted readings land in partitions ``date=<day of
     time>/ingest_day=<received day>`` and its rejects in the quarantine
-    under ``ingest_day=<received day>``; both are written with dynamic
-    partition overwrite, so rerunning a batch replaces exactly what it wrote
-    before.  ``days=None`` runs every batch in one job; the batches are
-    disjoint, so that equals running each of them once.
+    under ``ingest_day=<received day>``.  A batch replaces exactly what it
+    wrote before: its partitions are overwritten and those it no longer
+    produces are emptied.  ``days=None`` runs every batch in one job; the
+    batches are disjoint, so that equals running each of them once.
+    ``staging_path`` must be a fresh folder for each run.
     """
     log = messages
     if days is not None:
@@ -65,8 +67,10 @@ def ingest_days(
     )
     accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "ingest_day")
     rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "ingest_day")
-    replace_partitions(with_date(accepted), table_path, ["date", "ingest_day"])
-    replace_partitions(rejected, quarantine_path, ["ingest_day"])
+    replace_scope(
+        with_date(accepted), table_path, ["date", "ingest_day"], "ingest_day", days, f"{staging_path}/accepted"
+    )
+    replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
 
 
 def import_archive(
@@ -76,18 +80,21 @@ def import_archive(
     table_path: str,
     quarantine_path: str,
     report_path: str,
+    staging_path: str,
 ) -> None:
     """Import history CSV lines into the archive table.
 
-    Accepted rows replace the rows previously imported from the same file
-    (dynamic overwrite of the ``source_file`` partition), so importing a file
-    again adds nothing; rejected lines go to the quarantine with their
-    reason, and the sensor and plan ids the dimensions do not know are
-    written as a report next to them.
+    Accepted rows replace the rows previously imported from the same files
+    (the ``source_file`` partitions of the files in ``lines``), so importing
+    a file again adds nothing and leaves nothing stale; rejected lines go to
+    the quarantine with their reason, and the sensor and plan ids the
+    dimensions do not know are written as a report next to them.
+    ``staging_path`` must be a fresh folder for each run.
     """
+    files = [r.file_name for r in lines.select("file_name").distinct().collect()]
     accepted = accepted_archive_rows(lines).withColumn("source_file", F.col("file_name"))
-    replace_partitions(accepted, table_path, ["source_file"])
+    replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
     rejected = archive_csv_rejects(lines).withColumn("source_file", F.col("file_name"))
-    replace_partitions(rejected, quarantine_path, ["source_file"])
+    replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
     stored = lines.sparkSession.read.parquet(table_path)
     unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)

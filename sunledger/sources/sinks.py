@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,3 +153,52 @@ def replace_dates(
     if staged_dates:
         replace_partitions(staged, table_path, [partition_col])
     clear_partitions(spark, table_path, schema, sorted(set(dates) - staged_dates), partition_col)
+
+
+def _partition_dirs(spark: SparkSession, path: str, schema: StructType, cols: list[str]) -> dict[tuple, str]:
+    """Partition folders of a partitioned table from its file listing (no
+    data is read): partition values (as text) -> folder path."""
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return {}
+        raise
+    dirs = {}
+    for f in files:
+        folder = f.rsplit("/", 1)[0]
+        parts = dict(seg.split("=", 1) for seg in folder.split("/") if "=" in seg)
+        if all(c in parts for c in cols):
+            dirs[tuple(unquote(parts[c]) for c in cols)] = folder
+    return dirs
+
+
+def replace_scope(
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    scope_col: str,
+    scope: list | None,
+    staging_path: str,
+) -> None:
+    """Make ``df`` the complete content of the table for the given values of
+    ``scope_col`` (all values when ``scope`` is None).
+
+    Rows are staged first, then replace their partitions by dynamic
+    overwrite; partitions within the scope that the new rows no longer
+    cover (a rerun that now produces fewer dates, or nothing) are emptied,
+    so a rerun never leaves rows of an earlier run behind.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging_path)
+    new = _partition_dirs(spark, staging_path, df.schema, partition_cols)
+    if new:
+        replace_partitions(spark.read.schema(df.schema).parquet(staging_path), path, partition_cols)
+    existing = _partition_dirs(spark, path, df.schema, partition_cols)
+    index = partition_cols.index(scope_col)
+    wanted = None if scope is None else {str(v) for v in scope}
+    data_cols = StructType([f for f in df.schema.fields if f.name not in partition_cols])
+    empty = spark.createDataFrame([], data_cols)
+    for values, folder in sorted(existing.items()):
+        if values not in new and (wanted is None or values[index] in wanted):
+            empty.write.mode("overwrite").parquet(folder)

@@ -97,9 +97,16 @@ def test_ingest_rerun_changes_nothing(spark, tables_dir):
     t = lambda n: spark.read.parquet(f"{tables_dir}/{n}.parquet")
     base = new_run_dir(spark, "ingest-test")
     table, quarantine = f"{base}/live", f"{base}/rejects"
-    ingest.ingest_days(t("meter_messages"), t("tariff_plans"), t("sensors"), table, quarantine)
+    ingest.ingest_days(t("meter_messages"), t("tariff_plans"), t("sensors"), table, quarantine, f"{base}/s1")
     before = sorted(spark_rows(ingest.read_live(spark, table).select(*LIVE_COLUMNS))[1], key=str)
-    day = spark.read.parquet(f"{tables_dir}/meter_messages.parquet").selectExpr("min(to_date(received_at)) d").first().d
-    ingest.ingest_days(t("meter_messages"), t("tariff_plans"), t("sensors"), table, quarantine, days=[day])
+    day = spark.read.parquet(f"{tables_dir}/meter_messages.parquet").selectExpr("max(to_date(received_at)) d").first().d
+    ingest.ingest_days(t("meter_messages"), t("tariff_plans"), t("sensors"), table, quarantine, f"{base}/s2", days=[day])
     after = sorted(spark_rows(ingest.read_live(spark, table).select(*LIVE_COLUMNS))[1], key=str)
     assert before == after
+    # Rerun the day after its messages were withdrawn: nothing of it stays.
+    others = t("meter_messages").where(f"to_date(received_at) <> DATE '{day.isoformat()}'")
+    ingest.ingest_days(others, t("tariff_plans"), t("sensors"), table, quarantine, f"{base}/s3", days=[day])
+    left = ingest.read_live(spark, table)
+    expected = msg.accepted_readings(others, t("tariff_plans"), t("sensors"))
+    assert left.count() == expected.count()
+    assert left.where(f"ingest_day = DATE '{day.isoformat()}'").count() == 0
