@@ -113,3 +113,40 @@ def test_ingest_stream_restart_and_replay_keep_rows_exact(spark, tables_dir):
     ingest_batch(plans, sensors, table, rejects)(first_file.drop("part"), 0)
     again = sorted(spark_rows(read_live(spark, table).select(*LIVE_COLUMNS))[1], key=str)
     assert again == expected
+
+
+def test_window_aggregates_equal_batch_across_restart(spark, tables_dir):
+    from sunledger.operators import rollups
+    from sunledger.schemas import DAILY_COLUMNS, LIVE_SCHEMA, POWER_5M_COLUMNS
+    from sunledger.streaming import aggregates
+    from sunledger.streaming.sinks import latest_per_key
+
+    live = spark.read.parquet(f"{tables_dir}/live_readings.parquet")
+    folder = new_run_dir(spark, "split-live")
+    bounds = live.selectExpr("percentile_approx(unix_micros(time), array(0.4, 0.8)) q").first().q
+    edges = [None, *bounds, None]
+    for i in range(3):
+        part = live
+        if edges[i] is not None:
+            part = part.where(F.unix_micros("time") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.unix_micros("time") <= edges[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+
+    cases = [
+        (aggregates.daily_energy_stream, rollups.daily_energy(live), ["bucket_1d", "sensor_id", "plan_id"], DAILY_COLUMNS),
+        (aggregates.power_5m_stream, rollups.power_5m(live), ["bucket_5m", "sensor_id"], POWER_5M_COLUMNS),
+    ]
+    for build, expected, keys, columns in cases:
+        base = new_run_dir(spark, "window-restart")
+
+        def run(pattern):
+            stream = spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/{pattern}")
+            out = build(stream)
+            run_available(out, batch_writer(f"{base}/updates"), f"{base}/checkpoint", "update")
+            return out.schema
+
+        run("part=000")
+        schema = run("*")
+        got = latest_per_key(read_batches(spark, f"{base}/updates", schema), keys).select(*columns)
+        assert_same_rows(spark_rows(got)[1], spark_rows(expected.select(*columns))[1])
