@@ -71,3 +71,36 @@ def test_stale_sensors_are_those_without_a_latest_reading(spark, data):
     latest = {r.sensor_id for r in dashboard_jobs.run_latest_energy(spark, data).collect()}
     registered = {r.id for r in spark.read.parquet(f"{data}/sensors.parquet").collect()}
     assert stale == registered - latest
+
+
+def test_upsert_twice_changes_nothing(spark, data):
+    from sunledger.plans.ingest_jobs import upsert_sensor_table
+    from sunledger.session import new_run_dir
+    from sunledger.sources import messages as msg
+    from sunledger.sources.sinks import publish_version, read_version
+
+    table = new_run_dir(spark, "sensors-twice")
+    publish_version(spark, table, {"": spark.read.parquet(f"{data}/sensors.parquet")})
+    reported = msg.decode_live_messages(spark.read.parquet(f"{data}/meter_messages.parquet"))
+    upsert_sensor_table(spark, table, reported)
+    once = sorted(map(tuple, read_version(spark, table).collect()), key=str)
+    upsert_sensor_table(spark, table, reported)
+    twice = sorted(map(tuple, read_version(spark, table).collect()), key=str)
+    assert once == twice
+
+
+def test_state_payloads_decode_to_their_states(spark, data):
+    from sunledger.operators import monitoring, polls
+    from sunledger.schemas import STATE_FIELDS
+    from sunledger.sources import messages as msg
+
+    log = spark.read.parquet(f"{data}/meter_messages.parquet")
+    changes = monitoring.state_changes(log)
+    payloads = polls.state_payload(changes).select(
+        "sensor_id", "received_at", "seq", F.lit("dev/x/state").alias("topic"), F.col("payload").alias("value")
+    )
+    decoded = msg.decode_state_messages(payloads)
+    key = ["sensor_id", "seq", *STATE_FIELDS]
+    assert sorted(map(tuple, decoded.select(*key).collect()), key=str) == sorted(
+        map(tuple, changes.select(*key).collect()), key=str
+    )
