@@ -24,8 +24,10 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_stream_as_one_batch_matches_sql(spark, tables_dir, job, sql):
-    compare_with_sql(job(spark, tables_dir), sql, tables_dir)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_stream_as_one_batch_matches_sql(spark, tables_dir, odd_dir, job, sql, which):
+    d = tables_dir if which == "sf" else odd_dir
+    compare_with_sql(job(spark, d), sql, d)
 
 
 def split_log(spark, tables_dir, parts):
