@@ -7,7 +7,7 @@ from sunledger.operators import reports, rollups
 from sunledger.plans import duckdb_sql, report_jobs, rollup_jobs
 from sunledger.schemas import LIVE_SCHEMA, MEASURES
 
-from conftest import compare_with_sql
+from conftest import assert_same_rows, compare_with_sql, spark_rows
 
 
 def live_rows(spark, rows):
@@ -96,3 +96,27 @@ def test_monthly_mean_of_daily_means(spark):
     assert row.power_avg == 200.0 and row.total == 10.0 and row.energy_sum == 3.0
     (year,) = reports.yearly_report(daily).collect()
     assert year.days == 2
+
+
+def test_tie_rules(spark, tables_dir):
+    t = lambda h, m=0: datetime(2023, 1, 1, h, m)
+    live = live_rows(
+        spark,
+        [
+            dict(time=t(8), sensor_id=1, plan_id=1, total_energy=5.0),
+            dict(time=t(8), sensor_id=1, plan_id=1, total_energy=4.0),
+            dict(time=t(9), sensor_id=1, plan_id=1, total_energy=9.0),
+            dict(time=t(9), sensor_id=1, plan_id=1, total_energy=None),
+        ],
+    )
+    (row,) = rollups.daily_energy(live).collect()
+    assert (row.total, row.energy_1d) == (4.0, 5.0)
+    (fast,) = rollups.daily_energy(live, ties="any").collect()
+    assert fast.total in (4.0, 5.0)
+    with pytest.raises(ValueError):
+        rollups.daily_energy(live, ties="largest")
+    # Without ties at the extremes both rules agree.
+    real = spark.read.parquet(f"{tables_dir}/live_readings.parquet").dropDuplicates(["sensor_id", "time"])
+    a = spark_rows(rollups.daily_energy(real))[1]
+    b = spark_rows(rollups.daily_energy(real, ties="any"))[1]
+    assert_same_rows(a, b)
