@@ -1,12 +1,17 @@
 """Writing stored tables: partitioned appends, partition replacement and
 versioned publishing.
 
-Plain Parquet folders have no transactions, so two patterns make writes
+Plain Parquet folders have no transactions, so these patterns make writes
 safe to rerun and safe to read concurrently:
 
 * ``replace_partitions`` overwrites exactly the partitions present in the
-  new data (dynamic partition overwrite), so rerunning a batch replaces its
-  own output and leaves every other partition alone.
+  new data (dynamic partition overwrite) and leaves every other partition
+  alone.
+* ``replace_dates`` and ``replace_scope`` first stage the new content in a
+  fresh folder (which also cuts its lineage from the table being
+  replaced), overwrite the partitions it covers, and empty the partitions
+  in scope that it no longer covers -- so a refresh, a retention run or a
+  rerun of an ingest batch leaves nothing of an earlier run behind.
 * ``publish_version`` writes a complete new version of a table (or of a set
   of tables) into its own folder and only then writes a small commit
   marker.  Readers resolve the newest marker, so they see either the old or
