@@ -18,13 +18,19 @@ from sunledger.sources.sinks import append_partitioned, replace_scope, with_date
 
 STORED_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType(), True)])
 
+# Rows of a stored live file are ordered by date, sensor and time, so the
+# Parquet min/max statistics of each row group cover a narrow range of
+# sensors and times and later filters on them skip most of a file.
+FILE_ORDER = ["date", "sensor_id", "time"]
+
 
 def append_live(readings: DataFrame, table_path: str) -> None:
     """Append readings to the live table, partitioned by UTC date of time.
 
     Duplicates are kept exactly as received; nothing is merged.
     """
-    append_partitioned(with_date(readings.select(*LIVE_COLUMNS)), table_path, ["date"])
+    rows = with_date(readings.select(*LIVE_COLUMNS)).sortWithinPartitions(*FILE_ORDER)
+    append_partitioned(rows, table_path, ["date"])
 
 
 def read_live(spark: SparkSession, table_path: str) -> DataFrame:
@@ -68,7 +74,13 @@ def ingest_days(
     accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "ingest_day")
     rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "ingest_day")
     replace_scope(
-        with_date(accepted), table_path, ["date", "ingest_day"], "ingest_day", days, f"{staging_path}/accepted"
+        with_date(accepted),
+        table_path,
+        ["date", "ingest_day"],
+        "ingest_day",
+        days,
+        f"{staging_path}/accepted",
+        order=["sensor_id", "time"],
     )
     replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
 

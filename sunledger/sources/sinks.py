@@ -185,9 +185,11 @@ def replace_scope(
     scope_col: str,
     scope: list | None,
     staging_path: str,
+    order: list[str] = (),
 ) -> None:
     """Make ``df`` the complete content of the table for the given values of
-    ``scope_col`` (all values when ``scope`` is None).
+    ``scope_col`` (all values when ``scope`` is None).  Rows are written
+    sorted by the partition columns, then ``order``, within each file.
 
     Rows are staged first, then replace their partitions by dynamic
     overwrite; partitions within the scope that the new rows no longer
@@ -195,10 +197,12 @@ def replace_scope(
     so a rerun never leaves rows of an earlier run behind.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging_path)
+    sort = [*partition_cols, *order]
+    df.sortWithinPartitions(*sort).write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging_path)
     new = _partition_dirs(spark, staging_path, df.schema, partition_cols)
     if new:
-        replace_partitions(spark.read.schema(df.schema).parquet(staging_path), path, partition_cols)
+        staged = spark.read.schema(df.schema).parquet(staging_path).sortWithinPartitions(*sort)
+        replace_partitions(staged, path, partition_cols)
     existing = _partition_dirs(spark, path, df.schema, partition_cols)
     index = partition_cols.index(scope_col)
     wanted = None if scope is None else {str(v) for v in scope}

@@ -28,7 +28,8 @@ def ingest_batch(plans: DataFrame, sensors: DataFrame, table_path: str, quaranti
         classified = msg.classify_live(batch, plans, sensors).withColumn("batch_id", F.lit(batch_id).cast("long"))
         accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "batch_id")
         rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "batch_id")
-        replace_partitions(with_date(accepted), table_path, ["date", "batch_id"])
+        rows = with_date(accepted).sortWithinPartitions("date", "sensor_id", "time")
+        replace_partitions(rows, table_path, ["date", "batch_id"])
         replace_partitions(rejected, quarantine_path, ["batch_id"])
 
     return store

@@ -110,3 +110,19 @@ def test_ingest_rerun_changes_nothing(spark, tables_dir):
     expected = msg.accepted_readings(others, t("tariff_plans"), t("sensors"))
     assert left.count() == expected.count()
     assert left.where(f"ingest_day = DATE '{day.isoformat()}'").count() == 0
+
+
+def test_stored_files_are_sorted_by_sensor_and_time(spark, tables_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    path = new_run_dir(spark, "sorted-live")
+    ingest.append_live(spark.read.parquet(f"{tables_dir}/live_readings.parquet"), path)
+    files = glob.glob(os.path.join(path.removeprefix("file:"), "date=*", "*.parquet"))
+    assert files
+    for f in files:
+        rows = pq.read_table(f, columns=["sensor_id", "time"]).to_pylist()
+        keys = [(r["sensor_id"], r["time"]) for r in rows]
+        assert keys == sorted(keys)
