@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,12 +115,10 @@ def read_version(spark: SparkSession, table_dir: str, name: str = "", version: s
 
 
 def stored_dates(spark: SparkSession, table_path: str, schema, partition_col: str = "date") -> list:
-    """Partition values present in a date-partitioned table (a listing only)."""
-    return [
-        r[0]
-        for r in spark.read.schema(schema).parquet(table_path).select(partition_col).distinct().collect()
-        if r[0] is not None
-    ]
+    """Date partitions present in a date-partitioned table, from its file
+    listing (no file is opened)."""
+    dirs = _partition_dirs(spark, table_path, schema, [partition_col])
+    return sorted(date.fromisoformat(v[0]) for v in dirs if v[0] != "__HIVE_DEFAULT_PARTITION__")
 
 
 def clear_partitions(spark: SparkSession, table_path: str, schema, dates: list, partition_col: str = "date") -> None:
