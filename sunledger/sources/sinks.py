@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import unquote
 
@@ -121,6 +122,18 @@ def stored_dates(spark: SparkSession, table_path: str, schema, partition_col: st
     return sorted(date.fromisoformat(v[0]) for v in dirs if v[0] != "__HIVE_DEFAULT_PARTITION__")
 
 
+def empty_folders(spark: SparkSession, data_schema: StructType, folders: list[str]) -> None:
+    """Overwrite each partition folder with an empty result.
+
+    The folders are disjoint, so the writes run as concurrent Spark jobs.
+    """
+    if not folders:
+        return
+    empty = spark.createDataFrame([], data_schema)
+    with ThreadPoolExecutor(max_workers=min(8, len(folders))) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), folders))
+
+
 def clear_partitions(spark: SparkSession, table_path: str, schema, dates: list, partition_col: str = "date") -> None:
     """Replace each given date partition of a Parquet table by an empty result.
 
@@ -128,9 +141,8 @@ def clear_partitions(spark: SparkSession, table_path: str, schema, dates: list,
     folders of all other partitions are not touched.
     """
     data_cols = StructType([f for f in schema.fields if f.name != partition_col])
-    empty = spark.createDataFrame([], data_cols)
-    for d in dates:
-        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{partition_col}={d.isoformat()}")
+    folders = [f"{table_path.rstrip('/')}/{partition_col}={d.isoformat()}" for d in dates]
+    empty_folders(spark, data_cols, folders)
 
 
 def replace_dates(
@@ -206,7 +218,9 @@ def replace_scope(
     index = partition_cols.index(scope_col)
     wanted = None if scope is None else {str(v) for v in scope}
     data_cols = StructType([f for f in df.schema.fields if f.name not in partition_cols])
-    empty = spark.createDataFrame([], data_cols)
-    for values, folder in sorted(existing.items()):
-        if values not in new and (wanted is None or values[index] in wanted):
-            empty.write.mode("overwrite").parquet(folder)
+    stale = [
+        folder
+        for values, folder in sorted(existing.items())
+        if values not in new and (wanted is None or values[index] in wanted)
+    ]
+    empty_folders(spark, data_cols, stale)
