@@ -13,7 +13,7 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ARCHIVE_FIELDS = ["bucket_1d", "sensor_id", "plan_id", "energy_1d", "total", "power_avg", "power_max"]
@@ -108,3 +108,28 @@ def archive_csv_rejects(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
     )
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files as ``(file_name, line_no, line)`` rows, numbered
+    from 1 within each file.
+
+    A large file is read as several splits in parallel.  Rows are numbered
+    within their split in read order; a per-split count (one row per split)
+    gives each split the number of lines of the splits before it in the
+    same file, so no file is ever gathered into one task.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("file_name", "_block").orderBy("_id")
+    numbered = raw.withColumn("_n", F.row_number().over(in_block))
+    blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_n")).cast("long").alias("line_no"), "line"
+    )

@@ -94,3 +94,24 @@ def test_odd_lines(spark):
     assert got == {6: "field_count", 7: "bad_sensor_id", 8: "bad_bucket_1d", 9: "bad_plan_id"}
     ok = {r.line_no: (r.sensor_id, r.energy_1d, r.total, r.power_avg) for r in archive_csv.accepted_archive_rows(lines).collect()}
     assert ok == {2: (7, None, 3.5, None), 3: (7, None, None, None)}
+
+
+def test_read_lines_numbers_lines_per_file_across_splits(spark, tmp_path):
+    # Two made-up history files; the first is large enough to be split.
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    big = ["bucket_1d,sensor_id,plan_id,energy_1d,total"] + [
+        f"2022-01-{1 + i % 28:02d}T00:00:00Z,{i},1,{i}.5,{i * 10}" for i in range(20000)
+    ]
+    small = ["sensor_id,bucket_1d,plan_id,energy_1d,total", "7,2023-01-01T00:00:00Z,2,1.0,2.0", ""]
+    (folder / "big.csv").write_text("\n".join(big) + "\n")
+    (folder / "small.csv").write_text("\r\n".join(small) + "\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = archive_csv.read_lines(spark, str(folder))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("big.csv", i + 1): line for i, line in enumerate(big)}
+    expected.update({("small.csv", i + 1): line for i, line in enumerate(small)})
+    assert got == expected
