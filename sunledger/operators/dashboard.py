@@ -140,34 +140,38 @@ def moving_average(
     ).where(~F.col("_halo")).drop("_halo")
 
 
+SUMMARY_CALCS = {"mean": F.avg, "max": F.max, "min": F.min, "sum": F.sum}
+
+
+def summarize_series(
+    series: dict[str, tuple[DataFrame, str]],
+    keys: tuple[str, ...] = ("sensor_id",),
+    calcs: tuple[str, ...] = ("mean", "max", "min"),
+) -> DataFrame:
+    """Reduce named series to one row per key and series, the way chart
+    legends and single-value panels show them.
+
+    ``series`` maps a series name to (rows, value column).  Each row counts
+    once; the reducers (``mean``, ``max``, ``min``, ``sum``) skip NULLs and
+    give NULL when every value is NULL.  Columns: keys, series,
+    ``value_<calc>`` per reducer.
+    """
+    long = None
+    for name, (df, col) in series.items():
+        part = df.select(*keys, F.lit(name).alias("series"), F.col(col).cast("double").alias("value"))
+        long = part if long is None else long.unionByName(part)
+    return long.groupBy(*keys, "series").agg(*[SUMMARY_CALCS[c]("value").alias(f"value_{c}") for c in calcs])
+
+
 def series_summary(daily_series_df: DataFrame, monthly_series_df: DataFrame) -> DataFrame:
     """Mean, maximum and minimum of each dashboard series per sensor."""
-    long = daily_series_df.select(
-        "sensor_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("daily_energy").alias("series"), F.col("energy").alias("value")),
-                F.struct(F.lit("daily_credit").alias("series"), F.col("credit").alias("value")),
-            )
-        ).alias("s"),
-    ).unionByName(
-        monthly_series_df.select(
-            "sensor_id",
-            F.explode(
-                F.array(
-                    F.struct(F.lit("monthly_energy").alias("series"), F.col("energy").alias("value")),
-                    F.struct(F.lit("monthly_credit").alias("series"), F.col("credit").alias("value")),
-                )
-            ).alias("s"),
-        )
-    )
-    return (
-        long.groupBy("sensor_id", F.col("s.series").alias("series"))
-        .agg(
-            F.avg("s.value").alias("value_mean"),
-            F.max("s.value").alias("value_max"),
-            F.min("s.value").alias("value_min"),
-        )
+    return summarize_series(
+        {
+            "daily_energy": (daily_series_df, "energy"),
+            "daily_credit": (daily_series_df, "credit"),
+            "monthly_energy": (monthly_series_df, "energy"),
+            "monthly_credit": (monthly_series_df, "credit"),
+        }
     )
 
 

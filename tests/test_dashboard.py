@@ -81,3 +81,13 @@ def test_time_range_prunes_date_partitions(spark, tables_dir):
     assert "PartitionFilters: [isnotnull(date" in out.getvalue()
     expected = dashboard.time_range(spark.read.parquet(f"{tables_dir}/live_readings.parquet"), start, end)
     assert picked.count() == expected.count()
+
+
+def test_summarize_series_reducers(spark):
+    # Made-up panel values, with a NULL that the reducers skip.
+    a = spark.createDataFrame([(1, 1.0), (1, 3.0), (2, None)], "sensor_id long, v double")
+    got = {
+        (r.sensor_id, r.series): (r.value_mean, r.value_sum)
+        for r in dashboard.summarize_series({"a": (a, "v")}, calcs=("mean", "sum")).collect()
+    }
+    assert got == {(1, "a"): (2.0, 4.0), (2, "a"): (None, None)}
