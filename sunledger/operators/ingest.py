@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -68,21 +69,30 @@ def ingest_days(
                 & (F.col("received_at") < ts_lit(start + timedelta(days=1)))
             )
         log = log.where(in_days)
-    classified = msg.classify_live(log, plans, sensors).withColumn(
-        "ingest_day", F.to_date("received_at")
+    # Accepted and rejected rows are written by two jobs; keeping the
+    # classified batch avoids parsing every payload twice.
+    classified = (
+        msg.classify_live(log, plans, sensors)
+        .withColumn("ingest_day", F.to_date("received_at"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "ingest_day")
-    rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "ingest_day")
-    replace_scope(
-        with_date(accepted),
-        table_path,
-        ["date", "ingest_day"],
-        "ingest_day",
-        days,
-        f"{staging_path}/accepted",
-        order=["sensor_id", "time"],
-    )
-    replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
+    try:
+        accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "ingest_day")
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            *msg.ENVELOPE, "value", "reason", "ingest_day"
+        )
+        replace_scope(
+            with_date(accepted),
+            table_path,
+            ["date", "ingest_day"],
+            "ingest_day",
+            days,
+            f"{staging_path}/accepted",
+            order=["sensor_id", "time"],
+        )
+        replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
+    finally:
+        classified.unpersist()
 
 
 def import_archive(

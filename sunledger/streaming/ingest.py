@@ -5,13 +5,15 @@ checked against the dimension; accepted readings are appended to the live
 table partitioned by UTC date, rejects go to a quarantine with their
 reason.  Both are written under the micro-batch id with dynamic partition
 overwrite, so a batch replayed from the checkpoint replaces its own output
-and a restart neither loses nor duplicates rows.
+and a restart neither loses nor duplicates rows.  The classified batch is
+kept for the two writes so each payload is parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,21 @@ def ingest_batch(plans: DataFrame, sensors: DataFrame, table_path: str, quaranti
     """foreachBatch function storing one micro-batch of broker messages."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        classified = msg.classify_live(batch, plans, sensors).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "batch_id")
-        rejected = classified.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason", "batch_id")
-        rows = with_date(accepted).sortWithinPartitions("date", "sensor_id", "time")
-        replace_partitions(rows, table_path, ["date", "batch_id"])
-        replace_partitions(rejected, quarantine_path, ["batch_id"])
+        classified = (
+            msg.classify_live(batch, plans, sensors)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "batch_id")
+            rejected = classified.where(F.col("reason").isNotNull()).select(
+                *msg.ENVELOPE, "value", "reason", "batch_id"
+            )
+            rows = with_date(accepted).sortWithinPartitions("date", "sensor_id", "time")
+            replace_partitions(rows, table_path, ["date", "batch_id"])
+            replace_partitions(rejected, quarantine_path, ["batch_id"])
+        finally:
+            classified.unpersist()
 
     return store
 
