@@ -14,7 +14,7 @@ from sunledger.functions.time import ts_lit
 from sunledger.operators.quality import unknown_references
 from sunledger.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from sunledger.sources import messages as msg
-from sunledger.sources.archive_csv import accepted_archive_rows, archive_csv_rejects
+from sunledger.sources.archive_csv import ARCHIVE_FIELDS, classify_lines
 from sunledger.sources.sinks import append_partitioned, replace_scope, with_date
 
 STORED_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType(), True)])
@@ -114,9 +114,19 @@ def import_archive(
     ``staging_path`` must be a fresh folder for each run.
     """
     files = [r.file_name for r in lines.select("file_name").distinct().collect()]
-    accepted = accepted_archive_rows(lines).withColumn("source_file", F.col("file_name"))
-    replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
-    rejected = archive_csv_rejects(lines).withColumn("source_file", F.col("file_name"))
-    replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
+    classified = classify_lines(lines).withColumn("source_file", F.col("file_name")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        accepted = classified.where(F.col("reason").isNull()).select(
+            "file_name", "line_no", *ARCHIVE_FIELDS, "source_file"
+        )
+        replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            "file_name", "line_no", "line", "reason", "source_file"
+        )
+        replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
+    finally:
+        classified.unpersist()
     stored = lines.sparkSession.read.parquet(table_path)
     unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)
