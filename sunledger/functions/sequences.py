@@ -16,25 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.session import shared_dir
+from sunledger.session import materialize
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    Both helpers use their input twice (rows and per-chunk summary); without
-    this cut Spark would compute the input -- decoding, de-duplication,
-    shuffles -- once per use.  The checkpoint is a reliable one, so a lost
-    executor only costs rereading its files.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def previous_non_null(
     df: DataFrame,
     keys: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import dashboard, reports, rollups
 from sunledger.plans import REPORT_CUTOVER, SNAPSHOT_NOW
 from sunledger.plans.report_jobs import daily_report_of
+from sunledger.session import materialize
 from sunledger.sources.tables import Tables
 
 
@@ -67,7 +68,7 @@ def run_dc_power_moving_average(spark: SparkSession, tables_dir: str, now: datet
 
 def run_series_summary(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
     """Mean, maximum and minimum of each dashboard series per sensor."""
-    daily = daily_report_of(spark, tables_dir)
+    daily = materialize(daily_report_of(spark, tables_dir))
     return dashboard.series_summary(
         dashboard.daily_series(daily, now), dashboard.monthly_series(reports.monthly_report(daily), now)
     )
@@ -100,7 +101,7 @@ def run_fleet_dashboard(
     """One overview row per registered sensor."""
     t = Tables(spark, tables_dir)
     live = t("live_readings")
-    daily = daily_report_of(spark, tables_dir, cutover)
+    daily = materialize(daily_report_of(spark, tables_dir, cutover))
     return dashboard.fleet_dashboard(
         t("sensors"),
         dashboard.live_panels(live, now),

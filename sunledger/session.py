@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution for
 # runtime broadcast conversion, partition coalescing and skew-join splitting.
@@ -78,3 +78,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same intermediate result more than once;
+    without this cut Spark would compute it -- decoding, de-duplication,
+    shuffles -- once per use.  The checkpoint is a reliable one, so a lost
+    executor only costs rereading its files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
