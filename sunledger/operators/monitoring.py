@@ -117,7 +117,7 @@ def infer_status(
     lapsed = starts.where(F.col("_prev").isNotNull()).select(
         "sensor_id", (F.col("_prev") + g).alias("time"), F.lit("offline").alias("status")
     )
-    last = beats.groupBy("sensor_id").agg((F.max("time") + g).alias("time")).select(
+    last = with_prev.groupBy("sensor_id").agg((F.max("time") + g).alias("time")).select(
         "sensor_id", "time", F.lit("offline").alias("status")
     )
     offline = lapsed.unionByName(last).where(F.col("time") <= ts_lit(now))
