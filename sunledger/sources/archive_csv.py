@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 ARCHIVE_FIELDS = ["bucket_1d", "sensor_id", "plan_id", "energy_1d", "total", "power_avg", "power_max"]
 MEASURE_FIELDS = ["energy_1d", "total", "power_avg", "power_max"]
 
-# A comma outside double quotes: followed by an even number of quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: a double-quoted text (doubled quotes inside) or
+# any run of characters without a comma.  Lines get a leading comma, so
+# every field, including an empty first one, has its own separator.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _BUCKET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 _BUCKET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _INTEGER_TEXT = r"^[+-]?\d+$"
@@ -40,7 +42,7 @@ def _unquote(field: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: commas inside double quotes do not split, and
     quoted fields lose their quotes (doubled quotes become one)."""
-    return F.transform(F.split(text, _FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), _unquote)
 
 
 def _field(name: str) -> Column:
