@@ -677,3 +677,61 @@ SELECT day, sensor_id,
        count(*) AS sessions
 FROM d GROUP BY day, sensor_id
 """
+
+# History CSV lines: cleaned of one trailing CR and one leading BOM, split
+# into quote-aware fields, bound by the file's header names, and checked in
+# order (field count, bucket_1d, sensor_id, plan_id).
+_CSV_FIELDS = """list_transform(
+    regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda f: CASE WHEN regexp_matches(f, '^".*"$') THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+
+_CSV_CLASSIFIED = f"""
+WITH c AS (
+    SELECT file_name, line_no, line,
+           regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{feff}}', '') AS text
+    FROM archive_csv
+), h AS (
+    SELECT file_name, text AS header_text, {_CSV_FIELDS.format(text="text")} AS header
+    FROM c WHERE line_no = 1
+), d AS (
+    SELECT c.*, h.header_text, h.header, {_CSV_FIELDS.format(text="c.text")} AS fields
+    FROM c LEFT JOIN h USING (file_name)
+    WHERE c.line_no <> 1 AND c.text <> '' AND c.text IS DISTINCT FROM h.header_text
+), v AS (
+    SELECT *,
+        fields[list_position(header, 'bucket_1d')] AS b,
+        fields[list_position(header, 'sensor_id')] AS s,
+        fields[list_position(header, 'plan_id')] AS p
+    FROM d
+)
+SELECT *,
+    CASE
+        WHEN header IS NULL OR len(fields) <> len(header) THEN 'field_count'
+        WHEN b IS NULL OR NOT regexp_matches(b, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z$')
+             OR try_strptime(b, '%Y-%m-%dT%H:%M:%SZ') IS NULL THEN 'bad_bucket_1d'
+        WHEN s IS NULL OR NOT regexp_matches(s, '^[+-]?\\d+$') OR TRY_CAST(s AS BIGINT) IS NULL THEN 'bad_sensor_id'
+        WHEN p IS NULL OR NOT regexp_matches(p, '^[+-]?\\d+$') OR TRY_CAST(p AS BIGINT) IS NULL THEN 'bad_plan_id'
+    END AS reason
+FROM v
+"""
+
+
+def _csv_number(name: str) -> str:
+    value = f"fields[list_position(header, '{name}')]"
+    return (
+        f"CASE WHEN regexp_matches({value}, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$') "
+        f"THEN TRY_CAST(trim({value}) AS DOUBLE) END AS {name}"
+    )
+
+
+IMPORT_ARCHIVE_CSV_SQL = f"""
+SELECT file_name, line_no,
+       try_strptime(b, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' AS bucket_1d,
+       TRY_CAST(s AS BIGINT) AS sensor_id, TRY_CAST(p AS BIGINT) AS plan_id,
+       {", ".join(_csv_number(m) for m in ["energy_1d", "total", "power_avg", "power_max"])}
+FROM ({_CSV_CLASSIFIED}) WHERE reason IS NULL
+"""
+
+ARCHIVE_CSV_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({_CSV_CLASSIFIED}) WHERE reason IS NOT NULL
+"""

@@ -115,3 +115,14 @@ def test_read_lines_numbers_lines_per_file_across_splits(spark, tmp_path):
     expected = {("big.csv", i + 1): line for i, line in enumerate(big)}
     expected.update({("small.csv", i + 1): line for i, line in enumerate(small)})
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf", "odd", "sf0.1"])
+def test_import_matches_sql(spark, tables_dir, odd_dir, which):
+    from sunledger.plans import duckdb_sql
+
+    from conftest import compare_with_sql
+
+    d = {"sf": tables_dir, "odd": odd_dir}.get(which) or os.path.join(os.path.dirname(tables_dir), which)
+    compare_with_sql(ingest_jobs.run_import_archive_csv(spark, d), duckdb_sql.IMPORT_ARCHIVE_CSV_SQL, d)
+    compare_with_sql(ingest_jobs.run_archive_csv_rejects(spark, d), duckdb_sql.ARCHIVE_CSV_REJECTS_SQL, d)
