@@ -113,9 +113,13 @@ def _different(texts: DataFrame) -> DataFrame:
 
 
 def _groups(prints: DataFrame, *keys: str) -> DataFrame:
-    """Size of each group and the id that stays: the longest original text, then the smallest id."""
+    """Size of each group and the id that stays: the longest original text, then the smallest id.
+
+    Stored, so that a join with it deals out both sides anew and Spark can
+    split the rows of a large group.
+    """
     best = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
-    return prints.groupBy(*keys).agg(F.count("*").alias("group_size"), best["doc_id"].alias("keep_id"))
+    return stored(prints.groupBy(*keys).agg(F.count("*").alias("group_size"), best["doc_id"].alias("keep_id")), "groups")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
