@@ -76,7 +76,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str = "doc_i
     found = stored(_units(rows), "units")
     digest = ["high", "low"]
     earliest = F.min(F.struct("doc_id", "unit", "start")).alias("first")
-    shared = found.groupBy(*digest).agg(F.count("*").alias("n"), earliest).where("n > 1")
+    # Stored, so that the join deals out both sides anew and Spark can split the rows of a common unit.
+    shared = stored(found.groupBy(*digest).agg(F.count("*").alias("n"), earliest).where("n > 1"), "shared")
     repeats = found.join(shared, digest).where("doc_id != first.doc_id or unit != first.unit").drop("n", *digest).distinct()
     order = Window.partitionBy("doc_id").orderBy("unit")
     passages = repeats.withColumn("passage", F.col("unit") - F.row_number().over(order)).groupBy("doc_id", "passage")
