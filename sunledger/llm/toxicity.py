@@ -142,11 +142,11 @@ def words_of(text: bytes, restorer: Restorer) -> Iterator[str]:
 
 
 def _bounded_sample(docs: DataFrame, labels: DataFrame, learn: Column, most: int) -> DataFrame:
-    """(text, toxic, fold) of at most ``most`` labelled texts that may be learned from."""
+    """(doc_id, text, toxic, fold) of at most ``most`` labelled texts that may be learned from."""
     chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(learn & F.col("toxic").isNotNull())
     chosen = chosen.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
     fold = F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold")
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic", fold)
+    return docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic", fold)
 
 
 def _feature_counts(sample: DataFrame, restorer: Restorer) -> DataFrame:
@@ -225,7 +225,7 @@ def score_toxicity(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     restorer = Restorer(character_counts(rows.select("text")))
-    sample = _bounded_sample(rows, labels, learn, most_labelled).repartition(8, "text")
+    sample = _bounded_sample(rows, labels, learn, most_labelled).repartition(8, "doc_id")
     counts = _feature_counts(sample, restorer)
     kinds = {f"{kind}{fold}": (F.col("toxic") == 1) == (kind == "toxic") for kind in ("toxic", "clean") for fold in (0, 1)}
     sizes = sample.agg(*(F.count_if(is_kind & (F.col("fold") == int(name[-1]))).alias(name) for name, is_kind in kinds.items())).first().asDict()
