@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m sunledger <job> <tables_dir> <output_dir> [--master URL]
+    python -m sunledger <job> <tables_dir> <output_dir> [--master URL] [--now TIME] [--cutover TIME]
     python -m sunledger --list
 
 ``<job>`` is the name of a ``run_<job>`` function in ``sunledger.plans``
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
+from datetime import datetime
 
 import sunledger.plans
 from sunledger.session import build_session
@@ -24,8 +26,9 @@ def available_jobs() -> dict:
     for module_info in pkgutil.iter_modules(sunledger.plans.__path__):
         module = importlib.import_module(f"sunledger.plans.{module_info.name}")
         for attr in dir(module):
-            if attr.startswith("run_") and callable(getattr(module, attr)):
-                jobs[attr[len("run_"):]] = getattr(module, attr)
+            job = getattr(module, attr)
+            if attr.startswith("run_") and getattr(job, "__module__", None) == module.__name__:
+                jobs[attr[len("run_"):]] = job
     return jobs
 
 
@@ -35,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None)
+    for moment in ("now", "cutover"):
+        parser.add_argument(f"--{moment}", type=datetime.fromisoformat, help="UTC, for the jobs that take it")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -43,8 +48,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not (args.tables_dir and args.output_dir):
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(jobs))}")
+    moments = {name: value for name in ("now", "cutover") if (value := getattr(args, name)) is not None}
+    if unknown := moments.keys() - inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(args.master, app_name=f"sunledger-{args.job}")
-    jobs[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
+    jobs[args.job](spark, args.tables_dir, **moments).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.session import materialize
-
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -40,23 +38,15 @@ def previous_non_null(
     order = _cols(order)
     part = [*keys, chunk]
     tmp = {name: f"__v_{i}" for i, name in enumerate(values)}
+    place = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     w = Window.partitionBy(*part).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     x = df.withColumns({tmp[n]: e for n, e in values.items()})
-    windowed = {}
-    for t in tmp.values():
-        windowed[f"{t}_b"] = F.last(t, ignorenulls=True).over(before)
-        windowed[f"{t}_u"] = F.last(t, ignorenulls=True).over(upto)
-    windowed["__rn"] = F.row_number().over(w)
-    windowed["__n"] = F.count(F.lit(1)).over(Window.partitionBy(*part))
-    x = materialize(x.withColumns(windowed))
-
-    # One row per non-empty chunk with the last non-NULL values up to its end,
-    # then carried forward across the chunks of each key.
-    ends = x.filter(F.col("__rn") == F.col("__n")).select(
-        *keys, chunk, *[F.col(f"{t}_u") for t in tmp.values()]
+    # One row per non-empty chunk with its last non-NULL values, then carried
+    # forward across the chunks of each key.
+    ends = x.groupBy(*part).agg(
+        *[F.max_by(t, F.when(F.col(t).isNotNull(), place)).alias(f"{t}_u") for t in tmp.values()]
     )
     wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(
@@ -64,11 +54,12 @@ def previous_non_null(
         chunk,
         *[F.last(f"{t}_u", ignorenulls=True).over(wc).alias(f"{t}_c") for t in tmp.values()],
     )
+    x = x.withColumns({f"{t}_b": F.last(t, ignorenulls=True).over(before) for t in tmp.values()})
     out = x.join(carried, [*keys, chunk], "left")
     out = out.withColumns(
         {n: F.coalesce(F.col(f"{t}_b"), F.col(f"{t}_c")) for n, t in tmp.items()}
     )
-    drop = ["__rn", "__n"] + [f"{t}{s}" for t in tmp.values() for s in ("", "_b", "_u", "_c")]
+    drop = [f"{t}{s}" for t in tmp.values() for s in ("", "_b", "_c")]
     return out.drop(*drop)
 
 
@@ -89,7 +80,6 @@ def with_halo(
     Drop the flagged rows after the window.
     """
     order = _cols(order)
-    df = materialize(df)
     others = [c for c in df.columns if c not in (*keys, chunk)]
     w_desc = Window.partitionBy(*keys, chunk).orderBy(*[o.desc() for o in order])
     tails = df.withColumn("__rn", F.row_number().over(w_desc)).filter(F.col("__rn") <= n)

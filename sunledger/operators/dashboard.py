@@ -12,8 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.sequences import with_halo
-from sunledger.functions.time import as_utc, chunk_of, day_floor, month_floor, ts_lit
+from sunledger.functions.time import as_utc, day_floor, month_floor, ts_lit
 from sunledger.operators.rollups import first_last_counter
 
 # Gauge colour thresholds of AC power in W: red below the first, amber from
@@ -117,27 +116,20 @@ def moving_average(
     start: datetime,
     end: datetime,
     rows: int = 5,
-    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Trailing mean over the current and ``rows - 1`` previous readings of
     each sensor, after the time filter (so the first frames are short).
 
     ``cols`` maps output names to input columns.  Readings are ordered by
     time, then by the averaged values, so rows that tie on time are ordered
-    the same way in every run.  The window runs per (sensor, time chunk);
-    each chunk receives the ``rows - 1`` readings before it as context.
+    the same way in every run.  The window runs per sensor: the time range
+    bounds how many readings one has.
     """
     order = ["time", *cols.values()]
-    base = time_range(live, start, end).select("sensor_id", *order)
-    base = base.withColumn("_chunk", chunk_of("time", chunk_seconds))
-    framed = with_halo(base, ["sensor_id"], order, "_chunk", rows - 1)
-    w = Window.partitionBy("sensor_id", "_chunk").orderBy(*order).rowsBetween(-(rows - 1), 0)
-    return framed.select(
-        "time",
-        "sensor_id",
-        "_halo",
-        *[F.avg(src).over(w).alias(name) for name, src in cols.items()],
-    ).where(~F.col("_halo")).drop("_halo")
+    w = Window.partitionBy("sensor_id").orderBy(*order).rowsBetween(-(rows - 1), 0)
+    return time_range(live, start, end).select(
+        "time", "sensor_id", *[F.avg(src).over(w).alias(name) for name, src in cols.items()]
+    )
 
 
 SUMMARY_CALCS = {"mean": F.avg, "max": F.max, "min": F.min, "sum": F.sum}

@@ -40,24 +40,30 @@ def _report_rows(priced: DataFrame) -> DataFrame:
     )
 
 
-def recent_readings(live: DataFrame, cutover: datetime) -> DataFrame:
-    """Readings of the days strictly after ``cutover``.
+def recent_readings(live: DataFrame, cutover: datetime, since: datetime | None = None) -> DataFrame:
+    """Readings of the days strictly after ``cutover``, from the day of ``since`` on if given.
 
     Day buckets are midnights, so ``bucket_1d > cutover`` is the same as
     ``time >= floor_day(cutover) + 1 day``; written on ``time`` it reaches
     the Parquet scan as a pushed filter.
     """
-    return live.where(F.col("time") >= ts_lit(day_floor(cutover) + timedelta(days=1)))
+    start = day_floor(cutover) + timedelta(days=1)
+    return live.where(F.col("time") >= ts_lit(start if since is None else max(start, day_floor(since))))
 
 
-def daily_report(archive: DataFrame, live: DataFrame, plans: DataFrame, cutover: datetime) -> DataFrame:
+def daily_report(archive: DataFrame, live: DataFrame, plans: DataFrame, cutover: datetime, since: datetime | None = None) -> DataFrame:
     """Distinct union of priced archive days and priced recent days.
 
+    ``since`` leaves out days before it, so that a short panel reads no more
+    raw readings than it shows.
+
     Rows equal in every column (NULLs equal) appear once; rows of one sensor
     and day that differ in any column all remain.
     """
+    if since is not None:
+        archive = archive.where(F.col("bucket_1d") >= ts_lit(day_floor(since)))
     archive_side = _report_rows(price_days(archive, plans))
-    recent_side = _report_rows(price_days(daily_energy(recent_readings(live, cutover)), plans))
+    recent_side = _report_rows(price_days(daily_energy(recent_readings(live, cutover, since)), plans))
     return archive_side.unionByName(recent_side).distinct()
 
 

@@ -139,3 +139,25 @@ def daily_efficiency(live: DataFrame) -> DataFrame:
         F.min("efficiency").alias("efficiency_min"),
         F.max("efficiency").alias("efficiency_max"),
     )
+
+
+def yield_vs_fleet(live: DataFrame) -> DataFrame:
+    """Each sensor's daily yield against its own usual day and the fleet's.
+
+    ``own`` is the day's energy over the sensor's mean day, ``fleet`` the
+    median of that over all sensors of the day, so the weather cancels out of
+    ``relative`` = own / fleet: 1 is as usual, 0.5 half of what the day
+    allowed.  Days without a gain (one reading, a counter reset) do not count.
+    Among readings that share a time the smallest counter is taken.
+    """
+    counter = F.col("total_energy")
+    first = F.min(F.struct("time", counter.alias("v")))["v"]
+    last = -F.max(F.struct("time", (-counter).alias("v")))["v"]
+    days = live.where(counter.isNotNull()).groupBy(F.to_date("time").alias("day"), "sensor_id")
+    days = days.agg((last - first).alias("energy")).where("energy > 0")
+    usual = days.groupBy("sensor_id").agg(F.avg("energy").alias("usual"))
+    own = days.join(usual, "sensor_id").select("day", "sensor_id", "energy", (F.col("energy") / F.col("usual")).alias("own"))
+    fleet = own.groupBy("day").agg(F.median("own").alias("fleet"))
+    return own.join(fleet, "day").select(
+        "day", "sensor_id", "energy", "own", "fleet", (F.col("own") / F.col("fleet")).alias("relative")
+    )

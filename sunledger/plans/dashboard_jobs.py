@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import dashboard, reports, rollups
 from sunledger.plans import REPORT_CUTOVER, SNAPSHOT_NOW
 from sunledger.plans.report_jobs import daily_report_of
+from sunledger.functions.time import month_floor
 from sunledger.session import materialize
 from sunledger.sources.tables import Tables
 
@@ -30,7 +31,7 @@ def run_energy_today(spark: SparkSession, tables_dir: str, now: datetime = SNAPS
 
 def run_month_to_date_credit(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
     """Credit earned this month per sensor, excluding the 1st."""
-    return dashboard.month_to_date_credit(daily_report_of(spark, tables_dir), now)
+    return dashboard.month_to_date_credit(daily_report_of(spark, tables_dir, since=month_floor(now)), now)
 
 
 def run_average_monthly_credit(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
@@ -40,7 +41,7 @@ def run_average_monthly_credit(spark: SparkSession, tables_dir: str, now: dateti
 
 def run_daily_series(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
     """Daily energy and credit of the last twelve days."""
-    return dashboard.daily_series(daily_report_of(spark, tables_dir), now)
+    return dashboard.daily_series(daily_report_of(spark, tables_dir, since=now - timedelta(days=12)), now)
 
 
 def run_monthly_series(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:

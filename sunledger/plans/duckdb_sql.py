@@ -735,3 +735,19 @@ FROM ({_CSV_CLASSIFIED}) WHERE reason IS NULL
 ARCHIVE_CSV_REJECTS_SQL = f"""
 SELECT file_name, line_no, line, reason FROM ({_CSV_CLASSIFIED}) WHERE reason IS NOT NULL
 """
+
+
+YIELD_VS_FLEET_SQL = """
+WITH per_time AS (
+    SELECT sensor_id, time, MIN(total_energy) AS v
+    FROM live_readings WHERE total_energy IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT CAST(time AS DATE) AS day, sensor_id, ARG_MAX(v, time) - ARG_MIN(v, time) AS energy
+    FROM per_time GROUP BY ALL HAVING energy > 0
+), own AS (
+    SELECT *, energy / AVG(energy) OVER (PARTITION BY sensor_id) AS own FROM days
+), fleet AS (
+    SELECT day, MEDIAN(own) AS fleet FROM own GROUP BY day
+)
+SELECT day, sensor_id, energy, own, fleet, own / fleet AS relative FROM own JOIN fleet USING (day)
+"""

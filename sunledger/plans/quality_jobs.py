@@ -21,3 +21,9 @@ def run_repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_keys(
         {"live_readings": (t("live_readings"), "time"), "daily_archive": (t("daily_archive"), "bucket_1d")}
     )
+
+
+def run_missing_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required fields that incoming messages and history lines lack."""
+    t = Tables(spark, tables_dir)
+    return quality.missing_required_fields(t("meter_messages"), t("archive_csv"), t("tariff_plans"))

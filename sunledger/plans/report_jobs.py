@@ -11,10 +11,10 @@ from sunledger.plans import REPORT_CUTOVER
 from sunledger.sources.tables import Tables
 
 
-def daily_report_of(spark: SparkSession, tables_dir: str, cutover: datetime = REPORT_CUTOVER) -> DataFrame:
-    """Daily report rows (not yet projected) with the given cutover."""
+def daily_report_of(spark: SparkSession, tables_dir: str, cutover: datetime = REPORT_CUTOVER, since: datetime | None = None) -> DataFrame:
+    """Daily report rows (not yet projected) with the given cutover, from ``since`` on if given."""
     t = Tables(spark, tables_dir)
-    return reports.daily_report(t("daily_archive"), t("live_readings"), t("tariff_plans"), cutover)
+    return reports.daily_report(t("daily_archive"), t("live_readings"), t("tariff_plans"), cutover, since)
 
 
 def run_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,3 +44,8 @@ def run_daily_reporting_sensors(spark: SparkSession, tables_dir: str) -> DataFra
 def run_daily_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily conversion efficiency per sensor from the stored readings."""
     return rollups.daily_efficiency(Tables(spark, tables_dir)("live_readings"))
+
+
+def run_yield_vs_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily yield of each sensor compared with the rest of the fleet."""
+    return rollups.yield_vs_fleet(Tables(spark, tables_dir)("live_readings"))

@@ -22,7 +22,8 @@ MEASURE_FIELDS = ["energy_1d", "total", "power_avg", "power_max"]
 # One field after its comma: a double-quoted text (doubled quotes inside) or
 # any run of characters without a comma.  Lines get a leading comma, so
 # every field, including an empty first one, has its own separator.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive groups keep the matcher from recursing once per character.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _BUCKET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 _BUCKET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _INTEGER_TEXT = r"^[+-]?\d+$"
@@ -31,7 +32,7 @@ _NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and one leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^﻿", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -58,20 +59,34 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed fields and ``reason`` (NULL when the
-    line is accepted).  Header lines, blank lines and repeated headers are
-    left out: they are neither accepted nor rejected."""
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their fields and their file's header, without header lines,
+    blank lines and repeated headers."""
     cleaned = lines.withColumn("_text", clean_line(F.col("line")))
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.col("_text").alias("_header_text"), split_fields(F.col("_text")).alias("_header")
     )
-    data = (
+    return (
         cleaned.where(F.col("line_no") != 1)
         .join(headers, "file_name", "left")
         .where((F.col("_text") != "") & ~F.col("_text").eqNullSafe(F.col("_header_text")))
         .withColumn("_fields", split_fields(F.col("_text")))
     )
+
+
+def missing_fields(lines: DataFrame, required: list[str]) -> DataFrame:
+    """(file_name, line_no, field) for every ``required`` field that a data
+    line with as many fields as its header leaves empty or does not have."""
+    empty = [F.when(F.coalesce(_field(name), F.lit("")) == "", F.lit(name)) for name in required]
+    whole = _data_lines(lines).where(F.size("_fields") == F.size("_header"))
+    return whole.select("file_name", "line_no", F.explode(F.array_compact(F.array(*empty))).alias("field")).distinct()
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed fields and ``reason`` (NULL when the
+    line is accepted).  Header lines, blank lines and repeated headers are
+    left out: they are neither accepted nor rejected."""
+    data = _data_lines(lines)
     bucket_text = _field("bucket_1d")
     bucket = F.when(bucket_text.rlike(_BUCKET_TEXT), F.try_to_timestamp(bucket_text, F.lit(_BUCKET_FORMAT)))
     sensor_id = _integer(_field("sensor_id"))

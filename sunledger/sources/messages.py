@@ -1,10 +1,11 @@
 """Broker log: routing by topic, strict payload decoding and tariff lookup.
 
 The broker log has one row per published message with the envelope
-``(sensor_id, received_at, seq, topic, value)``.  Decoding is done with
-``from_json`` on the JVM: payloads are parsed as strict JSON (no ``nan`` or
-``Infinity`` literals), and a corrupt-record column catches values of the
-wrong JSON type, which ``from_json`` would otherwise turn into NULL.
+``(sensor_id, received_at, seq, topic, value)``.  Decoding runs on the JVM.
+``from_json`` gives the typed fields, and its corrupt-record column catches
+values of the wrong JSON type, which would otherwise turn into NULL.  As it
+also reads text that is not JSON (single quotes, text after the end, objects
+inside strings), the payload's grammar and shape are checked as a variant.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from sunledger.functions.parallel import spread
 from sunledger.schemas import DEVICE_FIELDS, MEASURES, STATE_FIELDS
 
 MESSAGE_KINDS = ("live", "state", "status")
@@ -23,6 +23,8 @@ ENVELOPE = ["sensor_id", "received_at", "seq"]
 _STRICT = {"allowNonNumericNumbers": "false"}
 _TYPED = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 
+_AFTER_PAYLOAD = "end of payload"
+
 # Largest epoch-millisecond value that still fits a timestamp.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
@@ -70,9 +72,23 @@ def _elements(value: Column) -> Column:
     return F.from_json(value, "array<string>", _STRICT)
 
 
-def _is_closed_array(value: Column) -> Column:
-    """The text ends with the array's closing bracket (no trailing garbage)."""
-    return F.regexp_like(value, F.lit(r"\]\s*$"))
+def _is_strict_array(value: Column, only_first: bool = False) -> Column:
+    """The text is one strict JSON array that starts with an object, whose
+    second element, if there is one, is an object too unless ``only_first``.
+
+    The variant parser is strict but stops at the end of the first document.
+    So the payload is parsed as the first of two elements: the second is only
+    found if the payload ends where its own document does.  An object that
+    repeats a key is not accepted.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_AFTER_PAYLOAD}"]')))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(whole, path, "variant"))
+
+    strict = F.try_variant_get(whole, "$[1]", "string").eqNullSafe(_AFTER_PAYLOAD)
+    strict &= F.coalesce(kind("$[0][0]").startswith("OBJECT"), F.lit(False))
+    return strict if only_first else strict & F.coalesce(kind("$[0][1]").startswith("OBJECT"), F.lit(True))
 
 
 def parse_live(live: DataFrame) -> DataFrame:
@@ -86,14 +102,13 @@ def parse_live(live: DataFrame) -> DataFrame:
     raw = _elements(F.col("value"))
     reading = F.from_json(F.get(raw, 0), _READING_SCHEMA, _TYPED)
     device = F.from_json(F.get(raw, 1), _DEVICE_SCHEMA, _TYPED)
-    parsed = spread(live).withColumns({"_raw": raw}).withColumns(
+    parsed = live.withColumns({"_raw": raw}).withColumns(
         {"_r": reading, "_d": device}
     )
     r, d, n = F.col("_r"), F.col("_d"), F.size(F.col("_raw"))
     malformed = (
         F.col("_raw").isNull()
-        | ~_is_closed_array(F.col("value"))
-        | (n < 1)
+        | ~_is_strict_array(F.col("value"))
         | r.isNull()
         | r["_bad"].isNotNull()
         | ((n >= 2) & (d.isNull() | d["_bad"].isNotNull()))
@@ -202,15 +217,11 @@ def decode_state_messages(messages: DataFrame) -> DataFrame:
     A payload decodes when it is strict JSON whose top level is an array
     with an object at element 0; strings are kept as sent.
     """
-    state = spread(of_kind(messages, "state"))
+    state = of_kind(messages, "state")
     raw = _elements(F.col("value"))
     first = F.from_json(F.get(raw, 0), _STATE_SCHEMA, _TYPED)
     parsed = state.withColumn("_s", first)
-    ok = (
-        raw.isNotNull()
-        & _is_closed_array(F.col("value"))
-        & F.col("_s").isNotNull()
-        & F.col("_s._bad").isNull()
-        & F.get(raw, 0).startswith("{")
-    )
-    return parsed.where(ok).select(*ENVELOPE, *[F.col("_s")[f].alias(f) for f in STATE_FIELDS])
+    ok = _is_strict_array(F.col("value"), only_first=True) & F.col("_s").isNotNull() & F.col("_s._bad").isNull()
+    error = F.when(~F.coalesce(ok, F.lit(False)), "malformed")
+    parsed = parsed.select(*ENVELOPE, *[F.col("_s")[f].alias(f) for f in STATE_FIELDS], error.alias("decode_error"))
+    return _keep_decoded(parsed, [*ENVELOPE, *STATE_FIELDS])

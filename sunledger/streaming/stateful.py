@@ -154,24 +154,24 @@ def _alerts_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     pdf = _after(pdf, pos_r, pos_s) if len(pdf) else pdf
     if not len(pdf):
         return
+    newest = pdf.iloc[-1]
+    pdf = pdf[pdf["value"].isin(["online", "offline"])]
     latch = pdf["value"].shift(1, fill_value="offline" if offline else "online")
     raised = (pdf["value"] != latch).to_numpy()
     out = pdf.loc[raised, ["sensor_id", "received_at", "seq"]].copy()
     out["alarm"] = (pdf.loc[raised, "value"] == "offline").astype("int32").to_numpy()
     out["status"] = pdf.loc[raised, "value"].to_numpy()
-    last = pdf.iloc[-1]
-    state.update((last["value"] == "offline", int(last["_r"]), int(last["seq"])))
+    if len(pdf):
+        offline = pdf["value"].iloc[-1] == "offline"
+    state.update((bool(offline), int(newest["_r"]), int(newest["seq"])))
     yield out
 
 
 def availability_alerts_stream(messages: DataFrame) -> DataFrame:
     """Offline and recovery alerts per sensor over a stream of broker
-    messages, with the latch and the position kept per sensor."""
-    status = (
-        of_kind(messages, "status")
-        .where(F.col("value").isin("online", "offline"))
-        .withColumn("_r", F.unix_micros("received_at"))
-    )
+    messages, with the latch and the position kept per sensor.  Every status
+    message moves the position; only exact values move the latch."""
+    status = of_kind(messages, "status").withColumn("_r", F.unix_micros("received_at"))
     return status.groupBy("sensor_id").applyInPandasWithState(
         _alerts_group, ALERT_SCHEMA, _LATCH_STATE, "append", GroupStateTimeout.NoTimeout
     )

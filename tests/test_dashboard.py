@@ -35,7 +35,7 @@ def test_jobs_match_sql(spark, tables_dir, odd_dir, job, sql, which):
     compare_with_sql(job(spark, d), sql, d)
 
 
-def test_moving_average_example_and_chunks(spark):
+def test_moving_average_example(spark):
     start = datetime(2023, 1, 1, 10, 0)
     # six readings straddling several one-minute chunks
     rows = [
@@ -44,7 +44,7 @@ def test_moving_average_example_and_chunks(spark):
     ]
     live = live_rows(spark, rows)
     out = dashboard.moving_average(
-        live, {"pin1": "power_p1", "pin2": "power_p2"}, start, start + timedelta(hours=1), chunk_seconds=60
+        live, {"pin1": "power_p1", "pin2": "power_p2"}, start, start + timedelta(hours=1)
     )
     got = [(r.pin1, r.pin2) for r in out.orderBy("time").collect()]
     assert got == [(10.0, None), (15.0, None), (20.0, None), (25.0, None), (30.0, None), (40.0, None)]

@@ -101,7 +101,7 @@ def test_moving_average_with_one_hot_sensor(spark):
         "power_p2", F.lit(None).cast("double")
     )
     got = dashboard.moving_average(
-        live, {"pin1": "power_p1", "pin2": "power_p2"}, T0, T0 + timedelta(hours=2), chunk_seconds=60
+        live, {"pin1": "power_p1", "pin2": "power_p2"}, T0, T0 + timedelta(hours=2)
     )
     pdf = pd.DataFrame(rows, columns=["sensor_id", "time", "p"]).sort_values(["sensor_id", "time"])
     pdf["m"] = pdf.groupby("sensor_id")["p"].transform(lambda s: s.rolling(5, min_periods=1).mean())
