@@ -103,8 +103,8 @@ def import_archive(
     quarantine_path: str,
     report_path: str,
     staging_path: str,
-) -> None:
-    """Import history CSV lines into the archive table.
+) -> DataFrame:
+    """Import history CSV lines into the archive table and return the table.
 
     Accepted rows replace the rows previously imported from the same files
     (the ``source_file`` partitions of the files in ``lines``), so importing
@@ -128,5 +128,6 @@ def import_archive(
         replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
     finally:
         classified.unpersist()
-    stored = lines.sparkSession.read.parquet(table_path)
+    stored = lines.sparkSession.read.schema(accepted.schema).parquet(table_path)
     unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)
+    return stored

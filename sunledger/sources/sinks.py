@@ -173,7 +173,11 @@ def replace_dates(
 
 def _partition_dirs(spark: SparkSession, path: str, schema: StructType, cols: list[str]) -> dict[tuple, str]:
     """Partition folders of a partitioned table from its file listing (no
-    data is read): partition values (as text) -> folder path."""
+    data is read): partition values (as text) -> folder path.
+
+    The listing gives URIs: decoding one gives the folder's path, in which
+    the partition values are escaped once more.
+    """
     try:
         files = spark.read.schema(schema).parquet(path).inputFiles()
     except Exception as err:
@@ -182,7 +186,7 @@ def _partition_dirs(spark: SparkSession, path: str, schema: StructType, cols: li
         raise
     dirs = {}
     for f in files:
-        folder = f.rsplit("/", 1)[0]
+        folder = unquote(f.rsplit("/", 1)[0])
         parts = dict(seg.split("=", 1) for seg in folder.split("/") if "=" in seg)
         if all(c in parts for c in cols):
             dirs[tuple(unquote(parts[c]) for c in cols)] = folder
@@ -215,6 +219,9 @@ def replace_scope(
         staged = spark.read.schema(df.schema).parquet(staging_path).sortWithinPartitions(*sort)
         replace_partitions(staged, path, partition_cols)
     existing = _partition_dirs(spark, path, df.schema, partition_cols)
+    if not new and not existing:
+        # Leave an empty table that readers find, rather than none.
+        spark.createDataFrame([], df.schema).write.mode("append").partitionBy(*partition_cols).parquet(path)
     index = partition_cols.index(scope_col)
     wanted = None if scope is None else {str(v) for v in scope}
     data_cols = StructType([f for f in df.schema.fields if f.name not in partition_cols])

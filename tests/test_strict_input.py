@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from sunledger.operators.ingest import import_archive
 from sunledger.operators.quality import missing_required_fields
 from sunledger.operators.rollups import yield_vs_fleet
 from sunledger.plans import duckdb_sql, rollup_jobs
@@ -64,3 +65,19 @@ def test_scaling_one_counter_changes_only_its_energy(spark):
     key = ["day", "sensor_id"]
     for a, b in zip(yield_vs_fleet(live).orderBy(*key).collect(), yield_vs_fleet(scaled).orderBy(*key).collect()):
         assert b.energy == pytest.approx(a.energy * (4 if a.sensor_id == 2 else 1)) and b.relative == pytest.approx(a.relative)
+
+
+def test_corrected_file_leaves_no_old_rejects(spark, tmp_path):
+    sensors = spark.createDataFrame([(1,)], "id long")
+    name = "file:/data/hist 1%.csv"
+    header = "bucket_1d,sensor_id,plan_id,energy_1d,total"
+
+    def imported(run, line):
+        lines = spark.createDataFrame([(name, 1, header), (name, 2, line)], "file_name string, line_no long, line string")
+        import_archive(lines, sensors, sensors, f"{tmp_path}/table", f"{tmp_path}/rejects", f"{tmp_path}/ids{run}", f"{tmp_path}/staging{run}")
+        fields = "file_name string, line_no long, source_file string"
+        return [spark.read.schema(fields).parquet(f"{tmp_path}/{table}").count() for table in ("table", "rejects")]
+
+    assert imported(1, "2020-01-01,1,1,2,3") == [0, 1]
+    assert imported(2, "2020-01-01T00:00:00Z,1,1,2,3") == [1, 0]
+    assert imported(3, "2020-01-01,1,1,2,3") == [0, 1]
