@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -30,7 +29,7 @@ def append_live(readings: DataFrame, table_path: str) -> None:
 
     Duplicates are kept exactly as received; nothing is merged.
     """
-    rows = with_date(readings.select(*LIVE_COLUMNS)).sortWithinPartitions(*FILE_ORDER)
+    rows = with_date(readings.select(*LIVE_COLUMNS)).hint("rebalance", "date").sortWithinPartitions(*FILE_ORDER)
     append_partitioned(rows, table_path, ["date"])
 
 
@@ -39,6 +38,23 @@ def read_live(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(STORED_LIVE_SCHEMA).parquet(table_path)
 
 
+def staged_classes(messages: DataFrame, plans: DataFrame, sensors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted readings (with received_at) and rejected messages (with reason).
+
+    Both are read from one table written to ``path``, a fresh shared folder,
+    so every payload is parsed once and a lost executor costs only a reread.
+    """
+    columns = [*LIVE_COLUMNS, "received_at", "seq", "reason"]
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    classified = msg.classify_live(messages, plans, sensors).select(*columns, value)
+    classified.write.mode("errorifexists").parquet(path)
+    staged = messages.sparkSession.read.schema(classified.schema).parquet(path)
+    return (
+        staged.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "received_at"),
+        staged.where(F.col("reason").isNotNull()).select(*msg.ENVELOPE, "value", "reason"),
+    )
+
+
 def ingest_days(
     messages: DataFrame,
     plans: DataFrame,
@@ -54,7 +70,7 @@ def ingest_days(
     time>/ingest_day=<received day>`` and its rejects in the quarantine
     under ``ingest_day=<received day>``.  A batch replaces exactly what it
     wrote before: its partitions are overwritten and those it no longer
-    produces are emptied.  ``days=None`` runs every batch in one job; the
+    produces are dropped.  ``days=None`` runs every batch in one job; the
     batches are disjoint, so that equals running each of them once.
     ``staging_path`` must be a fresh folder for each run.
     """
@@ -69,30 +85,19 @@ def ingest_days(
                 & (F.col("received_at") < ts_lit(start + timedelta(days=1)))
             )
         log = log.where(in_days)
-    # Accepted and rejected rows are written by two jobs; keeping the
-    # classified batch avoids parsing every payload twice.
-    classified = (
-        msg.classify_live(log, plans, sensors)
-        .withColumn("ingest_day", F.to_date("received_at"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = staged_classes(log, plans, sensors, f"{staging_path}/classified")
+    received = F.to_date("received_at")
+    replace_scope(
+        with_date(accepted.withColumn("ingest_day", received).drop("received_at")),
+        table_path,
+        ["date", "ingest_day"],
+        "ingest_day",
+        days,
+        f"{staging_path}/accepted",
+        order=["sensor_id", "time"],
     )
-    try:
-        accepted = classified.where(F.col("reason").isNull()).select(*LIVE_COLUMNS, "ingest_day")
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            *msg.ENVELOPE, "value", "reason", "ingest_day"
-        )
-        replace_scope(
-            with_date(accepted),
-            table_path,
-            ["date", "ingest_day"],
-            "ingest_day",
-            days,
-            f"{staging_path}/accepted",
-            order=["sensor_id", "time"],
-        )
-        replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
-    finally:
-        classified.unpersist()
+    rejected = rejected.withColumn("ingest_day", received)
+    replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
 
 
 def import_archive(
@@ -114,20 +119,13 @@ def import_archive(
     ``staging_path`` must be a fresh folder for each run.
     """
     files = [r.file_name for r in lines.select("file_name").distinct().collect()]
-    classified = classify_lines(lines).withColumn("source_file", F.col("file_name")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        accepted = classified.where(F.col("reason").isNull()).select(
-            "file_name", "line_no", *ARCHIVE_FIELDS, "source_file"
-        )
-        replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason", "source_file"
-        )
-        replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
-    finally:
-        classified.unpersist()
+    checked = classify_lines(lines).withColumn("source_file", F.col("file_name"))
+    checked.write.mode("errorifexists").parquet(f"{staging_path}/classified")
+    classified = lines.sparkSession.read.schema(checked.schema).parquet(f"{staging_path}/classified")
+    accepted = classified.where(F.col("reason").isNull()).select("file_name", "line_no", *ARCHIVE_FIELDS, "source_file")
+    replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
+    rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "source_file")
+    replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
     stored = lines.sparkSession.read.schema(accepted.schema).parquet(table_path)
     unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)
     return stored

@@ -1,13 +1,10 @@
 """Table maintenance: retention, incremental refresh and backfill of the
 stored live, daily and five-minute tables.
 
-Stored tables are Parquet folders partitioned by ``date``: the UTC day of
-their time column for raw and five-minute tables, or the first day of the
-UTC month for the small daily table (``granularity="month"``), so each
-partition holds a useful amount of data.  Every job rewrites only the
-partitions its time range touches; rows of those partitions outside the
-range are carried over, so history whose raw rows have expired is never
-rebuilt or lost.
+Stored tables are Parquet folders partitioned by ``date``, the UTC day of
+their time column.  Every job rewrites only the days its time range touches;
+rows of those days outside the range are carried over, so history whose raw
+rows have expired is never rebuilt or lost.
 """
 
 from __future__ import annotations
@@ -15,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sunledger.functions.time import as_utc, ceil_instant, floor_instant, ts_lit
-from sunledger.sources.sinks import replace_dates, stored_dates
+from sunledger.sources.sinks import replace_dates, stored_dates, with_date
 
 
 def stored_schema(columns_schema: StructType) -> StructType:
@@ -28,37 +25,27 @@ def stored_schema(columns_schema: StructType) -> StructType:
     return StructType(columns_schema.fields + [StructField("date", DateType(), True)])
 
 
-def partition_of(time_col: str, granularity: str = "day") -> Column:
-    """Partition value of a row: its UTC day, or the first day of its UTC month."""
-    day = F.to_date(F.col(time_col))
-    return F.trunc(day, "month") if granularity == "month" else day
+def write_stored(df: DataFrame, table_path: str, time_col: str) -> None:
+    """Write rows as a new stored table partitioned by ``date``.
 
-
-def with_partition(df: DataFrame, time_col: str, granularity: str = "day") -> DataFrame:
-    return df.withColumn("date", partition_of(time_col, granularity))
-
-
-def write_stored(df: DataFrame, table_path: str, time_col: str, granularity: str = "day") -> None:
-    """Write rows as a new stored table partitioned by ``date``."""
-    with_partition(df, time_col, granularity).write.mode("errorifexists").partitionBy("date").parquet(table_path)
+    Rows are dealt out by date first, so that a small date is one file and a
+    large one is split.
+    """
+    rows = with_date(df, time_col).hint("rebalance", "date")
+    rows.write.mode("errorifexists").partitionBy("date").parquet(table_path)
 
 
 def read_stored(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(stored_schema(schema)).parquet(table_path)
 
 
-def _partition_start(d: date, granularity: str) -> date:
-    return d.replace(day=1) if granularity == "month" else d
-
-
-def _partitions(start: datetime, end: datetime, granularity: str) -> list[date]:
-    """Partition values overlapping the half-open range [start, end)."""
+def _dates(start: datetime, end: datetime) -> list[date]:
+    """Days overlapping the half-open range [start, end)."""
     if end <= start:
         return []
     first = as_utc(start).date()
     last = (as_utc(end) - timedelta(microseconds=1)).date()
-    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    return sorted({_partition_start(d, granularity) for d in days})
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def replace_range(
@@ -70,7 +57,6 @@ def replace_range(
     end: datetime,
     new_rows: DataFrame,
     staging_path: str,
-    granularity: str = "day",
 ) -> None:
     """Replace the stored rows with ``start <= time < end`` by ``new_rows``.
 
@@ -80,17 +66,17 @@ def replace_range(
     """
     full = stored_schema(schema)
     if start is None:
-        end_part = _partition_start((as_utc(end) - timedelta(microseconds=1)).date(), granularity)
-        dates = [d for d in stored_dates(spark, table_path, full) if d <= end_part]
+        last = (as_utc(end) - timedelta(microseconds=1)).date()
+        dates = [d for d in stored_dates(spark, table_path, full) if d <= last]
     else:
-        dates = _partitions(start, end, granularity)
+        dates = _dates(start, end)
     if not dates:
         return
     t = F.col(time_col)
     in_range = (t < ts_lit(end)) if start is None else ((t >= ts_lit(start)) & (t < ts_lit(end)))
     stored = read_stored(spark, table_path, schema)
     kept = stored.where(F.col("date").isin([d.isoformat() for d in dates]) & ~in_range)
-    fresh = with_partition(new_rows.where(in_range), time_col, granularity)
+    fresh = with_date(new_rows.where(in_range), time_col)
     replace_dates(spark, table_path, full, kept.unionByName(fresh.select(*full.fieldNames())), dates, staging_path)
 
 
@@ -102,15 +88,15 @@ def expire(
     now: datetime,
     keep: timedelta,
     staging_path: str,
-    granularity: str = "day",
 ) -> None:
     """Retention: remove rows with time before ``now - keep``.
 
-    Fully expired date partitions are emptied and the partly expired date is
-    trimmed; later dates are not touched.
+    Fully expired date partitions are dropped and the partly expired date is
+    trimmed; later dates are not touched, and neither are dates that an
+    earlier run dropped.
     """
     empty = spark.createDataFrame([], schema)
-    replace_range(spark, table_path, schema, time_col, None, now - keep, empty, staging_path, granularity)
+    replace_range(spark, table_path, schema, time_col, None, now - keep, empty, staging_path)
 
 
 def refresh_window(now: datetime, start_offset: timedelta, end_offset: timedelta, width: timedelta) -> tuple[datetime, datetime]:
@@ -129,11 +115,8 @@ def refresh(
     start: datetime,
     end: datetime,
     staging_path: str,
-    granularity: str = "day",
 ) -> None:
     """Recompute the buckets in [start, end) from the raw rows of that range
     and replace them in the stored table; all other buckets stay."""
     window_rows = raw.where((F.col("time") >= ts_lit(start)) & (F.col("time") < ts_lit(end)))
-    replace_range(
-        spark, table_path, schema, time_col, start, end, aggregate(window_rows), staging_path, granularity
-    )
+    replace_range(spark, table_path, schema, time_col, start, end, aggregate(window_rows), staging_path)

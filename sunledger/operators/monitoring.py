@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.sequences import previous_non_null, with_halo
 from sunledger.functions.time import chunk_of, ts_lit
 from sunledger.schemas import STATE_FIELDS
+from sunledger.session import materialize
 from sunledger.sources.messages import ENVELOPE, decode_state_messages, of_kind
 
 # Messages and polls are split into chunks of this many seconds per sensor.
@@ -80,6 +81,45 @@ def availability_alerts(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS)
     )
 
 
+def alarm_episodes(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Longest runs of state messages with the same alarm state, per sensor.
+
+    Copies with the same (sensor_id, seq) count once, NULL equals NULL, and
+    every value forms episodes, also the one that means no alarm.  Returns
+    the first message's seq and time (started_at), the next episode's start
+    (ended_at, NULL while the episode lasts) and the number of messages.
+
+    Runs are found within time chunks first.  Those few rows are stored, and
+    runs that go on in the next chunk are joined up.
+    """
+    place = ["received_at", "seq"]
+    states = decode_state_messages(messages).select(*ENVELOPE, "alarm_state").dropDuplicates(["sensor_id", "seq"])
+    in_chunk = Window.partitionBy("sensor_id", "_chunk").orderBy(*place)
+    alarm = F.struct("alarm_state")
+    begins = ~F.lag(alarm).over(in_chunk).eqNullSafe(alarm)
+    runs = (
+        states.withColumn("_chunk", chunk_of("received_at", chunk_seconds))
+        .withColumn("_begins", begins.cast("int"))
+        .withColumn("_run", F.sum("_begins").over(in_chunk))
+        .groupBy("sensor_id", "_chunk", "_run")
+        .agg(F.min(F.struct(*place)).alias("_first"), F.first("alarm_state").alias("alarm_state"), F.count("*").alias("_n"))
+        .select("sensor_id", "_chunk", "_first.*", "alarm_state", "_n")
+    )
+    joined = previous_non_null(materialize(runs), ["sensor_id"], place, "_chunk", {"_before": alarm})
+    marked = joined.withColumn("_own", F.when(~F.col("_before").eqNullSafe(alarm), F.struct(*place)))
+    marked = previous_non_null(marked, ["sensor_id"], place, "_chunk", {"_open": F.col("_own")})
+    episodes = (
+        marked.groupBy("sensor_id", F.coalesce("_own", "_open").alias("_start"))
+        .agg(F.first("alarm_state").alias("alarm_state"), F.sum("_n").alias("messages"))
+        .select("sensor_id", F.col("_start.received_at").alias("started_at"), F.col("_start.seq").alias("seq"), "alarm_state", "messages")
+    )
+    # Seen backwards in time, the next episode is the previous one.
+    backwards = [-F.unix_micros("started_at"), -F.col("seq")]
+    episodes = episodes.withColumn("_chunk", -chunk_of("started_at", chunk_seconds))
+    ended = previous_non_null(episodes, ["sensor_id"], backwards, "_chunk", {"ended_at": F.col("started_at")})
+    return ended.select("sensor_id", "seq", "started_at", "ended_at", "alarm_state", "messages")
+
+
 def current_status(messages: DataFrame) -> DataFrame:
     """Latest status message per sensor by (received_at, seq), value as sent."""
     latest = F.max(F.struct(F.col("received_at").alias("r"), F.col("seq").alias("s"), F.col("value").alias("v")))

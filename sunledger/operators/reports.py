@@ -83,6 +83,23 @@ def _rollup_measures():
     ]
 
 
+def period_reports(daily: DataFrame) -> DataFrame:
+    """Monthly and yearly roll-ups in one table: period ('month' or 'year'),
+    the period's first instant, the number of distinct days and the measures."""
+    starts = {"month": month_start("time"), "year": year_start("time")}
+    both = F.explode(F.array(*(F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items())))
+    rolled = daily.select("*", both.alias("_p")).groupBy("_p.period", "_p.start", "sensor_id")
+    rolled = rolled.agg(F.count_distinct("time").alias("days"), *_rollup_measures())
+    return rolled.withColumnRenamed("start", "time")
+
+
+def whole_history(archive: DataFrame, live: DataFrame, cutover: datetime, until: datetime) -> DataFrame:
+    """Unpriced daily rows up to the day ``until``: the archive's and, after
+    ``cutover``, those computed from raw readings; equal rows appear once."""
+    recent = recent_readings(live, cutover).where(F.col("time") < ts_lit(day_floor(until) + timedelta(days=1)))
+    return archive.unionByName(daily_energy(recent).select(*archive.columns)).distinct()
+
+
 def monthly_report(daily: DataFrame) -> DataFrame:
     """Per sensor and UTC month: energy and credit sums, opening counter
     (earliest day, smallest counter among ties with NULL smallest), daily

@@ -16,3 +16,6 @@ SNAPSHOT_NOW = datetime(2023, 1, 31, 12, 0, 0, tzinfo=timezone.utc)
 # Days up to and including this instant come from the imported archive in
 # the daily report; later days are computed from raw readings.
 REPORT_CUTOVER = datetime(2023, 1, 10, 0, 0, 0, tzinfo=timezone.utc)
+
+# The last UTC day of the snapshot that raw readings cover from start to end.
+LAST_WHOLE_DAY = datetime(2023, 1, 30, 0, 0, 0, tzinfo=timezone.utc)

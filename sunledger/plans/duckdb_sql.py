@@ -366,16 +366,20 @@ WHERE decode_error IS NOT NULL OR matches <> 1 OR NOT known
 
 _stored_measures = ",\n    ".join(f"(value -> '$[0].{m}')::DOUBLE AS {m}" for m in _MEASURES)
 
-# Stored live rows from the broker log: accepted messages only.
-INGESTED_LIVE_SQL = f"""
+# Accepted messages as live rows, with their arrival.
+_ACCEPTED = f"""
 WITH c AS ({_LIVE_CLASSIFIED})
 SELECT epoch_ms((value ->> '$[0].time')::BIGINT) AT TIME ZONE 'UTC' AS time, sensor_id,
     plan_any AS plan_id,
-    {_stored_measures}
+    {_stored_measures},
+    received_at
 FROM c
 WHERE decode_error IS NULL AND matches = 1 AND known
 """
 
+# Stored live rows from the broker log: accepted messages only.
+INGESTED_LIVE_SQL = f"SELECT * EXCLUDE (received_at) FROM ({_ACCEPTED})"
+
 _state_cols = ",\n    ".join(f"value ->> '$[0].{f}' AS {f}" for f in _STATES)
 
 DECODE_STATE_MESSAGES_SQL = f"""
@@ -751,3 +755,74 @@ WITH per_time AS (
 )
 SELECT day, sensor_id, energy, own, fleet, own / fleet AS relative FROM own JOIN fleet USING (day)
 """
+
+# Runs of equal alarm states per sensor, copies of a message counted once.
+ALARM_EPISODES_SQL = f"""
+WITH s AS (SELECT DISTINCT sensor_id, received_at, seq, alarm_state FROM ({DECODE_STATE_MESSAGES_SQL})),
+m AS (
+    SELECT *, row_number() OVER w = 1 OR lag(alarm_state) OVER w IS DISTINCT FROM alarm_state AS begins
+    FROM s WINDOW w AS (PARTITION BY sensor_id ORDER BY received_at, seq)
+), e AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY sensor_id ORDER BY received_at, seq) AS episode FROM m
+), g AS (
+    SELECT sensor_id, episode, min({{'r': received_at, 's': seq}}) AS f, max(alarm_state) AS alarm_state, count(*) AS messages
+    FROM e GROUP BY sensor_id, episode
+)
+SELECT sensor_id, f.s AS seq, f.r AS started_at,
+       lead(f.r) OVER (PARTITION BY sensor_id ORDER BY episode) AS ended_at, alarm_state, messages
+FROM g
+"""
+
+_DAILY_COLUMNS = "bucket_1d, sensor_id, plan_id, energy_1d, total, power_avg, power_max"
+
+# Monthly and yearly roll-ups of the daily report over imported history and ingested readings.
+BUILD_REPORTS_FROM_SOURCES_SQL = f"""
+WITH live_readings AS ({INGESTED_LIVE_SQL}),
+daily_archive AS (SELECT {_DAILY_COLUMNS} FROM ({IMPORT_ARCHIVE_CSV_SQL})),
+daily_report AS ({DAILY_REPORT_SQL})
+SELECT period, date_trunc(period, time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS time, sensor_id,
+       count(DISTINCT time) AS days,
+{_ROLLUP_MEASURES}
+FROM daily_report, (VALUES ('month'), ('year')) AS periods(period)
+GROUP BY 1, 2, 3
+"""
+
+# Archive days and, from 2023-01-11 to 2023-01-30, days computed from readings; values that are not finite come back empty.
+EXPORT_HISTORY_CSV_SQL = f"""
+WITH rows AS (
+    SELECT {_DAILY_COLUMNS} FROM daily_archive
+    UNION
+    SELECT {_DAILY_COLUMNS} FROM ({DAILY_ENERGY_SQL})
+    WHERE bucket_1d > TIMESTAMPTZ '2023-01-10 00:00:00+00' AND bucket_1d <= TIMESTAMPTZ '2023-01-30 00:00:00+00'
+)
+SELECT date_trunc('second', bucket_1d) AS bucket_1d, sensor_id, plan_id,
+       {", ".join(f"CASE WHEN isfinite({m}) THEN {m} END AS {m}" for m in ("energy_1d", "total", "power_avg", "power_max"))}
+FROM rows
+"""
+
+_DAY = "date_trunc('day', time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC'"
+
+# Nightly runs close a day 50 hours after its midnight; it counts the readings received until then.
+OPERATE_DAILY_STORE_SQL = f"""
+WITH live_readings AS (
+    SELECT * FROM ({_ACCEPTED})
+    WHERE time >= TIMESTAMPTZ '2022-12-24 00:00:00+00' AND time < TIMESTAMPTZ '2023-01-31 00:00:00+00'
+      AND received_at <= least({_DAY} + INTERVAL 50 HOUR, TIMESTAMPTZ '2023-01-31 02:00:00+00')
+)
+SELECT {_DAILY_COLUMNS} FROM ({DAILY_ENERGY_SQL})
+"""
+
+# Closed days with later readings, computed from all accepted readings, beside the energy stored before.
+REPAIR_LATE_DAYS_SQL = f"""
+WITH live_readings AS (
+    SELECT * FROM ({_ACCEPTED})
+    WHERE time >= TIMESTAMPTZ '2022-12-24 00:00:00+00' AND time < TIMESTAMPTZ '2023-01-30 00:00:00+00'
+), late AS (
+    SELECT {_DAY} AS bucket_1d, sensor_id, plan_id, count(*) AS late_readings
+    FROM live_readings WHERE received_at > {_DAY} + INTERVAL 50 HOUR GROUP BY ALL
+), whole AS ({DAILY_ENERGY_SQL}),
+stored AS ({OPERATE_DAILY_STORE_SQL})
+SELECT w.bucket_1d, w.sensor_id, w.plan_id, late_readings, s.energy_1d AS stored_energy,
+       w.energy_1d, w.total, w.power_avg, w.power_max
+FROM whole w JOIN late USING (bucket_1d, sensor_id, plan_id) LEFT JOIN stored s USING (bucket_1d, sensor_id, plan_id)
+"""

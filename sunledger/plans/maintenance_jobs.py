@@ -61,10 +61,8 @@ def refresh_daily_table(
     spark: SparkSession, table: str, live: DataFrame, start: datetime, end: datetime, staging: str
 ) -> None:
     """Replace the stored daily buckets in [start, end) with daily energy
-    recomputed from the raw readings of that range (monthly partitions)."""
-    maintenance.refresh(
-        spark, table, DAILY_SCHEMA, "bucket_1d", live, rollups.daily_energy, start, end, staging, "month"
-    )
+    recomputed from the raw readings of that range."""
+    maintenance.refresh(spark, table, DAILY_SCHEMA, "bucket_1d", live, rollups.daily_energy, start, end, staging)
 
 
 def run_refresh_daily_energy(spark: SparkSession, tables_dir: str, now: datetime = SNAPSHOT_NOW) -> DataFrame:
@@ -72,7 +70,7 @@ def run_refresh_daily_energy(spark: SparkSession, tables_dir: str, now: datetime
     t = Tables(spark, tables_dir)
     base = new_run_dir(spark, "refresh-daily")
     table = f"{base}/daily"
-    maintenance.write_stored(t("daily_archive"), table, "bucket_1d", "month")
+    maintenance.write_stored(t("daily_archive"), table, "bucket_1d")
     start, end = maintenance.refresh_window(now, *DAILY_REFRESH)
     refresh_daily_table(spark, table, t("live_readings"), start, end, f"{base}/staging")
     return maintenance.read_stored(spark, table, DAILY_SCHEMA).select(*DAILY_COLUMNS)
@@ -88,7 +86,7 @@ def run_backfill_daily_energy(
     t = Tables(spark, tables_dir)
     base = new_run_dir(spark, "backfill-daily")
     table = f"{base}/daily"
-    maintenance.write_stored(t("daily_archive"), table, "bucket_1d", "month")
+    maintenance.write_stored(t("daily_archive"), table, "bucket_1d")
     refresh_daily_table(spark, table, t("live_readings"), start, end, f"{base}/staging")
     return maintenance.read_stored(spark, table, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 

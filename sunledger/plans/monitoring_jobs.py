@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -13,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from sunledger.operators import monitoring
 from sunledger.plans import SNAPSHOT_NOW
 from sunledger.session import new_run_dir
-from sunledger.sources.sinks import replace_partitions
+from sunledger.sources.sinks import read_if_written, replace_partitions
 from sunledger.sources.tables import Tables
 
 
@@ -55,12 +54,12 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
             StructField("date", DateType()),
         ]
     )
-    try:
-        return spark.read.schema(schema).parquet(outbox)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, outbox, schema)
+
+
+def run_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which alarm state each inverter reported, from when until when."""
+    return monitoring.alarm_episodes(Tables(spark, tables_dir)("meter_messages"))
 
 
 def run_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:

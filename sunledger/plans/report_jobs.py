@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import reports
-from sunledger.plans import REPORT_CUTOVER
+from sunledger.operators import ingest, reports
+from sunledger.plans import LAST_WHOLE_DAY, REPORT_CUTOVER
+from sunledger.session import new_run_dir
+from sunledger.sources.archive_csv import ARCHIVE_FIELDS, accepted_archive_rows, read_lines, write_history
 from sunledger.sources.tables import Tables
 
 
@@ -42,6 +44,31 @@ def run_unaccounted_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unaccounted_energy(Tables(spark, tables_dir)("daily_archive"))
 
 
+def run_build_reports_from_sources(spark: SparkSession, tables_dir: str, cutover: datetime = REPORT_CUTOVER) -> DataFrame:
+    """First installation: import the history files, ingest the broker log
+    and roll both up into priced monthly and yearly reports."""
+    t = Tables(spark, tables_dir)
+    sensors, plans = t("sensors"), t("tariff_plans")
+    base = new_run_dir(spark, "first-installation")
+    history = ingest.import_archive(
+        t("archive_csv"), sensors, plans, f"{base}/archive", f"{base}/archive_rejects", f"{base}/unknown_ids", f"{base}/import"
+    )
+    ingest.ingest_days(t("meter_messages"), plans, sensors, f"{base}/live", f"{base}/live_rejects", f"{base}/ingest")
+    live = ingest.read_live(spark, f"{base}/live")
+    return reports.period_reports(reports.daily_report(history.select(*ARCHIVE_FIELDS), live, plans, cutover))
+
+
+def run_export_history_csv(
+    spark: SparkSession, tables_dir: str, cutover: datetime = REPORT_CUTOVER, until: datetime = LAST_WHOLE_DAY
+) -> DataFrame:
+    """Save the whole daily history as CSV files for the history import and
+    return the rows that the import reads from them."""
+    t = Tables(spark, tables_dir)
+    path = new_run_dir(spark, "history-export") + "/csv"
+    write_history(reports.whole_history(t("daily_archive"), t("live_readings"), cutover, until), path)
+    return accepted_archive_rows(read_lines(spark, path)).select(*ARCHIVE_FIELDS)
+
+
 def run_fleet_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily energy and credit of the whole fleet."""
     return reports.fleet_daily_report(daily_report_of(spark, tables_dir))

@@ -127,6 +127,17 @@ def archive_csv_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_history(rows: DataFrame, path: str) -> None:
+    """Write daily history as CSV files that the import reads back.
+
+    Each file starts with a header naming the seven columns.  NaN and
+    infinite measures become empty fields, like NULL ones.
+    """
+    measures = [F.when(F.abs(m) < float("inf"), F.col(m)).alias(m) for m in MEASURE_FIELDS]
+    bucket = F.date_format("bucket_1d", _BUCKET_FORMAT).alias("bucket_1d")
+    rows.select(bucket, "sensor_id", "plan_id", *measures).write.mode("errorifexists").option("header", True).csv(path)
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files as ``(file_name, line_no, line)`` rows, numbered
     from 1 within each file.

@@ -9,7 +9,7 @@ safe to rerun and safe to read concurrently:
   alone.
 * ``replace_dates`` and ``replace_scope`` first stage the new content in a
   fresh folder (which also cuts its lineage from the table being
-  replaced), overwrite the partitions it covers, and empty the partitions
+  replaced), overwrite the partitions it covers, and drop the partitions
   in scope that it no longer covers -- so a refresh, a retention run or a
   rerun of an ingest batch leaves nothing of an earlier run behind.
 * ``publish_version`` writes a complete new version of a table (or of a set
@@ -26,11 +26,22 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored rows of a table, or none where nothing was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def with_date(df: DataFrame, time_col: str = "time", name: str = "date") -> DataFrame:
     """Add the UTC calendar date of ``time_col`` (session time zone is UTC)."""
     return df.withColumn(name, F.to_date(F.col(time_col)))
@@ -122,27 +133,27 @@ def stored_dates(spark: SparkSession, table_path: str, schema, partition_col: st
     return sorted(date.fromisoformat(v[0]) for v in dirs if v[0] != "__HIVE_DEFAULT_PARTITION__")
 
 
-def empty_folders(spark: SparkSession, data_schema: StructType, folders: list[str]) -> None:
-    """Overwrite each partition folder with an empty result.
+def drop_folders(spark: SparkSession, data_schema: StructType, folders: list[str]) -> None:
+    """Overwrite each partition folder with nothing, so that the table no longer has the partition.
 
-    The folders are disjoint, so the writes run as concurrent Spark jobs.
+    A write of no rows that is itself partitioned by a column leaves no data
+    file, and later listings do not find the partition again.  The folders
+    are disjoint, so the writes run as concurrent Spark jobs.
     """
     if not folders:
         return
-    empty = spark.createDataFrame([], data_schema)
+    nothing = spark.createDataFrame([], data_schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    nothing = nothing.partitionBy(data_schema.fieldNames()[0])
     with ThreadPoolExecutor(max_workers=min(8, len(folders))) as pool:
-        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), folders))
+        list(pool.map(nothing.parquet, folders))
 
 
-def clear_partitions(spark: SparkSession, table_path: str, schema, dates: list, partition_col: str = "date") -> None:
-    """Replace each given date partition of a Parquet table by an empty result.
-
-    This is an overwrite of that one partition's folder with zero rows; the
-    folders of all other partitions are not touched.
-    """
+def drop_partitions(spark: SparkSession, table_path: str, schema, dates: list, partition_col: str = "date") -> None:
+    """Drop the given date partitions of a Parquet table; the folders of all
+    other partitions are not touched."""
     data_cols = StructType([f for f in schema.fields if f.name != partition_col])
     folders = [f"{table_path.rstrip('/')}/{partition_col}={d.isoformat()}" for d in dates]
-    empty_folders(spark, data_cols, folders)
+    drop_folders(spark, data_cols, folders)
 
 
 def replace_dates(
@@ -159,7 +170,7 @@ def replace_dates(
     The rows are first written to ``staging_path`` (which also cuts their
     lineage from the table being replaced), then the staged dates replace
     their partitions by dynamic overwrite, and dates left without rows are
-    emptied.  Every other partition stays as it is, so a rerun with the same
+    dropped.  Every other partition stays as it is, so a rerun with the same
     input leaves the table unchanged.
     """
     cols = [f.name for f in schema.fields]
@@ -168,7 +179,9 @@ def replace_dates(
     staged_dates = set(stored_dates(spark, staging_path, schema, partition_col))
     if staged_dates:
         replace_partitions(staged, table_path, [partition_col])
-    clear_partitions(spark, table_path, schema, sorted(set(dates) - staged_dates), partition_col)
+    if left := set(dates) - staged_dates:
+        present = set(stored_dates(spark, table_path, schema, partition_col))
+        drop_partitions(spark, table_path, schema, sorted(left & present), partition_col)
 
 
 def _partition_dirs(spark: SparkSession, path: str, schema: StructType, cols: list[str]) -> dict[tuple, str]:
@@ -208,7 +221,7 @@ def replace_scope(
 
     Rows are staged first, then replace their partitions by dynamic
     overwrite; partitions within the scope that the new rows no longer
-    cover (a rerun that now produces fewer dates, or nothing) are emptied,
+    cover (a rerun that now produces fewer dates, or nothing) are dropped,
     so a rerun never leaves rows of an earlier run behind.
     """
     spark = df.sparkSession
@@ -230,4 +243,4 @@ def replace_scope(
         for values, folder in sorted(existing.items())
         if values not in new and (wanted is None or values[index] in wanted)
     ]
-    empty_folders(spark, data_cols, stale)
+    drop_folders(spark, data_cols, stale)

@@ -53,7 +53,9 @@ def ingest_stream(
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Consume everything available in the broker log stream into the live
-    table; call again with the same checkpoint to continue."""
-    run_available(messages, ingest_batch(plans, sensors, table_path, quarantine_path), checkpoint)
+    table; call again with the same checkpoint to continue.  With ``every``
+    (such as "30 seconds") it runs until it is stopped."""
+    run_available(messages, ingest_batch(plans, sensors, table_path, quarantine_path), checkpoint, every=every)

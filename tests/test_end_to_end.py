@@ -28,7 +28,7 @@ def test_ingest_refresh_and_publish(spark, tables_dir):
     # 2. Keep the imported history and recompute the ingested days.
     daily = f"{base}/daily"
     archive = t("daily_archive").where(F.col("bucket_1d") < F.lit("2023-01-01"))
-    maintenance.write_stored(archive, daily, "bucket_1d", "month")
+    maintenance.write_stored(archive, daily, "bucket_1d")
     start, end = datetime(2023, 1, 1, tzinfo=timezone.utc), datetime(2023, 2, 1, tzinfo=timezone.utc)
     maintenance_jobs.refresh_daily_table(spark, daily, live, start, end, f"{base}/s2")
     stored = maintenance.read_stored(spark, daily, DAILY_SCHEMA).select(*DAILY_COLUMNS)

@@ -43,7 +43,7 @@ def test_refresh_twice_equals_once_and_keeps_history(spark, tables_dir):
     archive = spark.read.parquet(f"{tables_dir}/daily_archive.parquet")
     base = new_run_dir(spark, "refresh-test")
     table = f"{base}/daily"
-    maintenance.write_stored(archive, table, "bucket_1d", "month")
+    maintenance.write_stored(archive, table, "bucket_1d")
     start, end = datetime(2023, 1, 29, tzinfo=timezone.utc), datetime(2023, 1, 31, tzinfo=timezone.utc)
     maintenance_jobs.refresh_daily_table(spark, table, live, start, end, f"{base}/s1")
     once = sorted(spark_rows(maintenance.read_stored(spark, table, DAILY_SCHEMA).select(*DAILY_COLUMNS))[1], key=str)
