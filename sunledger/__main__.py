@@ -20,6 +20,11 @@ import sunledger.plans
 from sunledger.session import build_session
 
 
+def _needs_only_tables(job) -> bool:
+    """Whether a job can run without parameters besides the session and the tables folder."""
+    return all(p.default is not p.empty for p in list(inspect.signature(job).parameters.values())[2:])
+
+
 def available_jobs() -> dict:
     """Job name -> ``run_<name>`` function of the plans modules."""
     jobs = {}
@@ -27,7 +32,7 @@ def available_jobs() -> dict:
         module = importlib.import_module(f"sunledger.plans.{module_info.name}")
         for attr in dir(module):
             job = getattr(module, attr)
-            if attr.startswith("run_") and getattr(job, "__module__", None) == module.__name__:
+            if attr.startswith("run_") and getattr(job, "__module__", None) == module.__name__ and _needs_only_tables(job):
                 jobs[attr[len("run_"):]] = job
     return jobs
 

@@ -78,9 +78,19 @@ def test_repeated_store_run_changes_nothing(spark, tables_dir):
     assert spark.read.parquet(f"{store}/live").count() == live > 0
 
 
-def test_late_days_are_repaired_once(spark, tables_dir):
-    repaired = store_jobs.run_repair_late_days(spark, tables_dir)
-    assert compare_with_sql(repaired, duckdb_sql.REPAIR_LATE_DAYS_SQL, tables_dir)
+# Days that a few nightly runs close hold the same rows as after a month of runs.
+CLOSED = "WHERE bucket_1d BETWEEN TIMESTAMPTZ '2023-01-11 00:00:00+00' AND TIMESTAMPTZ '2023-01-13 00:00:00+00'"
+RUNS = datetime(2023, 1, 13, 2, tzinfo=timezone.utc), datetime(2023, 1, 15, 2, tzinfo=timezone.utc)
+
+
+def test_nightly_runs_count_what_arrived_in_time(spark, tables_dir):
+    daily = store_jobs.run_operate_daily_store(spark, tables_dir, *RUNS).where(F.col("bucket_1d") <= F.lit(datetime(2023, 1, 13, tzinfo=timezone.utc)))
+    assert compare_with_sql(daily, f"SELECT * FROM ({duckdb_sql.OPERATE_DAILY_STORE_SQL}) {CLOSED}", tables_dir)
+
+
+def test_late_days_are_repaired(spark, tables_dir):
+    repaired = store_jobs.run_repair_late_days(spark, tables_dir, *RUNS)
+    assert compare_with_sql(repaired, f"SELECT * FROM ({duckdb_sql.REPAIR_LATE_DAYS_SQL}) {CLOSED}", tables_dir)
 
 
 def test_repair_leaves_other_rows(spark, tables_dir):
