@@ -9,29 +9,54 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import exact_dedup, piece_encoding, simhash, source_mixing, toxicity
 from sunledger.llm.storage import stored
 
 
+def _key(doc_id: Column, text_hash: Column) -> Column:
+    """What tells rows apart even where ids are missing or repeated; rows without an id sort last."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash.alias("text_hash"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts and sources with the row's key for an id."""
+    return docs.select(_key(docs["doc_id"], F.xxhash64(docs["text"])).alias("doc_id"), "text", "source")
+
+
+def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``rows`` by the rows' ``key``; only the columns of ``docs`` are returned."""
+    on_key = _key(docs["doc_id"], F.xxhash64(docs["text"])) == rows["key"]
+    return docs.join(rows, on_key, how).select(*(docs[c] for c in docs.columns))
+
+
+def _one_of_each(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows that ``judged`` (doc_id: the row's key, kept) keeps, and one of those that share a key."""
+    marks = judged.groupBy(F.col("doc_id").alias("key")).agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    marks = stored(marks.where("not kept or n > 1"), "marks")
+    repeated = _joined(docs, marks.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _joined(docs, marks, "left_anti").union(repeated)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = toxicity.score_toxicity(docs, labels, learn=F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
-    return _without(docs, scored.where("predicted = 1").select("doc_id"))
+    rejected = scored.where("predicted = 1").select(_key(F.col("doc_id"), F.col("text_hash")).alias("key"))
+    return _joined(docs, stored(rejected, "rejected"), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that differs in white space only."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"))
+    return _one_of_each(docs, exact_dedup.exact_duplicates(_keyed(docs)).where("group_size > 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
+    groups = simhash.near_duplicate_groups(_keyed(docs), shingle_words=3, max_bits=3)
+    return _one_of_each(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +64,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Copies keep their document's id.
     """
-    mixed = source_mixing.mix_sources(docs).select(
-        F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times")
-    )
+    mixed = source_mixing.mix_sources(_keyed(docs)).groupBy(F.col("doc_id").alias("key"))
+    mixed = mixed.agg(F.round(F.avg("taken") / F.greatest(F.max("size"), F.lit(1))).cast("int").alias("times"))
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    taken = mixed.where("times > 0").select("mixed_id", copies.alias("copy"))
-    return docs.join(taken, docs["doc_id"] == taken["mixed_id"]).select(*(docs[c] for c in docs.columns))
+    return _joined(docs, mixed.where("times > 0").select("key", copies.alias("copy")), "inner")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +85,6 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

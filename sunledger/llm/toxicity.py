@@ -214,7 +214,9 @@ def score_toxicity(
     docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.7, most_labelled: int = 20_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
+    """One row per row of ``docs``: doc_id, text_hash, score (0 to 1) and predicted (1 from ``threshold`` on).
+
+    text_hash is the XXH64 of the text, which tells rows that share an id apart.
 
     ``labels`` has doc_id and toxic (0 or 1); those for which ``learn`` holds
     are used, ``most_labelled`` of them at most.  How much words tell is
@@ -223,9 +225,10 @@ def score_toxicity(
     like texts without any telling word; without labels every score is 0.
     Repeated rows stay repeated and other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), text.alias("text"))
     restorer = Restorer(character_counts(rows.select("text")))
-    sample = _bounded_sample(rows, labels, learn, most_labelled).repartition(8, "doc_id")
+    sample = stored(_bounded_sample(rows, labels, learn, most_labelled).repartition(8, "doc_id"), "labelled")
     counts = _feature_counts(sample, restorer)
     kinds = {f"{kind}{fold}": (F.col("toxic") == 1) == (kind == "toxic") for kind in ("toxic", "clean") for fold in (0, 1)}
     sizes = sample.agg(*(F.count_if(is_kind & (F.col("fold") == int(name[-1]))).alias(name) for name, is_kind in kinds.items())).first().asDict()
@@ -251,6 +254,10 @@ def score_toxicity(
                 part = batch.slice(start, 256)
                 found = weights[0] + _evidence(part.column("text"), restorer, odds, cache) @ weights[1:]
                 chance = 1 / (1 + np.exp(-np.clip(found, -50, 50)))
-                yield pa.record_batch([part.column("doc_id"), pa.array(chance), pa.array((chance >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
+                predicted = (chance >= threshold).astype(np.int32)
+                yield pa.record_batch(
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(chance), pa.array(predicted)],
+                    ["doc_id", "text_hash", "score", "predicted"],
+                )
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, score double, predicted int")
