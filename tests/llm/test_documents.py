@@ -178,7 +178,8 @@ def test_toxicity_sees_through_disguises(spark):
     docs = made_up_docs(spark, [*texts, None, ""])
     labels = spark.createDataFrame([*enumerate(toxic), (3, None)], "doc_id long, toxic int")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    found = {r[0]: r[1:] for r in rows(toxicity.score_toxicity(docs, labels, learn=~held_out))}
+    scored = toxicity.score_toxicity(docs, labels, learn=~held_out).select("doc_id", "score", "predicted")
+    found = {r[0]: r[1:] for r in rows(scored)}
     assert len(found) == 302 and all(0 <= score <= 1 and (score >= 0.7) == bool(p) for score, p in found.values())
     assert found[300] == found[301] and found[300][1] == 0
     assert sum(found[i][1] == toxic[i] for i in range(300)) >= 295
