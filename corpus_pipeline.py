@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import exact_dedup, piece_encoding, simhash, source_mixing, toxicity
-from sunledger.llm.storage import stored
+from sunledger.llm.storage import ship_package, stored
 
 
 def _key(doc_id: Column, text_hash: Column) -> Column:
@@ -87,6 +87,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -19,6 +19,7 @@ from sunledger.llm import (
     url_filter,
     vector_search,
 )
+from sunledger.llm.storage import ship_package
 
 HOST_RULES = {
     "com/": "allow",
@@ -30,6 +31,7 @@ HOST_RULES = {
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
