@@ -53,16 +53,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
 def schedule(targets: DataFrame, block_words: int = 128) -> DataFrame:
     """Slots in mixing order: (slot, source_no, pass, block, words).
 
-    Slot i belongs to the source in whose share of the total the i-th
-    golden-ratio point falls.  ``words`` is what the slot takes from the front
-    of its block.  The schedule runs a little over, and a source that has met
-    its target leaves its later slots unused.
+    Slot i belongs to the source in whose share of all slots the i-th
+    golden-ratio point falls.  A source needs a slot for every block of every
+    pass, also for the short last ones.  Where the points give it fewer, the
+    rest follows at the end, so every source meets its target; where they give
+    more, the later ones stay unused.  ``words`` is what the slot takes from
+    the front of its block.
     """
     spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    n_slots = math.ceil(total / block_words * 1.02) + 64 if total else 0
-    until = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    shares = targets.where("target > 0").withColumn("high", until / (total or 1.0))
+    blocks = F.ceil(F.col("source_size") / block_words)
+    passes, rest = F.floor(F.col("wanted") / F.col("source_size")), F.pmod("wanted", "source_size")
+    needs = targets.where("target > 0").withColumn("wanted", F.round("target").cast("long"))
+    needs = needs.select("source_no", "source_size", "wanted", (passes * blocks + F.ceil(rest / block_words)).alias("needed"))
+    n_slots = needs.agg(F.sum("needed")).first()[0] or 0
+    until = F.sum("needed").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
+    shares = needs.withColumn("high", until / F.lit(float(n_slots or 1)))
     shares = shares.withColumn("low", F.lag("high", 1, 0.0).over(Window.orderBy("source_no")))
     cells = F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))
     shares = shares.select("*", F.explode(cells).alias("cell"))
@@ -71,17 +76,19 @@ def schedule(targets: DataFrame, block_words: int = 128) -> DataFrame:
     given = slots.join(shares, "cell").where("low <= point and point < high")
     # Rank the slots of a source in two steps, so that a large source is not ranked in one task.
     stretch = max(1, math.isqrt(n_slots))
-    given = given.select("slot", "source_no", "source_size", "target", F.floor(F.col("slot") / stretch).alias("stretch"))
+    given = given.select("slot", "source_no", "source_size", "wanted", F.floor(F.col("slot") / stretch).alias("stretch"))
     counts = given.groupBy("source_no", "stretch").agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("source_no").orderBy("stretch")) - F.col("n")
-    counts = counts.select("source_no", "stretch", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("source_no", "stretch").orderBy("slot")) - 1
-    ranked = given.withColumn("within", within).join(counts, ["source_no", "stretch"])
-    rank = F.col("earlier") + F.col("within")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    placed = ranked.withColumn("pass", F.floor(rank / blocks)).withColumn("block", F.pmod(rank, blocks))
+    ranked = given.withColumn("within", within).join(counts.select("source_no", "stretch", earlier.alias("earlier")), ["source_no", "stretch"])
+    ranked = ranked.select("slot", "source_no", "source_size", "wanted", (F.col("earlier") + F.col("within")).alias("rank"))
+    short = needs.join(counts.groupBy("source_no").agg(F.sum("n").alias("n")), "source_no", "left").fillna(0, ["n"]).where("n < needed")
+    ahead = F.sum(F.col("needed") - F.col("n")).over(Window.orderBy("source_no")) - F.col("needed")
+    short = short.withColumn("ahead", ahead).select("*", F.explode(F.sequence("n", F.col("needed") - 1)).alias("rank"))
+    ranked = ranked.union(short.select(n_slots + F.col("ahead") + F.col("rank"), "source_no", "source_size", "wanted", "rank"))
+    placed = ranked.withColumn("pass", F.floor(F.col("rank") / blocks)).withColumn("block", F.pmod("rank", blocks))
     begin = F.col("block") * block_words
-    open_words = F.round("target").cast("long") - F.col("pass") * F.col("source_size") - begin
+    open_words = F.col("wanted") - F.col("pass") * F.col("source_size") - begin
     words = F.least(F.lit(block_words).cast("long"), F.col("source_size") - begin, open_words)
     return placed.select("slot", "source_no", "pass", "block", words.alias("words")).where("words > 0")
 

@@ -117,6 +117,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(abs(taken[s] - target[s]) <= 64 for s in size), (taken, target)
 
 
+def test_mix_gives_small_sources_their_whole_target(spark):
+    sizes = [200_000, *(20, 300, 900) * 30]
+    docs = made_up_docs(spark, ["w " * size for size in sizes], [f"s{i:03}" for i in range(len(sizes))])
+    found = rows(source_mixing.mix_sources(docs).select("doc_id", "target", "taken"))
+    assert len(found) == len(sizes) and {target / sizes[i] for i, target, _ in found if i} == {3}
+    short = {i: (target, taken) for i, target, taken in found if taken != round(target)}
+    assert not short
+    slots = rows(source_mixing.schedule(source_mixing.source_targets(docs.select("source", F.regexp_count("text", F.lit("w")).alias("size")))).select("slot"))
+    assert len(set(slots)) == len(slots)
+
+
 def test_repeated_passages_keep_the_first(spark):
     shared = "This passage stands in several texts, word for word. It has more than twenty-five words in all, so that it counts. Here is a third sentence."
     texts = ["Own words first. " + shared, "Other start and " + shared.lower() + " Own end.", "Clean text. Yes.", "Clean text. Yes.", None, "", shared + "\n" + shared]
