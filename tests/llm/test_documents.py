@@ -142,6 +142,17 @@ def test_repeated_passages_keep_the_first(spark):
     assert left[0] == texts[0] and left[6] == "" and left[4] is None and "third" not in left[1] and left[1].endswith("Own end.")
 
 
+@pytest.mark.parametrize("around", [12, 300])
+def test_repeated_passages_reach_into_sentences(spark, around):
+    before, after = random_text(5, around), random_text(6, around)
+    shared = f"{before} ends here. Only this sentence is whole. Then {after}"
+    texts = [f"First text {shared} as it was.", f"Another one, {shared.upper()} but not so.", "Only this sentence is whole. Nothing else."]
+    docs = made_up_docs(spark, texts)
+    (found,) = rows(substring_dedup.repeated_passages(docs))
+    start = texts[1].index(shared.upper())
+    assert found == (1, start, start + len(shared), len(shared.split()), 0, texts[0].index(shared))
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(0)
     chain = language_model.Chain.first(np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS), 3, 0)
