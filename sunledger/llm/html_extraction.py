@@ -3,6 +3,8 @@
 Paragraphs give points for their length and commas to the elements around
 them, fewer with every level.  An element's points are discounted by the
 share of its text that stands in links.  The best container is the article.
+Forms and elements named like page furniture are left out, unless they wrap
+the article.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ INLINE = frozenset(
 )
 # Elements that never hold article text.
 DROPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea input iframe object "
+    "script style noscript template head title nav footer aside button select textarea input iframe object "
     "svg canvas audio video dialog menu".split()
 )
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 # Words in class or id that mark page furniture.
 FURNITURE = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist "
@@ -33,6 +35,7 @@ FURNITURE = frozenset(
     "outbrain pager pagination paywall popup promo promoted promotion recommended related replies respond share "
     "sharing sidebar social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+DISCUSSION = frozenset("comment comments commentlist disqus replies respond".split())
 # Start of one of these ends an open one of the listed elements, up to the stated container.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -45,10 +48,12 @@ NAME_PARTS = re.compile(r"[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])").split
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "points", "length", "linked", "names", "holds")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.names = names  # what makes it look like furniture
+        self.holds: set[str] = set()  # which of article, main and h1 are in it
         self.children: list[Element | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
@@ -67,7 +72,7 @@ class TreeBuilder(HTMLParser):
             self._close({"p"} | HEADINGS if tag in HEADINGS else {"p"}, {"table", "button"})
         if tag in ENDS:
             self._close(*ENDS[tag])
-        element = Element(tag, self.open, self._is_furniture(tag, dict(attrs)))
+        element = Element(tag, self.open, self._is_furniture(tag, dict(attrs)), self._furniture_names(tag, dict(attrs)))
         self.open.children.append(element)
         if tag not in VOID:
             self.open = element
@@ -101,8 +106,15 @@ class TreeBuilder(HTMLParser):
             return at is None
         if tag in ARTICLES:
             return bool({"comment", "comments", "reply", "replies"} & set(NAME_PARTS((attrs.get("class") or "").lower())))
+        return False
+
+    def _furniture_names(self, tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+        if tag == "form" or (attrs.get("role") or "").lower() == "form":
+            return frozenset(("form",))
+        if tag in ARTICLES or tag == "header":
+            return frozenset()
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(part.lower() in FURNITURE for part in NAME_PARTS(names))
+        return FURNITURE.intersection(part.lower() for part in NAME_PARTS(names))
 
 
 def _in_order(root: Element) -> list[Element]:
@@ -138,6 +150,30 @@ def _score(order: list[Element]) -> None:
             element.parent.linked += element.linked
 
 
+def _drop_furniture(root: Element) -> None:
+    """Drop what looks like furniture, except around an article or main element or most of the page's text outside links.
+
+    A discussion may be longer than its article, so its length does not save
+    it, but a main heading in it does.
+    """
+    order = _in_order(root)
+    for element in reversed(order):
+        if element.tag in ARTICLES or element.tag == "h1":
+            element.holds.add(element.tag)
+        if element.parent is not None:
+            element.parent.holds |= element.holds
+    for element in order:
+        element.dropped = bool(element.names & DISCUSSION) and not element.holds
+    order = _in_order(root)
+    _score(order)
+    most = (root.length - root.linked) / 2
+    for element in order:
+        wraps = element.holds & ARTICLES or element.names & DISCUSSION or element.length - element.linked > most
+        element.dropped = bool(element.names) and not wraps
+    for element in order:
+        element.points, element.length, element.linked = 0.0, 0, 0
+
+
 def _value(element: Element) -> float:
     return element.points * (1 - element.linked / element.length) if element.length else 0.0
 
@@ -145,7 +181,13 @@ def _value(element: Element) -> float:
 def _article(order: list[Element]) -> list[Element]:
     """The best container, widened to the article element around it, and the siblings that belong to it."""
     best = max(order, key=_value)
-    at: Element | None = best
+    around, at = set(), best
+    while at is not None:
+        around.add(at)
+        at = at.parent
+    for element in order:  # furniture that does not wrap the best container after all
+        element.dropped = bool(element.names) and element not in around
+    at = best
     while at is not None:
         if at.tag in ARTICLES:
             best = at
@@ -193,6 +235,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _drop_furniture(builder.root)
     order = _in_order(builder.root)
     _score(order)
     return "\n".join(_blocks(_article(order)))

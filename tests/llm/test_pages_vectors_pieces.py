@@ -80,6 +80,16 @@ def test_main_text_leaves_furniture_out(spark):
         (1, "u", expected, len(expected)), (2, None, "", 0), (3, "u", "", 0), (4, "u", "", 0), (5, "u", "one <word", 9), (5, "u", "one <word", 9)]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'form id="aspnetForm"', 'div class="post comments-open"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_furniture_keep_the_article(wrapper, inner):
+    story = "A long sentence of the story, with commas, that goes on for quite a while. " * 4
+    side = '<div class="sidebar"><p>Read this too, it is new.</p></div><form><p>Your mail address, please.</p></form>'
+    talk = f'<div id="comments">{"<p>I think, as others do, that this story is far too long for me.</p>" * 30}</div>'
+    page = f"<body><{wrapper}><{inner}><h1>Title</h1><p>{story}</p><p>{story}</p></{inner}>{side}{talk}</{wrapper.split()[0]}></body>"
+    assert html_extraction.main_text(page).split("\n") == ["Title", story.strip(), story.strip()]
+
+
 def test_url_rules_and_links(spark):
     rules = {"com/": "allow", "bad.com/x/": "block", "www.bad.com/x/": "allow", "net/": "block"}
     link = '<a href="http://{}/p">'.format
