@@ -37,9 +37,15 @@ LOOK_ALIKES = {
 }
 SWAP_COST = 0.5  # natural log units a look-alike costs
 GUESS_COST = 3.0  # for a character that may be any letter
+DOUBLE_COST = 3.0  # for a letter written twice that is meant once
+NOISE_COST = 3.5  # for a symbol at the end that is no letter; an exclamation mark costs less
+MASKS = "*#%"
+MOST_MASKS = 12
 SPACED = re.compile(rb"(?<![^\s])[A-Za-z0-9@$!|*+](?:[ ._*-]{1,2}[A-Za-z0-9@$!|*+]){3,}(?![^\s])")
 EDGES = ".,;:!?\"'()[]{}<>*#%&$-_~^/…«»„“”’"
-REPEATED = re.compile(r"([^\W\d_])\1{2,}").search
+REPEATED = re.compile(r"([^\W\d_])\1").search
+RUNS = re.compile(r"(.)\1+", re.DOTALL)
+SYMBOLS_AT_END = re.compile(r"[@$|+!€£*#%]+$").search
 DISGUISED_START = re.compile(r"[(\"']*[@$!|][^\W\d_]").match
 PREFIXES = (4, 5, 6)
 WORDS_CACHED = 1 << 17
@@ -75,18 +81,38 @@ class Restorer:
         pair = counts.sum(0) + 5 * single / single.sum()
         pair = pair / pair.sum(1, keepdims=True)
         triple = counts + 5 * pair
-        self.cost = (-np.log(triple / triple.sum(2, keepdims=True))).tolist()
+        cost = -np.log(triple / triple.sum(2, keepdims=True))
+        self.cost = cost.tolist()
+        # The likeliest ends of so many unknown letters after any two, and the first letter of each.
+        ends, letters = [cost[:, :, 0]], [np.zeros((CODES, CODES), int)]
+        for _ in range(MOST_MASKS):
+            ahead = cost[:, :, 1:27] + ends[-1][None, :, 1:27]
+            ends.append(ahead.min(2))
+            letters.append(ahead.argmin(2) + 1)
+        self.ends, self.letters = [e.tolist() for e in ends], [l.tolist() for l in letters]
 
     def restore(self, word: str, spaced: bool = False) -> str:
         """Viterbi search over the letters ``word`` may stand for.
 
-        A run of one letter may stand for one or two.  ``spaced`` text may
-        hold several words, so a word may end after any letter.
+        A run of one letter may stand for one or two.  Symbols at the end are
+        letters or noise, whichever is likelier.  ``spaced`` text may hold
+        several words, so a word may end after any letter.
         """
+        symbols = SYMBOLS_AT_END(word)
+        tail = symbols.start() if symbols else len(word)
+        body = word.rstrip(MASKS) if tail else word
+        masks = len(word) - len(body)
+        noise = [0.0]  # of the last symbols, by their number
+        for char in reversed(word[tail:]):
+            noise.append(noise[-1] + (1.0 if char == "!" else NOISE_COST))
+        whole, word = len(word), body
+        readings: list[tuple[float, str]] = []
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         cost = self.cost
         at = 0
         while at < len(word):
+            if at >= tail:
+                readings += [(spent + (cost[a][b][0] if b else 0) + noise[whole - at], text) for (a, b), (spent, text) in best.items()]
             char = word[at]
             run = 1
             while at + run < len(word) and word[at + run] == char:
@@ -96,7 +122,8 @@ class Restorer:
             if not letters:
                 continue
             price = 0.0 if letters == char else SWAP_COST if len(letters) < 3 else GUESS_COST
-            times = range(1, min(run, 2) + 1) if run != 2 else (2,)
+            times = range(1, min(run, 2) + 1)
+            once = DOUBLE_COST if run == 2 else 0.0
             if len(letters) > 3:  # each masked letter may be another one
                 times, steps = (1,), min(run, 4)
             else:
@@ -110,24 +137,39 @@ class Restorer:
                         for n in range(1, times[-1] + 1):
                             total += cost[a][b][code]
                             a, b, grown = b, code, grown + letter
-                            if n in times and total < ahead.get((a, b), (math.inf,))[0]:
-                                ahead[a, b] = total, grown
+                            price_of_n = total + once * (n == 1 and len(times) == 2)
+                            if price_of_n < ahead.get((a, b), (math.inf,))[0]:
+                                ahead[a, b] = price_of_n, grown
                 if spaced:
                     for (a, b), (spent, text) in list(ahead.items()):
                         if b and (ended := spent + cost[a][b][0] + 1) < ahead.get((b, 0), (math.inf,))[0]:
                             ahead[b, 0] = ended, text + " "
                 best = ahead
-        return min((spent + (cost[a][b][0] if b else 0), text) for (a, b), (spent, text) in best.items())[1].strip()
+        for (a, b), (spent, text) in best.items():
+            readings.append((spent + (cost[a][b][0] if b else 0) + noise[masks], text))
+            if 0 < masks <= MOST_MASKS:
+                total = spent + GUESS_COST * masks + self.ends[masks][a][b]
+                if len(text) < 3:  # too little to guess from: the masked word is a word of its own
+                    text += "*" * masks
+                else:
+                    for left in range(masks, 0, -1):
+                        a, b = b, self.letters[left][a][b]
+                        text += LETTERS[b - 1]
+                readings.append((total, text))
+        return min(readings)[1].strip()
 
 
 def plain_word(word: str, restorer: Restorer) -> str:
     """A lower-cased word without punctuation around it, restored if it looks disguised."""
     bare = word.strip(EDGES)
-    if bare.isalpha() and not REPEATED(bare) and not DISGUISED_START(word):
+    inner = word.strip(".,;:?\"'()[]{}")
+    if bare.isalpha() and not DISGUISED_START(word):
+        if not REPEATED(bare) and not SYMBOLS_AT_END(inner):
+            return bare
+        inner = inner.lstrip(EDGES)
+    if not any(char.isalpha() for char in word) or len(RUNS.sub(r"\1", word)) > 40:
         return bare
-    if len(word) > 40 or not any(char.isalpha() for char in word):
-        return bare
-    return restorer.restore(word.strip(".,;:?\"'()[]{}").rstrip("!") or word)
+    return restorer.restore(inner)
 
 
 def features(word: str) -> list[str]:

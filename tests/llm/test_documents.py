@@ -207,6 +207,20 @@ def test_toxicity_sees_through_disguises(spark):
     assert sum(found[i][1] == toxic[i] for i in range(300)) >= 295
 
 
+def test_disguises_at_word_ends_and_in_doubled_letters():
+    # Made-up insults and disguises, among ordinary words.
+    text = " ".join(["the boss is a nitwit and an idiot", "la casa de la hello coffee committee address"] * 300).encode()
+    codes = np.concatenate([[0, 0], toxicity.CODE_OF_BYTE[np.frombuffer(text, np.uint8)], [0]])
+    counts = np.zeros((toxicity.CODES,) * 3)
+    np.add.at(counts, (codes[:-2], codes[1:-1], codes[2:]), 1)
+    restorer = toxicity.Restorer(counts)
+    meant = {
+        "bo$$": "boss", "nitw**": "nitwit", "n***": "n***", "iiddiioott": "idiot", "i" * 60 + "diot": "idiot", "idiot!!": "idiot",
+        "de%%%": "de", "casa$": "casa", "hello": "hello", "coffee,": "coffee", "committee": "committee", "address": "address",
+    }
+    assert {word: toxicity.plain_word(word, restorer) for word in meant} == meant
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = made_up_docs(spark, ["x"]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
