@@ -11,6 +11,7 @@ from sunledger.llm import (
     exact_dedup,
     html_extraction,
     language_model,
+    packing,
     piece_encoding,
     simhash,
     source_mixing,
@@ -87,6 +88,13 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return substring_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
 
 
+def run_packing(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; returns each piece's place and a checksum of its ids."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file, capacity=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of the ids."""
     held_out = _fold(3) == 1
