@@ -16,11 +16,12 @@ from sunledger.llm import (
     simhash,
     source_mixing,
     substring_dedup,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
 )
-from sunledger.llm.storage import ship_package
+from sunledger.llm.storage import ship_package, stored
 
 HOST_RULES = {
     "com/": "allow",
@@ -95,6 +96,14 @@ def run_packing(spark: SparkSession, tables_dir: str, tokenizer_file: str | None
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def run_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which tokens of a byte-level BPE and of a SentencePiece model cover the same bytes of each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), *files)
+    return token_alignment.describe_alignment(stored(aligned, "aligned"))
+
+
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of the ids."""
     held_out = _fold(3) == 1

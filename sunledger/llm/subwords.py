@@ -1,4 +1,4 @@
-"""Byte-level BPE tokenizers read from their public JSON files."""
+"""Public tokenizer files: byte-level BPE in JSON, and the bytes behind their tokens."""
 
 from __future__ import annotations
 
@@ -24,6 +24,9 @@ class ByteTokenizer:
         self.specials = {token["content"]: token["id"] for token in file["added_tokens"]}
         vocabulary = {token: i for token, i in file["model"]["vocab"].items() if token not in self.specials}
         self.ids = {bytes(map(bytes_of.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.raw = [b""] * (1 + max(self.ids.values(), default=0))
+        for token, i in self.ids.items():
+            self.raw[i] = token
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=self.ids, special_tokens=self.specials)
 
     def encode(self, text: str) -> array:
