@@ -28,7 +28,7 @@ from sunledger.llm.subwords import ByteTokenizer, byte_tokenizer
 RANGE_BYTES = 1 << 16
 FAN_IN = 16
 BATCH_ROWS = 256
-ARRAYS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+FIELDS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 # A space after a visible ASCII character: both tokenizers start a token there, whatever surrounds it.
 _WORD_START = re.compile(rb"(?<=[!-~]) ")
 
@@ -103,16 +103,24 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int, int]]:
         yield data[first:last].decode(), first, low, high
 
 
-def _list_arrays(fragments: list[Fragment]) -> list[pa.Array]:
-    """One Arrow list column for each field of the fragments."""
-    columns = []
-    for parts in zip(*fragments):
-        offsets = np.cumsum([0, *map(len, parts)])
-        columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts), pa.int32())))
-    return columns
+def _packed(fragments: list[Fragment]) -> list[pa.Array]:
+    """One binary column for each field of the fragments: 32-bit little-endian numbers."""
+    return [pa.array([part.astype("<i4").tobytes() for part in parts], pa.binary()) for parts in zip(*fragments)]
 
 
-NOTHING = Fragment(*(np.empty(0, np.int32) for _ in ARRAYS))
+def _numbers(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows of a packed column, and how many each row has."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    numbers = np.frombuffer(data, "<i4", (ends[-1] - ends[0]) // 4, ends[0]) if ends[-1] > ends[0] else np.empty(0, np.int32)
+    return numbers, np.diff(ends) // 4
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<i4")
+
+
+NOTHING = Fragment(*(np.empty(0, np.int32) for _ in FIELDS))
 
 
 def _closed(fragment: Fragment | None) -> Fragment:
@@ -126,10 +134,11 @@ def align_documents(
     """One row per row of ``docs`` with its tokens under both tokenizers, in groups that cover the same bytes.
 
     Returns doc_id, a_ids and b_ids (token ids in order), a_sizes and b_sizes
-    (how many of them each group holds).  a is the byte-level BPE file
+    (how many of them each group holds), each column as 32-bit little-endian
+    numbers in binary, which Spark moves faster than arrays.  a is the byte-level BPE file
     applied to a space and the text, b the SentencePiece model applied to the
     text.  NULL and empty texts, and texts that either tokenizer does not
-    spell exactly, have empty arrays.  Special tokens written in a text are
+    spell exactly, have no tokens.  Special tokens written in a text are
     plain text.  Repeated rows or ids are kept apart; other columns are
     ignored; an empty table gives no rows.
 
@@ -141,7 +150,7 @@ def align_documents(
         model = file.read()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    arrays = ", ".join(f"{name} array<int>" for name in ARRAYS)
+    fields = ", ".join(f"{name} binary" for name in FIELDS)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(specification, model)
@@ -149,7 +158,7 @@ def align_documents(
             for first in range(0, len(whole), BATCH_ROWS):
                 batch = whole.slice(first, BATCH_ROWS)
                 found = [_closed(aligner.fragment(" " + text)) if text else NOTHING for text in batch.column(1).to_pylist()]
-                yield pa.record_batch([batch.column(0), *_list_arrays(found)], ["doc_id", *ARRAYS])
+                yield pa.record_batch([batch.column(0), *_packed(found)], ["doc_id", *FIELDS])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "row", "part", "span", "start", "low", "high"]
@@ -167,37 +176,37 @@ def align_documents(
                 found = aligner.fragment(*row)
                 part = batch.slice(i, 1)
                 columns = [part.column("doc_id"), part.column("row"), part.column("part"), pa.array([found is not None])]
-                yield pa.record_batch([*columns, *_list_arrays([found or NOTHING])], ["doc_id", "row", "part", "spelled", *ARRAYS])
+                yield pa.record_batch([*columns, *_packed([found or NOTHING])], ["doc_id", "row", "part", "spelled", *FIELDS])
 
     def join_ranges(group: pa.Table) -> pa.Table:
         group = group.sort_by("part").combine_chunks()
         spelled = all(group["spelled"].to_pylist())
-        fragments = [Fragment(*(group[name][i].values.to_numpy() for name in ARRAYS)) for i in range(len(group))] if spelled else [NOTHING]
+        fragments = [Fragment(*map(_unpacked, row)) for row in zip(*(group[name].to_pylist() for name in FIELDS))] if spelled else [NOTHING]
         parent = pa.array([group["part"][0].as_py() // FAN_IN], pa.int32())
         columns = [*(group[name].chunk(0).slice(0, 1) for name in ("doc_id", "row")), parent, pa.array([spelled])]
-        return pa.table([*columns, *_list_arrays([reduce(joined, fragments)])], ["doc_id", "row", "part", "spelled", *ARRAYS])
+        return pa.table([*columns, *_packed([reduce(joined, fragments)])], ["doc_id", "row", "part", "spelled", *FIELDS])
 
     is_long = F.octet_length("text") >= range_bytes
-    short = texts.where(~is_long).mapInArrow(align, f"doc_id {kind}, {arrays}")
+    short = texts.where(~is_long).mapInArrow(align, f"doc_id {kind}, {fields}")
     ranges = texts.where(is_long).withColumn("row", F.monotonically_increasing_id())
     ranges = ranges.mapInArrow(split, f"doc_id {kind}, row long, part int, span string, start long, low long, high long")
     ranges = stored(ranges, "byte-ranges")
-    schema = f"doc_id {kind}, row long, part int, spelled boolean, {arrays}"
+    schema = f"doc_id {kind}, row long, part int, spelled boolean, {fields}"
     fragments = ranges.repartition("row", "part").mapInArrow(align_range, schema)
     most = ranges.agg(F.max("part")).first()[0] or 0
     while most:
         parent = F.floor(F.col("part") / FAN_IN)
         fragments = stored(fragments.groupBy("row", parent).applyInArrow(join_ranges, schema), "fragments")
         most //= FAN_IN
-    whole = ("slice({0}, 1, greatest(size({0}) - 1, 0)) as {0}".format(name) for name in ARRAYS[2:])
-    return short.union(fragments.selectExpr("doc_id", *ARRAYS[:2], *whole))
+    # The open segment after the last group is empty at the end of a text.
+    whole = ("substring({0}, 1, greatest(length({0}) - 4, 0)) as {0}".format(name) for name in FIELDS[2:])
+    return short.union(fragments.selectExpr("doc_id", *FIELDS[:2], *whole))
 
 
 def _link_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The two tokens that end each group, as one number, and the number of groups of each row."""
-    a_ids, b_ids, a_sizes, b_sizes = (batch.column(name).flatten().to_numpy() for name in ARRAYS)
-    codes = a_ids[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b_ids[np.cumsum(b_sizes) - 1]
-    return codes, batch.column("a_sizes").value_lengths().to_numpy()
+    (a_ids, _), (b_ids, _), (a_sizes, groups), (b_sizes, _) = (_numbers(batch.column(name)) for name in FIELDS)
+    return a_ids[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b_ids[np.cumsum(b_sizes) - 1], groups
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -213,7 +222,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
                 codes, links = np.unique(_link_codes(whole.slice(first, BATCH_ROWS))[0], return_counts=True)
                 yield pa.record_batch([pa.array(codes), pa.array(links)], ["code", "links"])
 
-    counts = aligned.select(*ARRAYS).mapInArrow(count, "code long, links long")
+    counts = aligned.select(*FIELDS).mapInArrow(count, "code long, links long")
     return counts.groupBy("code").agg(F.sum("links").alias("links"))
 
 
@@ -225,7 +234,7 @@ def _written_ids(size: int) -> np.ndarray:
 
 def _group_texts(batch: pa.RecordBatch) -> list[str]:
     """Each row's groups in decimal ids, like ``a1,a2|b1;a3|b2,b3``."""
-    a_ids, b_ids, a_sizes, b_sizes = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ARRAYS)
+    (a_ids, a_tokens), (b_ids, b_tokens), (a_sizes, _), (b_sizes, _) = (_numbers(batch.column(name)) for name in FIELDS)
     size = 1 << int(max(a_ids.max(initial=0), b_ids.max(initial=0))).bit_length()
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a_ids, b_ids = a_ids * 2, (b_ids + size) * 2
@@ -235,7 +244,7 @@ def _group_texts(batch: pa.RecordBatch) -> list[str]:
     order[np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_ids
     order[np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)] = b_ids
     words = _written_ids(size)[order].tolist()
-    ends = np.cumsum(sum(batch.column(name).value_lengths().to_numpy() for name in ("a_ids", "b_ids"))).tolist()
+    ends = np.cumsum(a_tokens + b_tokens).tolist()
     return ["".join(words[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
@@ -267,7 +276,7 @@ def describe_alignment(aligned: DataFrame) -> DataFrame:
                 ends = np.cumsum(groups)
                 sums = (np.append(0, np.cumsum(values[at]))[[ends - groups, ends]] for values in (best, links))
                 n_best, count_sum = (upper - lower for lower, upper in sums)
-                sizes = [batch.column(name).value_lengths().to_numpy() for name in ("a_ids", "b_ids")]
+                sizes = [_numbers(batch.column(name))[1] for name in ("a_ids", "b_ids")]
                 digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _group_texts(batch)]
                 numbers = (pa.array(values.astype(np.int64)) for values in (*sizes, groups, groups, n_best, count_sum))
                 yield pa.record_batch([batch.column("doc_id"), *numbers, pa.array(digests, pa.string())], names)

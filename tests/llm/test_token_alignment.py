@@ -57,7 +57,7 @@ def plain_groups(text, files):
 
 def grouped(row):
     parts = []
-    for ids, sizes in ((row["a_ids"], row["a_sizes"]), (row["b_ids"], row["b_sizes"])):
+    for ids, sizes in (([*memoryview(row[f"{side}_{part}"]).cast("i")] for part in ("ids", "sizes")) for side in "ab"):
         ends = np.cumsum([0, *sizes])
         assert ends[-1] == len(ids)
         parts.append([ids[start:end] for start, end in zip(ends, ends[1:])])
