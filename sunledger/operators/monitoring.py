@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.sequences import previous_non_null, with_halo
@@ -23,40 +23,72 @@ from sunledger.sources.messages import ENVELOPE, decode_state_messages, of_kind
 CHUNK_SECONDS = 3600
 
 
-def state_changes(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Keep state messages that change any of the five states, the first one
-    of each sensor and those sent right after an 'online' status.
+def state_sequence(messages: DataFrame) -> DataFrame:
+    """State and status messages as (sensor_id, received_at, seq, state, message).
 
-    State and status messages are merged per sensor in (received_at, seq)
-    order; copies with the same (sensor_id, seq) count once and undecodable
-    state messages are ignored.  NULL equals NULL when states are compared.
+    ``state`` holds the five states of a decodable state message, ``message``
+    whether the message is a status and which.  Undecodable ones are left out.
     """
-    states = decode_state_messages(messages).select(
-        *ENVELOPE, F.struct(*STATE_FIELDS).alias("_state"), F.lit(None).cast("string").alias("_status")
-    )
+    states = decode_state_messages(messages).select(*ENVELOPE, F.struct(*STATE_FIELDS).alias("state"), F.lit(None).cast("string").alias("status"))
     status = of_kind(messages, "status").select(
-        *ENVELOPE, F.lit(None).cast(states.schema["_state"].dataType).alias("_state"), F.col("value").alias("_status")
+        *ENVELOPE, F.lit(None).cast(states.schema["state"].dataType).alias("state"), F.col("value").alias("status")
     )
-    # Copies of a message are equal in every column, so they are adjacent in
-    # (received_at, seq) order and a copy never differs from the message
-    # right before it: they need no separate de-duplication shuffle.
-    seq = states.unionByName(status).withColumn("_chunk", chunk_of("received_at", chunk_seconds))
+    message = F.struct(F.col("status").isNotNull().alias("is_status"), F.col("status").alias("value"))
+    return states.unionByName(status).withColumn("message", message).drop("status")
+
+
+def changed_states(sequence: DataFrame, reported: Column | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """State changes within the rows of ``state_sequence``.
+
+    Rows for which ``reported`` is false only count as what came before.
+    Copies of a message are equal in every column, so they are adjacent in
+    (received_at, seq) order and a copy never differs from the message right
+    before it: they need no separate de-duplication shuffle.
+    """
     with_prev = previous_non_null(
-        seq,
+        sequence.withColumn("_chunk", chunk_of("received_at", chunk_seconds)),
         ["sensor_id"],
         ["received_at", "seq"],
         "_chunk",
-        {
-            "_prev_state": F.col("_state"),
-            "_prev_msg": F.struct(F.col("_status").isNotNull().alias("is_status"), F.col("_status").alias("value")),
-        },
+        {"_prev_state": F.col("state"), "_prev_message": F.col("message")},
     )
     reconnect = F.coalesce(
-        F.col("_prev_msg.is_status") & (F.col("_prev_msg.value") == F.lit("online")), F.lit(False)
+        F.col("_prev_message.is_status") & (F.col("_prev_message.value") == F.lit("online")), F.lit(False)
     )
-    changed = F.col("_prev_state").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev_state"))
-    return with_prev.where(F.col("_state").isNotNull() & (changed | reconnect)).select(
-        *ENVELOPE, *[F.col("_state")[f].alias(f) for f in STATE_FIELDS], reconnect.alias("reconnected")
+    changed = F.col("_prev_state").isNull() | ~F.col("state").eqNullSafe(F.col("_prev_state"))
+    kept = F.col("state").isNotNull() & (changed | reconnect)
+    return with_prev.where(kept if reported is None else kept & reported).select(
+        *ENVELOPE, *[F.col("state")[f].alias(f) for f in STATE_FIELDS], reconnect.alias("reconnected")
+    )
+
+
+def state_changes(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Keep state messages that change any of the five states, the first one
+    of each sensor and those sent right after an 'online' status.
+
+    State and status messages are merged per sensor in (received_at, seq)
+    order; copies with the same (sensor_id, seq) count once and undecodable
+    state messages are ignored.  NULL equals NULL when states are compared.
+    The narrow decoded messages are stored once, so no payload is parsed twice.
+    """
+    return changed_states(materialize(state_sequence(messages)), chunk_seconds=chunk_seconds)
+
+
+def latch_sequence(messages: DataFrame) -> DataFrame:
+    """Status messages as (sensor_id, received_at, seq, latch): the value where it is exactly 'online' or 'offline'."""
+    exact = F.when(F.col("value").isin("online", "offline"), F.col("value"))
+    return of_kind(messages, "status").select(*ENVELOPE, exact.alias("latch"))
+
+
+def raised_alerts(sequence: DataFrame, reported: Column | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Alerts within the rows of ``latch_sequence``; rows for which ``reported`` is false only move the latch."""
+    moves = sequence.where(F.col("latch").isNotNull()).withColumn("_chunk", chunk_of("received_at", chunk_seconds))
+    with_prev = previous_non_null(moves, ["sensor_id"], ["received_at", "seq"], "_chunk", {"_prev": F.col("latch")})
+    raised = F.col("latch") != F.coalesce(F.col("_prev"), F.lit("online"))
+    return with_prev.where(raised if reported is None else raised & reported).select(
+        *ENVELOPE,
+        F.when(F.col("latch") == "offline", 1).otherwise(0).cast("int").alias("alarm"),
+        F.col("latch").alias("status"),
     )
 
 
@@ -67,18 +99,7 @@ def availability_alerts(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS)
     Only the exact values 'offline' and 'online' move the latch, which starts
     clear; an alert is raised whenever such a value differs from the latch.
     """
-    status = (
-        of_kind(messages, "status")
-        .where(F.col("value").isin("online", "offline"))
-        .withColumn("_chunk", chunk_of("received_at", chunk_seconds))
-    )
-    with_prev = previous_non_null(status, ["sensor_id"], ["received_at", "seq"], "_chunk", {"_prev": F.col("value")})
-    latch = F.coalesce(F.col("_prev"), F.lit("online"))
-    return with_prev.where(F.col("value") != latch).select(
-        *ENVELOPE,
-        F.when(F.col("value") == "offline", 1).otherwise(0).cast("int").alias("alarm"),
-        F.col("value").alias("status"),
-    )
+    return raised_alerts(latch_sequence(messages), chunk_seconds=chunk_seconds)
 
 
 def alarm_episodes(messages: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

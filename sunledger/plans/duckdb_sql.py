@@ -826,3 +826,25 @@ SELECT w.bucket_1d, w.sensor_id, w.plan_id, late_readings, s.energy_1d AS stored
        w.energy_1d, w.total, w.power_avg, w.power_max
 FROM whole w JOIN late USING (bucket_1d, sensor_id, plan_id) LEFT JOIN stored s USING (bucket_1d, sensor_id, plan_id)
 """
+
+MONITOR_FLEET_SQL = f"""
+-- One row per sensor: latest status, start of an open outage, latest inverter
+-- state, and the reading with the latest device time.
+WITH known AS (SELECT DISTINCT sensor_id FROM ({ROUTE_MESSAGES_SQL})),
+st AS (SELECT sensor_id, status FROM ({CURRENT_STATUS_SQL})),
+al AS (
+    SELECT sensor_id, arg_max(CASE WHEN alarm = 1 THEN {{'at': received_at}} ELSE {{'at': NULL}} END, {{'r': received_at, 's': seq}}) AS a
+    FROM ({AVAILABILITY_ALERTS_SQL}) GROUP BY ALL
+),
+iv AS (
+    SELECT sensor_id, max({{'r': received_at, 's': seq, 'i': inverter_state, 'a': alarm_state}}) AS v
+    FROM ({DECODE_STATE_MESSAGES_SQL}) GROUP BY ALL
+),
+re AS (
+    SELECT sensor_id, max({{'t': time, 'r': received_at, 's': seq, 'e': total_energy, 'p': grid_power}}) AS v
+    FROM ({DECODE_LIVE_MESSAGES_SQL}) GROUP BY ALL
+)
+SELECT sensor_id, st.status, al.a.at AS offline_since, iv.v.i AS inverter_state, iv.v.a AS alarm_state,
+       re.v.t AS reading_time, re.v.e AS total_energy, re.v.p AS grid_power
+FROM known LEFT JOIN st USING (sensor_id) LEFT JOIN al USING (sensor_id) LEFT JOIN iv USING (sensor_id) LEFT JOIN re USING (sensor_id)
+"""

@@ -1,4 +1,4 @@
-"""Event-time aggregates over the stream of readings and of status messages.
+"""Event-time aggregates over the stream of readings.
 
 The window aggregates keep their partial results in the state store and
 emit updated windows each micro-batch (update mode).  The watermark (the
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.rollups import first_last_counter
-from sunledger.sources.messages import of_kind
 
 
 def _interval(d: timedelta) -> str:
@@ -57,18 +56,3 @@ def power_5m_stream(live: DataFrame, lateness: timedelta = timedelta(hours=3)) -
         )
         .select(F.col("w.start").alias("bucket_5m"), "sensor_id", "power_5m", "power_p1", "power_p2")
     )
-
-
-def current_status_stream(messages: DataFrame) -> DataFrame:
-    """Latest status per sensor by (received_at, seq), kept up to date.
-
-    The maximum is order-independent, so batching and arrival order do not
-    change the result; state holds one row per sensor.
-    """
-    latest = F.max(F.struct(F.col("received_at").alias("r"), F.col("seq").alias("s"), F.col("value").alias("v")))
-    return (
-        of_kind(messages, "status")
-        .groupBy("sensor_id")
-        .agg(latest.alias("_l"))
-        .select("sensor_id", F.col("_l.r").alias("received_at"), F.col("_l.s").alias("seq"), F.col("_l.v").alias("status"))
-    )

@@ -1,15 +1,18 @@
 """Streams equal their batch forms: on the whole table as one micro-batch,
 split into several micro-batches, and across a restart from the checkpoint."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.operators import monitoring
-from sunledger.plans import duckdb_sql, monitoring_jobs, stream_jobs
+from sunledger.plans import duckdb_sql, stream_jobs
 from sunledger.schemas import MESSAGES_SCHEMA
-from sunledger.session import new_run_dir
-from sunledger.streaming import stateful
-from sunledger.streaming.sinks import batch_writer, read_batches, run_available
+from sunledger.session import materialize, new_run_dir
+from sunledger.streaming import carried
+from sunledger.streaming.sinks import read_batches, read_windows, run_available, window_merger
 
 from conftest import assert_same_rows, compare_with_sql, spark_rows
 
@@ -20,6 +23,7 @@ JOBS = [
     (stream_jobs.run_current_status_stream, duckdb_sql.CURRENT_STATUS_SQL),
     (stream_jobs.run_state_changes_stream, duckdb_sql.STATE_CHANGES_SQL),
     (stream_jobs.run_availability_alerts_stream, duckdb_sql.AVAILABILITY_ALERTS_SQL),
+    (stream_jobs.run_monitor_fleet_stream, duckdb_sql.MONITOR_FLEET_SQL),
 ]
 
 
@@ -47,44 +51,80 @@ def split_log(spark, tables_dir, parts):
     return folder
 
 
-def run_split(spark, folder, parts, build, base, stop_after=None):
-    """Run the stream over the split log one file per trigger, optionally
-    stopping after some batches and restarting from the checkpoint."""
-    stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/*")
-    out = build(stream)
-    run_available(out, batch_writer(f"{base}/out"), f"{base}/checkpoint")
-    return read_batches(spark, f"{base}/out", out.schema).drop("batch_id")
+def files(spark, folder, pattern="*"):
+    """The split log as a stream, one file per micro-batch."""
+    return spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/{pattern}")
 
 
 @pytest.mark.parametrize(
-    "build, batch",
+    "follow, columns, batch",
     [
-        (stateful.state_changes_stream, monitoring.state_changes),
-        (stateful.availability_alerts_stream, monitoring.availability_alerts),
+        (carried.follow_state_changes, carried.STATE_CHANGE_COLUMNS, monitoring.state_changes),
+        (carried.follow_availability, carried.ALERT_COLUMNS, monitoring.availability_alerts),
     ],
     ids=["state_changes", "availability_alerts"],
 )
-def test_stateful_streams_equal_batch_across_batches_and_restart(spark, tables_dir, build, batch):
+def test_followed_messages_equal_batch_across_batches_restart_and_replay(spark, tables_dir, follow, columns, batch):
     folder = split_log(spark, tables_dir, 4)
     base = new_run_dir(spark, "split-run")
-    # first run sees two of the four files, the restart continues from the checkpoint
-    stream_first = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/part=00[01]")
-    run_available(build(stream_first), batch_writer(f"{base}/out"), f"{base}/checkpoint")
-    got = run_split(spark, folder, 4, build, base)
+    on_batch = follow(spark, f"{base}/carried", f"{base}/out")
+    # The first run sees two of the four files, the restart continues from the checkpoint.
+    run_available(files(spark, folder, "part=00[01]"), on_batch, f"{base}/checkpoint")
+    run_available(files(spark, folder), on_batch, f"{base}/checkpoint")
+    # The last batch is delivered again, as after a failure before its commit.
+    on_batch(spark.read.schema(MESSAGES_SCHEMA).parquet(f"{folder}/part=003"), 3)
     expected = batch(spark.read.parquet(f"{tables_dir}/meter_messages.parquet"))
-    cols = expected.columns
-    assert_same_rows(spark_rows(got.select(*cols))[1], spark_rows(expected)[1])
+    got = read_batches(spark, f"{base}/out", StructType.fromDDL(columns)).select(*expected.columns)
+    assert_same_rows(spark_rows(got)[1], spark_rows(expected)[1])
 
 
-def test_infer_status_stream_emits_sessions(spark, tables_dir):
-    got = stream_jobs.run_infer_status_stream(spark, tables_dir)
-    batch = monitoring_jobs.run_infer_status(spark, tables_dir)
-    online_stream = {(r.sensor_id, r.time) for r in got.where("status = 'online'").collect()}
-    online_batch = {(r.sensor_id, r.time) for r in batch.where("status = 'online'").collect()}
-    assert online_stream and online_stream <= online_batch
-    offline_stream = {(r.sensor_id, r.time) for r in got.where("status = 'offline'").collect()}
-    offline_batch = {(r.sensor_id, r.time) for r in batch.where("status = 'offline'").collect()}
-    assert offline_stream <= offline_batch
+def test_status_and_fleet_tables_do_not_depend_on_the_order_of_arrival(spark, tables_dir):
+    log = spark.read.parquet(f"{tables_dir}/meter_messages.parquet")
+    outage = log.where("topic like '%/status'").groupBy("sensor_id", "topic").agg(F.max("received_at").alias("received_at"), F.max("seq").alias("seq"))
+    # Made up for the test: every sensor but one ends in an outage that is reported three times.
+    later = [outage.where("sensor_id != 1001").selectExpr("sensor_id", f"received_at + interval {i} minutes received_at", f"seq + {i} seq", "topic", "'offline' value") for i in (1, 2, 3)]
+    for more in later:
+        log = log.unionByName(more)
+    log = materialize(log)
+    base = new_run_dir(spark, "shuffled")
+    status, fleet = carried.keep_current_status(spark, f"{base}/status"), carried.watch_fleet(spark, f"{base}/fleet")
+    for i in range(4):
+        part = log.where(F.pmod(F.xxhash64("sensor_id", "seq"), F.lit(4)) == 3 - i)
+        for on_batch in (status, fleet, fleet):  # the second delivery of a batch changes nothing
+            on_batch(part, i)
+        rows = carried.read_current_status(spark, f"{base}/status")
+        assert rows.count() == rows.select("sensor_id").distinct().count()
+    assert_same_rows(spark_rows(carried.read_current_status(spark, f"{base}/status"))[1], spark_rows(monitoring.current_status(log))[1])
+    whole = carried.watch_fleet(spark, f"{base}/at-once")
+    whole(log, 0)
+    got = spark_rows(carried.read_fleet(spark, f"{base}/fleet"))[1]
+    assert_same_rows(got, spark_rows(carried.read_fleet(spark, f"{base}/at-once"))[1])
+    last = {r["sensor_id"]: r["received_at"] if r["alarm"] else None for r in monitoring.availability_alerts(log).orderBy("received_at", "seq").collect()}
+    assert {row[0]: row[2] for row in got} == {row[0]: last.get(row[0]) for row in got} and sum(row[2] is not None for row in got) >= 2
+
+
+def test_late_heartbeats_give_exactly_the_events_of_the_whole_table(spark):
+    start = datetime(2023, 1, 30, 10)
+    # Made up for the test: a heartbeat a minute with outages; in each batch some arrive up to 80 seconds late.
+    minutes = {1: [m for m in range(60) if not 20 <= m < 25], 2: [m for m in range(60) if m not in (10, 11, 12, 40)], 3: [0, 1, 2, 30]}
+    beats = [(sensor, start + timedelta(minutes=m)) for sensor, found in minutes.items() for m in found]
+    arrival = {beat: beat[1] + timedelta(seconds=(beat[1].minute * 37 % 9) * 10) for beat in beats}
+    base = new_run_dir(spark, "late-beats")
+    on_batch = carried.follow_heartbeats(spark, f"{base}/carried", f"{base}/out")
+    for i in range(6):
+        low, high = start + timedelta(minutes=10 * i), start + timedelta(minutes=10 * i + 10)
+        some = [beat for beat in beats if low <= arrival[beat] < high]
+        batch = spark.createDataFrame(some[::-1] + some[:2], "sensor_id long, time timestamp")
+        on_batch(batch, i)
+        if i == 3:
+            on_batch(batch, i)
+    table = spark.createDataFrame(beats, "sensor_id long, time timestamp")
+    until = max(time for beat, time in ((b, b[1]) for b in beats if arrival[b] < start + timedelta(minutes=60))) - timedelta(seconds=90)
+    expected = monitoring.infer_status(table, until).where(F.col("time") <= F.lit(until))
+    got = read_batches(spark, f"{base}/out", StructType.fromDDL(carried.EVENT_COLUMNS)).drop("batch_id")
+    rows = spark_rows(got)[1]
+    assert_same_rows(rows, spark_rows(expected)[1])
+    assert sum(status == "offline" for *_, status in rows) >= 4
 
 
 def test_ingest_stream_restart_and_replay_keep_rows_exact(spark, tables_dir):
@@ -121,7 +161,6 @@ def test_window_aggregates_equal_batch_across_restart(spark, tables_dir):
     from sunledger.operators import rollups
     from sunledger.schemas import DAILY_COLUMNS, LIVE_SCHEMA, POWER_5M_COLUMNS
     from sunledger.streaming import aggregates
-    from sunledger.streaming.sinks import latest_per_key
 
     live = spark.read.parquet(f"{tables_dir}/live_readings.parquet")
     folder = new_run_dir(spark, "split-live")
@@ -145,10 +184,10 @@ def test_window_aggregates_equal_batch_across_restart(spark, tables_dir):
         def run(pattern):
             stream = spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{folder}/{pattern}")
             out = build(stream)
-            run_available(out, batch_writer(f"{base}/updates"), f"{base}/checkpoint", "update")
+            run_available(out, window_merger(f"{base}/windows", out.schema, keys), f"{base}/checkpoint", "update")
             return out.schema
 
         run("part=000")
         schema = run("*")
-        got = latest_per_key(read_batches(spark, f"{base}/updates", schema), keys).select(*columns)
+        got = read_windows(spark, f"{base}/windows", schema).select(*columns)
         assert_same_rows(spark_rows(got)[1], spark_rows(expected.select(*columns))[1])
