@@ -5,6 +5,7 @@ A store is one folder with these tables:
 * ``live``: accepted readings by ``date`` and ``batch``;
 * ``rejects``: messages that cannot be stored, with their reason;
 * ``daily``: daily energy by ``date``, kept when raw readings expire;
+* ``changes``: which of its dates were replaced, and in which run;
 * ``runs``: up to which instant messages were ingested.
 
 A batch is named after the instant its messages start from, so a run that is
@@ -29,6 +30,7 @@ from sunledger.sources.sinks import read_if_written, replace_partitions, replace
 
 STORE_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType()), StructField("batch", LongType())])
 RUNS_SCHEMA = StructType([StructField("until", TimestampType())])
+CHANGES_SCHEMA = StructType([StructField("date", DateType()), StructField("changed_at", TimestampType())])
 REFRESHED_DAYS = 2
 KEEP = timedelta(days=10)
 
@@ -38,6 +40,15 @@ def read_daily(spark: SparkSession, store: str) -> DataFrame:
     return read_if_written(spark, f"{store}/daily", maintenance.stored_schema(DAILY_SCHEMA))
 
 
+def log_changes(spark: SparkSession, store: str, dates: DataFrame, now: datetime) -> None:
+    """Note that the run at ``now`` replaced these ``date`` values of the daily table."""
+    dates.select("date").distinct().withColumn("changed_at", ts_lit(now)).coalesce(1).write.mode("append").parquet(f"{store}/changes")
+
+
+def read_changes(spark: SparkSession, store: str) -> DataFrame:
+    return read_if_written(spark, f"{store}/changes", CHANGES_SCHEMA)
+
+
 def _ingest(store: str, messages: DataFrame, plans: DataFrame, sensors: DataFrame, now: datetime, staging: str) -> None:
     """Store the messages received up to ``now`` that no earlier run ingested."""
     spark = messages.sparkSession
@@ -63,13 +74,14 @@ def _expire(spark: SparkSession, store: str, oldest: datetime, staging: str) ->
 
 
 def run_day(
-    spark: SparkSession, store: str, messages: DataFrame, plans: DataFrame, sensors: DataFrame, now: datetime, keep: timedelta = KEEP
+    spark: SparkSession, store: str, messages: DataFrame, plans: DataFrame, sensors: DataFrame, now: datetime,
+    keep: timedelta = KEEP, ties: str = "smallest",
 ) -> None:
     """One run at ``now`` on the tables that earlier runs left in ``store``.
 
     Ingests what arrived since the last run, replaces the two whole UTC days
     before ``now`` in the daily table, and removes readings older than
-    ``keep``.  The first run creates the tables; repeating the latest run
+    ``keep``.  ``ties`` is that of ``daily_energy``.  The first run creates the tables; repeating the latest run
     changes nothing.
     """
     staging = new_run_dir(spark, "store-run")
@@ -77,8 +89,9 @@ def run_day(
     today = day_floor(now)
     days = [(today - timedelta(days=n)).date() for n in range(1, REFRESHED_DAYS + 1)]
     live = read_if_written(spark, f"{store}/live", STORE_LIVE_SCHEMA).where(F.col("date").isin(days))
-    fresh = with_date(daily_energy(live).select(*DAILY_COLUMNS), "bucket_1d")
+    fresh = with_date(daily_energy(live, ties=ties).select(*DAILY_COLUMNS), "bucket_1d")
     replace_scope(fresh, f"{store}/daily", ["date"], "date", days, f"{staging}/daily")
+    log_changes(spark, store, spark.createDataFrame([(day,) for day in days], "date date"), now)
     _expire(spark, store, now - keep, f"{staging}/kept")
     spark.createDataFrame([(as_utc(now),)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
 
@@ -111,4 +124,5 @@ def repair_late_days(
     new = with_date(repairs.select(*DAILY_COLUMNS), "bucket_1d")
     others = stored.join(new.select("date").distinct(), "date", "left_semi").join(new, keys, "left_anti")
     replace_scope(others.select(*new.columns).union(new), f"{store}/daily", ["date"], "date", [], f"{staging}/days")
+    log_changes(spark, store, new, now)
     return repairs

@@ -62,9 +62,12 @@ def daily_report(archive: DataFrame, live: DataFrame, plans: DataFrame, cutover:
     """
     if since is not None:
         archive = archive.where(F.col("bucket_1d") >= ts_lit(day_floor(since)))
-    archive_side = _report_rows(price_days(archive, plans))
-    recent_side = _report_rows(price_days(daily_energy(recent_readings(live, cutover, since)), plans))
-    return archive_side.unionByName(recent_side).distinct()
+    return priced_history(archive, daily_energy(recent_readings(live, cutover, since)), plans)
+
+
+def priced_history(archive: DataFrame, recent: DataFrame, plans: DataFrame) -> DataFrame:
+    """Distinct union of archive days and recent days, both priced."""
+    return _report_rows(price_days(archive, plans)).unionByName(_report_rows(price_days(recent, plans))).distinct()
 
 
 def _rollup_measures():

@@ -24,16 +24,20 @@ def first_last_counter(
     ``ties="smallest"`` the smallest counter is taken among rows sharing the
     earliest time and the largest among rows sharing the latest time, NULL
     counting as smallest, so reruns return identical values; ordering by a
-    struct makes Spark aggregate by sorting.  ``ties="any"`` takes any of
+    struct makes Spark aggregate by sorting.  ``ties="lowest"`` takes the
+    smallest counter at both ends.  ``ties="any"`` takes any of
     the tied counters and lets Spark aggregate by hashing, about three times
     faster on large inputs.
     """
     if ties == "any":
         return F.min_by(counter, time_col), F.max_by(counter, time_col)
-    if ties != "smallest":
-        raise ValueError(f"ties must be 'smallest' or 'any', not {ties!r}")
+    if ties not in ("smallest", "lowest"):
+        raise ValueError(f"ties must be 'smallest', 'lowest' or 'any', not {ties!r}")
     first = F.min(F.struct(F.col(time_col).alias("t"), F.col(counter).alias("v")))["v"]
     last = F.max(F.struct(F.col(time_col).alias("t"), F.col(counter).alias("v")))["v"]
+    if ties == "lowest":
+        value = F.col(counter)
+        last = -F.max(F.struct(F.col(time_col).alias("t"), value.isNull().alias("n"), (-value).alias("v")))["v"]
     return first, last
 
 

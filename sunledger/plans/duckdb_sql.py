@@ -848,3 +848,26 @@ SELECT sensor_id, st.status, al.a.at AS offline_since, iv.v.i AS inverter_state,
        re.v.t AS reading_time, re.v.e AS total_energy, re.v.p AS grid_power
 FROM known LEFT JOIN st USING (sensor_id) LEFT JOIN al USING (sensor_id) LEFT JOIN iv USING (sensor_id) LEFT JOIN re USING (sensor_id)
 """
+
+# Monthly and yearly roll-ups of the archive and a store's daily table {stored_daily}.
+STORED_REPORTS_SQL = f"""
+WITH sides AS (
+    SELECT * FROM (SELECT {_DAILY_COLUMNS} FROM daily_archive)
+    UNION ALL
+    SELECT {_DAILY_COLUMNS} FROM ({{stored_daily}}) WHERE bucket_1d > TIMESTAMPTZ '2023-01-10 00:00:00+00'
+), daily_report AS (
+    SELECT DISTINCT bucket_1d AS time, sensor_id, energy_1d AS energy, energy_1d * payment AS credit, total, payment, power_avg, power_max
+    FROM sides JOIN tariff_plans ON id = plan_id
+)
+SELECT period, date_trunc(period, time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS time, sensor_id,
+       count(DISTINCT time) AS days,
+{_ROLLUP_MEASURES.replace("{", "{{").replace("}", "}}")}
+FROM daily_report, (VALUES ('month'), ('year')) AS periods(period)
+GROUP BY 1, 2, 3
+"""
+
+# As above, with the smallest counter wherever readings share a day's first or last time.
+OPERATE_REPORT_STORE_SQL = STORED_REPORTS_SQL.format(
+    stored_daily=OPERATE_DAILY_STORE_SQL.replace("max({'t': time, 'n': total_energy IS NOT NULL, 'v': total_energy})", "max({'t': time, 'n': total_energy IS NULL, 'v': -total_energy})")
+    .replace("l.v - f.v", "-l.v - f.v")
+)

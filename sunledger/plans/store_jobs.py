@@ -6,7 +6,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import daily_store
+from sunledger.operators import daily_store, report_store
+from sunledger.plans import REPORT_CUTOVER
 from sunledger.schemas import DAILY_COLUMNS
 from sunledger.session import new_run_dir
 from sunledger.sources.tables import Tables
@@ -48,3 +49,21 @@ def run_repair_late_days(
     store = _operated_store(spark, tables_dir, first, last)
     first_day = first - timedelta(days=daily_store.REFRESHED_DAYS)
     return daily_store.repair_late_days(spark, store, *_inputs(spark, tables_dir), first_day, last)
+
+
+def run_report_day(spark: SparkSession, tables_dir: str, store: str, now: datetime, cutover: datetime = REPORT_CUTOVER) -> DataFrame:
+    """One run at ``now`` on the stored tables in ``store``, reports included; returns the reports."""
+    messages, plans, sensors = _inputs(spark, tables_dir)
+    daily_store.run_day(spark, store, messages, plans, sensors, now, ties="lowest")
+    report_store.refresh_reports(spark, store, Tables(spark, tables_dir)("daily_archive"), plans, cutover, now)
+    return report_store.read_reports(spark, store)
+
+
+def run_operate_report_store(
+    spark: SparkSession, tables_dir: str, first: datetime = FIRST_RUN, last: datetime = LAST_RUN
+) -> DataFrame:
+    """Monthly and yearly reports of a new store after one run a day from ``first`` to ``last``."""
+    store = new_run_dir(spark, "report-store")
+    for day in range((last - first).days + 1):
+        run_report_day(spark, tables_dir, store, first + timedelta(days=day))
+    return report_store.read_reports(spark, store)

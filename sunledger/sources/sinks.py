@@ -126,6 +126,42 @@ def read_version(spark: SparkSession, table_dir: str, name: str = "", version: s
     return spark.read.parquet(f"{base}/{name}" if name else base)
 
 
+class ReplacedTable:
+    """A small table that is replaced as a whole, in place, while others read it.
+
+    There are two copies.  Each version is derived from the one before it and
+    overwrites the other copy, whose marker is written last.  So readers find
+    a complete table, and writing a version again after a failure starts from
+    the same rows as the first time.  Versions are increasing numbers, such
+    as micro-batch ids.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema = StructType.fromDDL(columns)
+
+    def newest(self, before: int | None = None) -> tuple[int, int] | None:
+        """(version, copy) of the newest complete version, or of the newest one below ``before``."""
+        markers = read_if_written(self.spark, f"{self.path}/done", StructType.fromDDL("version long, copy int"))
+        return max((tuple(row) for row in markers.collect() if before is None or row["version"] < before), default=None)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as last written, or as the versions below ``before`` left them."""
+        newest = self.newest(before)
+        if newest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/copy-{newest[1]}")
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the table; they may be derived from ``read(before=version)``."""
+        newest = self.newest(version)
+        copy = 0 if newest is None else 1 - newest[1]
+        static = {"partitionOverwriteMode": "static"}
+        rows.select(*self.schema.names).write.mode("overwrite").options(**static).parquet(f"{self.path}/copy-{copy}")
+        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
+        marker.coalesce(1).write.mode("overwrite").options(**static).parquet(f"{self.path}/done/copy={copy}")
+
+
 def stored_dates(spark: SparkSession, table_path: str, schema, partition_col: str = "date") -> list:
     """Date partitions present in a date-partitioned table, from its file
     listing (no file is opened)."""

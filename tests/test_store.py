@@ -4,14 +4,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.operators import daily_store, maintenance, monitoring
-from sunledger.plans import duckdb_sql, monitoring_jobs, report_jobs, store_jobs
+from sunledger.operators import daily_store, maintenance, monitoring, report_store, rollups
+from sunledger.plans import REPORT_CUTOVER, duckdb_sql, monitoring_jobs, report_jobs, store_jobs
 from sunledger.schemas import DAILY_COLUMNS, LIVE_SCHEMA
 from sunledger.session import new_run_dir
 from sunledger.sources.sinks import stored_dates
 from sunledger.sources.tables import Tables
 
-from conftest import compare_with_sql, spark_rows
+from conftest import assert_same_rows, compare_with_sql, spark_rows
 
 JOBS = [
     (monitoring_jobs.run_alarm_episodes, duckdb_sql.ALARM_EPISODES_SQL),
@@ -110,3 +110,26 @@ def test_repair_leaves_other_rows(spark, tables_dir):
     assert fixed and {k: r for k, r in after.items() if k not in fixed} == {k: r for k, r in before.items() if k not in fixed}
     repair()
     assert rows() == after
+
+
+def test_reports_follow_the_stored_days_without_raw_readings(spark, tables_dir):
+    store = new_run_dir(spark, "report-test")
+    for day in (datetime(2022, 12, 31, 2, tzinfo=timezone.utc), *RUNS, RUNS[-1] + timedelta(days=1)):
+        reports = store_jobs.run_report_day(spark, tables_dir, store, day)
+    stored = f"SELECT * FROM read_parquet('{store.removeprefix('file:')}/daily/*/*.parquet')"
+    once = compare_with_sql(reports, duckdb_sql.STORED_REPORTS_SQL.format(stored_daily=stored), tables_dir)
+    assert {row[0] for row in once} == {"month", "year"}
+    # Repeating the latest run changes nothing, nor does losing all raw readings.
+    assert_same_rows(spark_rows(store_jobs.run_report_day(spark, tables_dir, store, day))[1], once)
+    daily_store._expire(spark, store, day + timedelta(days=9), f"{store}/expired")
+    archive, plans = (Tables(spark, tables_dir)(name) for name in ("daily_archive", "tariff_plans"))
+    report_store.refresh_reports(spark, store, archive, plans, REPORT_CUTOVER, day + timedelta(days=1))
+    assert_same_rows(spark_rows(report_store.read_reports(spark, store))[1], once)
+
+
+def test_tied_counters_at_both_ends_of_a_day(spark):
+    morning, evening = datetime(2023, 1, 1, 8, tzinfo=timezone.utc), datetime(2023, 1, 1, 18, tzinfo=timezone.utc)
+    rows = [(1, 1, morning, 12.0, 1.0), (1, 1, morning, 10.0, 1.0), (1, 1, evening, 15.0, 1.0), (1, 1, evening, 19.0, 1.0), (2, 1, evening, 5.0, 1.0), (2, 1, evening, None, 1.0)]
+    live = spark.createDataFrame(rows, "sensor_id long, plan_id long, time timestamp, total_energy double, grid_power double")
+    found = {ties: {r["sensor_id"]: r["energy_1d"] for r in rollups.daily_energy(live, ties=ties).collect()} for ties in ("smallest", "lowest")}
+    assert found == {"smallest": {1: 9.0, 2: None}, "lowest": {1: 5.0, 2: None}}
