@@ -2,10 +2,9 @@
 
 The broker log has one row per published message with the envelope
 ``(sensor_id, received_at, seq, topic, value)``.  Decoding runs on the JVM.
-``from_json`` gives the typed fields, and its corrupt-record column catches
-values of the wrong JSON type, which would otherwise turn into NULL.  As it
-also reads text that is not JSON (single quotes, text after the end, objects
-inside strings), the payload's grammar and shape are checked as a variant.
+Each payload is parsed once, as a variant, which accepts strict JSON only.
+The reading's typed fields then come from that document's own text, where
+every key stands once; a value of the wrong JSON type makes it malformed.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ MESSAGE_KINDS = ("live", "state", "status")
 
 ENVELOPE = ["sensor_id", "received_at", "seq"]
 
-_STRICT = {"allowNonNumericNumbers": "false"}
 _TYPED = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 
 _AFTER_PAYLOAD = "end of payload"
@@ -33,12 +31,8 @@ _READING_SCHEMA = StructType(
     + [StructField(m, DoubleType()) for m in MEASURES]
     + [StructField("payment", DoubleType()), StructField("_bad", StringType())]
 )
-_DEVICE_SCHEMA = StructType(
-    [StructField(f, StringType()) for f in DEVICE_FIELDS] + [StructField("_bad", StringType())]
-)
-_STATE_SCHEMA = StructType(
-    [StructField(f, StringType()) for f in STATE_FIELDS] + [StructField("_bad", StringType())]
-)
+_DEVICE_TYPE = f"struct<{', '.join(f'{f}: string' for f in DEVICE_FIELDS)}>"
+_STATE_TYPE = f"struct<{', '.join(f'{f}: string' for f in STATE_FIELDS)}>"
 
 DECODED_LIVE_COLUMNS = ENVELOPE + ["time"] + MEASURES + ["payment"] + DEVICE_FIELDS
 
@@ -66,29 +60,25 @@ def of_kind(messages: DataFrame, kind: str) -> DataFrame:
     return route_messages(messages).where(F.col("kind") == kind).drop("kind")
 
 
-def _elements(value: Column) -> Column:
-    """Raw JSON text of each top-level array element, or NULL when the value
-    is not a strict JSON array."""
-    return F.from_json(value, "array<string>", _STRICT)
-
-
-def _is_strict_array(value: Column, only_first: bool = False) -> Column:
-    """The text is one strict JSON array that starts with an object, whose
-    second element, if there is one, is an object too unless ``only_first``.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``_payload``: the value as a variant, NULL unless it is strict JSON.
 
-    The variant parser is strict but stops at the end of the first document.
-    So the payload is parsed as the first of two elements: the second is only
-    found if the payload ends where its own document does.  An object that
-    repeats a key is not accepted.
+    The variant parser stops at the end of the first document.  So the
+    payload is parsed as the first of two elements: the second is only found
+    if the payload ends where its own document does.  The last value of a
+    repeated key counts; that is a session setting, which Spark reads when
+    the expression is made.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_AFTER_PAYLOAD}"]')))
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(whole, path, "variant"))
-
-    strict = F.try_variant_get(whole, "$[1]", "string").eqNullSafe(_AFTER_PAYLOAD)
-    strict &= F.coalesce(kind("$[0][0]").startswith("OBJECT"), F.lit(False))
-    return strict if only_first else strict & F.coalesce(kind("$[0][1]").startswith("OBJECT"), F.lit(True))
+    conf, setting = messages.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        whole = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{_AFTER_PAYLOAD}"]')))
+        parsed = messages.withColumn("_whole", whole)
+    finally:
+        conf.set(setting, before)
+    ended = F.try_variant_get("_whole", "$[1]", "string") == _AFTER_PAYLOAD
+    return parsed.withColumn("_payload", F.when(ended, F.try_variant_get("_whole", "$[0]", "variant"))).drop("_whole")
 
 
 def parse_live(live: DataFrame) -> DataFrame:
@@ -99,19 +89,19 @@ def parse_live(live: DataFrame) -> DataFrame:
     when it is not strict JSON of the expected shape and types, or
     ``'no_time'`` when it is well formed but its reading has no time.
     """
-    raw = _elements(F.col("value"))
-    reading = F.from_json(F.get(raw, 0), _READING_SCHEMA, _TYPED)
-    device = F.from_json(F.get(raw, 1), _DEVICE_SCHEMA, _TYPED)
-    parsed = live.withColumns({"_raw": raw}).withColumns(
-        {"_r": reading, "_d": device}
+    parsed = _parsed(live).withColumns(
+        {
+            "_text": F.to_json(F.try_variant_get("_payload", "$[0]", "variant")),
+            "_d": F.try_variant_get("_payload", "$[1]", _DEVICE_TYPE),
+            "_more": F.try_variant_get("_payload", "$[1]", "variant").isNotNull(),
+        }
     )
-    r, d, n = F.col("_r"), F.col("_d"), F.size(F.col("_raw"))
+    parsed = parsed.withColumn("_r", F.when(F.col("_text").startswith("{"), F.from_json("_text", _READING_SCHEMA, _TYPED)))
+    r, d = F.col("_r"), F.col("_d")
     malformed = (
-        F.col("_raw").isNull()
-        | ~_is_strict_array(F.col("value"))
-        | r.isNull()
+        r.isNull()
         | r["_bad"].isNotNull()
-        | ((n >= 2) & (d.isNull() | d["_bad"].isNotNull()))
+        | (F.col("_more") & d.isNull())
         | (r["time"] > F.lit(_MAX_EPOCH_MS))
         | (r["time"] < F.lit(-_MAX_EPOCH_MS))
     )
@@ -122,7 +112,7 @@ def parse_live(live: DataFrame) -> DataFrame:
         F.when(ok, F.timestamp_millis(r["time"])).alias("time"),
         *[r[m].alias(m) for m in MEASURES],
         r["payment"].alias("payment"),
-        *[F.when(n >= 2, d[f]).alias(f) for f in DEVICE_FIELDS],
+        *[d[f].alias(f) for f in DEVICE_FIELDS],
         error.alias("decode_error"),
     )
 
@@ -217,11 +207,7 @@ def decode_state_messages(messages: DataFrame) -> DataFrame:
     A payload decodes when it is strict JSON whose top level is an array
     with an object at element 0; strings are kept as sent.
     """
-    state = of_kind(messages, "state")
-    raw = _elements(F.col("value"))
-    first = F.from_json(F.get(raw, 0), _STATE_SCHEMA, _TYPED)
-    parsed = state.withColumn("_s", first)
-    ok = _is_strict_array(F.col("value"), only_first=True) & F.col("_s").isNotNull() & F.col("_s._bad").isNull()
-    error = F.when(~F.coalesce(ok, F.lit(False)), "malformed")
+    parsed = _parsed(of_kind(messages, "state")).withColumn("_s", F.try_variant_get("_payload", "$[0]", _STATE_TYPE))
+    error = F.when(F.col("_s").isNull(), "malformed")
     parsed = parsed.select(*ENVELOPE, *[F.col("_s")[f].alias(f) for f in STATE_FIELDS], error.alias("decode_error"))
     return _keep_decoded(parsed, [*ENVELOPE, *STATE_FIELDS])

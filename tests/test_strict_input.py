@@ -1,5 +1,7 @@
 """Input that only looks right: payloads, history lines and statuses made up for these tests."""
 
+import contextlib
+import io
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,7 @@ from sunledger.operators.quality import missing_required_fields
 from sunledger.operators.rollups import yield_vs_fleet
 from sunledger.plans import duckdb_sql, rollup_jobs
 from sunledger.sources.archive_csv import classify_lines, split_fields
-from sunledger.sources.messages import decode_state_messages, of_kind, parse_live
+from sunledger.sources.messages import decode_live_messages, decode_state_messages, of_kind, parse_live
 from conftest import compare_with_sql
 
 T0 = datetime(2023, 1, 1)
@@ -33,6 +35,31 @@ def test_state_payloads_must_be_strict_json(spark):
     assert [(r.seq, r.alarm_state) for r in found] == [(0, "a"), (1, "b")]
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    values = ['[{"time":"x","time":5,"r_iso":1,"r_iso":2.50},{"firmware":"a","firmware":"b"}]', '[{"time":5,"time":"x"}]', '[{"time":1,"time":null}]']
+    found = parse_live(of_kind(log(spark, "live", values), "live")).orderBy("seq").collect()
+    assert [r.decode_error for r in found] == [None, "malformed", "no_time"]
+    assert (found[0].time, found[0].r_iso, found[0].firmware) == (datetime(1970, 1, 1, 0, 0, 0, 5000), 2.5, "b")
+    state = log(spark, "state", ['[{"alarm_state":"a","alarm_state":"b"}]'])
+    assert [r.alarm_state for r in decode_state_messages(state).collect()] == ["b"]
+
+
+def test_values_of_the_wrong_type_are_malformed(spark):
+    wrong = ['[{"time":"1"}]', '[{"time":1.5}]', '[{"time":1,"payment":"0.2"}]', '[{"time":1,"r_iso":true}]', '[{"time":1,"r_iso":{}}]', '[{"time":1},null]']
+    right = ['[{"time":1,"r_iso":null,"more":{"time":"x"}}]', '[{"time":1,"r_iso":1e1}]']
+    parsed = parse_live(of_kind(log(spark, "live", wrong + right), "live")).orderBy("seq").collect()
+    assert [r.decode_error for r in parsed] == ["malformed"] * len(wrong) + [None] * len(right)
+
+
+def test_each_payload_is_parsed_once(spark, tables_dir):
+    messages = spark.read.parquet(f"{tables_dir}/meter_messages.parquet")
+    for decoded in (decode_live_messages(messages), decode_state_messages(messages)):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            decoded.explain()
+        assert out.getvalue().count("parseJson(") == 1
+
+
 def test_long_quoted_field_and_two_carriage_returns(spark):
     long = "a,\"\"" * 50_000
     fields = spark.createDataFrame([(f'"{long}",,x',)], "t string").select(split_fields("t").alias("f")).first().f
