@@ -41,11 +41,14 @@ DOUBLE_COST = 3.0  # for a letter written twice that is meant once
 NOISE_COST = 3.5  # for a symbol at the end that is no letter; an exclamation mark costs less
 MASKS = "*#%"
 MOST_MASKS = 12
-SPACED = re.compile(rb"(?<![^\s])[A-Za-z0-9@$!|*+](?:[ ._*-]{1,2}[A-Za-z0-9@$!|*+]){3,}(?![^\s])")
+# Letters apart from each other.  An asterisk stands for a letter or, before another letter, separates two.
+SPACED = re.compile(
+    rb"(?<![^\s])[A-Za-z0-9@$!|*+](?:[ ._-]{1,2}[A-Za-z0-9@$!|*+]|(?:\*{1,2}|[ ._-]\*|\*[ ._-])[A-Za-z0-9@$!|+]){3,}(?![^\s])"
+)
 EDGES = ".,;:!?\"'()[]{}<>*#%&$-_~^/…«»„“”’"
 REPEATED = re.compile(r"([^\W\d_])\1").search
 RUNS = re.compile(r"(.)\1+", re.DOTALL)
-SYMBOLS_AT_END = re.compile(r"[@$|+!€£*#%]+$").search
+SYMBOLS_AT_END = re.compile(r"(?<![@$|+!€£*#%])[@$|+!€£*#%]+$").search
 DISGUISED_START = re.compile(r"[(\"']*[@$!|][^\W\d_]").match
 PREFIXES = (4, 5, 6)
 WORDS_CACHED = 1 << 17
