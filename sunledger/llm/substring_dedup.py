@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.storage import stored
 
-UNITS = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|\Z)").finditer
+UNITS = re.compile(r"(?:[^\n.!?]|[.!?]++(?!\s|\Z))*+(?:[.!?]+(?=\s)|[.!?]*\Z|\n)").finditer
 WORDS = re.compile(r"\S+").finditer
 CHUNK = 1 << 13
 # Characters around a passage that are compared first; longer agreement is followed further.
@@ -37,30 +38,42 @@ def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
             yield unit.start(), unit.end(), words
 
 
+def _mark(word: str) -> int:
+    """A short hash that tells most words apart; 0 stands for no word."""
+    return crc32(word.encode()) % 65535 + 1
+
+
 def _units(rows: DataFrame) -> DataFrame:
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, word int, start int, end int, n_words int, high long, low long"
-    names = ["doc_id", "word", "start", "end", "n_words", "high", "low"]
+    """The units of each text with their digests, and marks of the words right before and after them."""
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, word int, start int, end int, n_words int, left_word short, right_word short, high long, low long"
+    names = ["doc_id", "word", "start", "end", "n_words", "left_word", "right_word", "high", "low"]
+    kinds = [np.int32] * 4 + [np.int16] * 2
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            found: list[tuple[int, int, int, int, int]] = []
+            found: list[tuple[int, ...]] = []
             digests: list[bytes] = []
 
             def flushed() -> pa.RecordBatch:
-                columns = np.array(found, np.int64).reshape(-1, 5)
+                columns = np.array(found, np.int64).reshape(-1, 7)
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                numbers = [pa.array(columns[:, i].astype(np.int32)) for i in range(1, 5)]
+                numbers = [pa.array(columns[:, i].astype(number)) for i, number in enumerate(kinds, 1)]
                 out = pa.record_batch([ids.take(pa.array(columns[:, 0])), *numbers, pa.array(halves[:, 0]), pa.array(halves[:, 1])], names)
                 found.clear()
                 digests.clear()
                 return out
 
             for row, text in enumerate(batch.column("text")):
-                before = 0
-                for start, end, words in units(text.as_py()):
-                    found.append((row, before, start, end, len(words)))
-                    before += len(words)
+                before = left = 0
+                following = units(text.as_py())
+                unit = next(following, None)
+                while unit:
+                    start, end, words = unit
+                    unit = next(following, None)
+                    found.append((row, before, start, end, len(words), left, _mark(unit[2][0]) if unit else 0))
+                    before, left = before + len(words), _mark(words[-1])
                     digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
                     if len(found) >= CHUNK:
                         yield flushed()
@@ -171,26 +184,31 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     found = stored(_units(rows), "units")
     digest = ["high", "low"]
-    earliest = F.min(F.struct("doc_id", "word", "start", "end")).alias("first")
+    earliest = F.min(F.struct("doc_id", "word", "start", "end", "left_word", "right_word")).alias("first")
     # Stored, so that the join deals out both sides anew and Spark can split the rows of a common unit.
     shared = stored(found.groupBy(*digest).agg(F.count("*").alias("n"), earliest).where("n > 1"), "shared")
     repeats = found.join(shared, digest).where("doc_id != first.doc_id or word != first.word").drop("n", *digest).distinct()
     # Neighbours follow each other without a word between them.
     order = Window.partitionBy("doc_id").orderBy("word")
     passages = repeats.withColumn("passage", (F.col("word") + F.col("n_words") - F.sum("n_words").over(order)).cast("int"))
+    # Only where the next words look alike can a passage go on; texts are read again for those ends alone.
+    grows = {side: (F.col(side) != 0) & (F.col(side) == F.col(f"first.{side}")) for side in ("left_word", "right_word")}
     passages = passages.groupBy("doc_id", "passage").agg(
         F.struct(
             F.lit(True).alias("back"), F.min("start").alias("at"), F.min("word").alias("word"),
             F.min_by("first.doc_id", "word").alias("kept_id"), F.min_by("first.start", "word").alias("kept_at"),
+            F.min_by(grows["left_word"], "word").alias("grows"),
         ).alias("begin"),
         F.struct(
             F.lit(False).alias("back"), F.max("end").alias("at"), F.max(F.col("word") + F.col("n_words")).alias("word"),
             F.max_by("first.doc_id", "word").alias("kept_id"), F.max_by("first.end", "word").alias("kept_at"),
+            F.max_by(grows["right_word"], "word").alias("grows"),
         ).alias("finish"),
     )
     ends = stored(passages.select("doc_id", "passage", F.inline(F.array("begin", "finish"))), "ends")
     kept = F.max(F.when(F.col("back"), F.struct("kept_id", "kept_at"))).alias("kept")
-    extended = _extended(rows, ends).groupBy("doc_id", "passage").agg(
+    growing, still = ends.where("grows").drop("grows"), ends.where("not grows").drop("grows")
+    extended = _extended(rows, growing).unionByName(still).groupBy("doc_id", "passage").agg(
         F.min("at").alias("start"), F.max("at").alias("end"), F.min("word").alias("low"), F.max("word").alias("high"), kept
     )
     # Passages that meet or overlap once extended are one.
