@@ -99,6 +99,8 @@ def run_packing(spark: SparkSession, tables_dir: str, tokenizer_file: str | None
 def run_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Which tokens of a byte-level BPE and of a SentencePiece model cover the same bytes of each document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    # Aligned documents are long rows; smaller batches keep Python workers small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), *files)
     return token_alignment.describe_alignment(stored(aligned, "aligned"))
