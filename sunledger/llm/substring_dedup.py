@@ -27,6 +27,7 @@ from sunledger.llm.storage import stored
 UNITS = re.compile(r"(?:[^\n.!?]|[.!?]++(?!\s|\Z))*+(?:[.!?]+(?=\s)|[.!?]*\Z|\n)").finditer
 WORDS = re.compile(r"\S+").finditer
 CHUNK = 1 << 13
+DIGEST_BYTES = 12
 # Characters around a passage that are compared first; longer agreement is followed further.
 CONTEXT = 400
 
@@ -40,15 +41,15 @@ def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
 
 def _mark(word: str) -> int:
     """A short hash that tells most words apart; 0 stands for no word."""
-    return crc32(word.encode()) % 65535 + 1
+    return crc32(word.encode()) % 255 + 1
 
 
 def _units(rows: DataFrame) -> DataFrame:
     """The units of each text with their digests, and marks of the words right before and after them."""
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, word int, start int, end int, n_words int, left_word short, right_word short, high long, low long"
+    schema = f"doc_id {kind}, word int, start int, end int, n_words int, left_word byte, right_word byte, high long, low int"
     names = ["doc_id", "word", "start", "end", "n_words", "left_word", "right_word", "high", "low"]
-    kinds = [np.int32] * 4 + [np.int16] * 2
+    kinds = [np.int32] * 4 + [np.int8] * 2
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,9 +59,9 @@ def _units(rows: DataFrame) -> DataFrame:
 
             def flushed() -> pa.RecordBatch:
                 columns = np.array(found, np.int64).reshape(-1, 7)
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                halves = np.frombuffer(b"".join(digests), "<i8, <i4")
                 numbers = [pa.array(columns[:, i].astype(number)) for i, number in enumerate(kinds, 1)]
-                out = pa.record_batch([ids.take(pa.array(columns[:, 0])), *numbers, pa.array(halves[:, 0]), pa.array(halves[:, 1])], names)
+                out = pa.record_batch([ids.take(pa.array(columns[:, 0])), *numbers, pa.array(halves["f0"].copy()), pa.array(halves["f1"].copy())], names)
                 found.clear()
                 digests.clear()
                 return out
@@ -74,7 +75,7 @@ def _units(rows: DataFrame) -> DataFrame:
                     unit = next(following, None)
                     found.append((row, before, start, end, len(words), left, _mark(unit[2][0]) if unit else 0))
                     before, left = before + len(words), _mark(words[-1])
-                    digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
+                    digests.append(xxhash.xxh3_128_digest(" ".join(words).encode())[:DIGEST_BYTES])
                     if len(found) >= CHUNK:
                         yield flushed()
             if found:
