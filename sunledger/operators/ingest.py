@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sunledger.functions.time import ts_lit
-from sunledger.operators.quality import unknown_references
 from sunledger.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from sunledger.sources import messages as msg
-from sunledger.sources.archive_csv import ARCHIVE_FIELDS, classify_lines
 from sunledger.sources.sinks import append_partitioned, replace_scope, with_date
 
 STORED_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType(), True)])
@@ -98,34 +96,3 @@ def ingest_days(
     )
     rejected = rejected.withColumn("ingest_day", received)
     replace_scope(rejected, quarantine_path, ["ingest_day"], "ingest_day", days, f"{staging_path}/rejected")
-
-
-def import_archive(
-    lines: DataFrame,
-    sensors: DataFrame,
-    plans: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    report_path: str,
-    staging_path: str,
-) -> DataFrame:
-    """Import history CSV lines into the archive table and return the table.
-
-    Accepted rows replace the rows previously imported from the same files
-    (the ``source_file`` partitions of the files in ``lines``), so importing
-    a file again adds nothing and leaves nothing stale; rejected lines go to
-    the quarantine with their reason, and the sensor and plan ids the
-    dimensions do not know are written as a report next to them.
-    ``staging_path`` must be a fresh folder for each run.
-    """
-    files = [r.file_name for r in lines.select("file_name").distinct().collect()]
-    checked = classify_lines(lines).withColumn("source_file", F.col("file_name"))
-    checked.write.mode("errorifexists").parquet(f"{staging_path}/classified")
-    classified = lines.sparkSession.read.schema(checked.schema).parquet(f"{staging_path}/classified")
-    accepted = classified.where(F.col("reason").isNull()).select("file_name", "line_no", *ARCHIVE_FIELDS, "source_file")
-    replace_scope(accepted, table_path, ["source_file"], "source_file", files, f"{staging_path}/accepted")
-    rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "source_file")
-    replace_scope(rejected, quarantine_path, ["source_file"], "source_file", files, f"{staging_path}/rejected")
-    stored = lines.sparkSession.read.schema(accepted.schema).parquet(table_path)
-    unknown_references({"archive_import": stored}, sensors, plans).write.mode("overwrite").parquet(report_path)
-    return stored

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import ingest, reports
+from sunledger.operators import history_import, ingest, reports
 from sunledger.plans import LAST_WHOLE_DAY, REPORT_CUTOVER
 from sunledger.session import new_run_dir
 from sunledger.sources.archive_csv import ARCHIVE_FIELDS, accepted_archive_rows, read_lines, write_history
@@ -50,9 +50,7 @@ def run_build_reports_from_sources(spark: SparkSession, tables_dir: str, cutover
     t = Tables(spark, tables_dir)
     sensors, plans = t("sensors"), t("tariff_plans")
     base = new_run_dir(spark, "first-installation")
-    history = ingest.import_archive(
-        t("archive_csv"), sensors, plans, f"{base}/archive", f"{base}/archive_rejects", f"{base}/unknown_ids", f"{base}/import"
-    )
+    history = history_import.import_archive(t("archive_csv"), sensors, plans, f"{base}/archive")
     ingest.ingest_days(t("meter_messages"), plans, sensors, f"{base}/live", f"{base}/live_rejects", f"{base}/ingest")
     live = ingest.read_live(spark, f"{base}/live")
     return reports.period_reports(reports.daily_report(history.select(*ARCHIVE_FIELDS), live, plans, cutover))

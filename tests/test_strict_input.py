@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from sunledger.operators.ingest import import_archive
+from sunledger.operators.history_import import import_archive, read_archive, read_rejects
 from sunledger.operators.quality import missing_required_fields
 from sunledger.operators.rollups import yield_vs_fleet
 from sunledger.plans import duckdb_sql, rollup_jobs
@@ -99,12 +99,16 @@ def test_corrected_file_leaves_no_old_rejects(spark, tmp_path):
     name = "file:/data/hist 1%.csv"
     header = "bucket_1d,sensor_id,plan_id,energy_1d,total"
 
-    def imported(run, line):
+    def imported(line, name=name):
         lines = spark.createDataFrame([(name, 1, header), (name, 2, line)], "file_name string, line_no long, line string")
-        import_archive(lines, sensors, sensors, f"{tmp_path}/table", f"{tmp_path}/rejects", f"{tmp_path}/ids{run}", f"{tmp_path}/staging{run}")
-        fields = "file_name string, line_no long, source_file string"
-        return [spark.read.schema(fields).parquet(f"{tmp_path}/{table}").count() for table in ("table", "rejects")]
-
-    assert imported(1, "2020-01-01,1,1,2,3") == [0, 1]
-    assert imported(2, "2020-01-01T00:00:00Z,1,1,2,3") == [1, 0]
-    assert imported(3, "2020-01-01,1,1,2,3") == [0, 1]
+        import_archive(lines, sensors, sensors, str(tmp_path))
+        return [read(spark, str(tmp_path)).count() for read in (read_archive, read_rejects)]
+
+    assert imported("2020-01-01,1,1,2,3") == [0, 1]
+    assert imported("2020-01-01T00:00:00Z,1,1,2,3") == [1, 0]
+    assert imported("2020-01-01T00:00:00Z,1,1,2,3") == [1, 0]
+    # Other files stay as they are, and a file that has only a header now has no rows left.
+    assert imported("2020-01-02T00:00:00Z,9,1,2,3", "other.csv") == [2, 0]
+    assert [r.id for r in spark.read.parquet(f"{tmp_path}/unknown_ids").where("kind = 'sensor'").collect()] == [9]
+    assert imported("", "other.csv") == [1, 0]
+    assert imported("2020-01-01,1,1,2,3") == [0, 1]
