@@ -36,31 +36,29 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def spread_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 50) -> DataFrame:
+def spread_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank from ``seeds`` (host) over ``edges`` (source, target).
 
     Returns (host, arrived): the rank that links bring to a host, without what
     it holds as a seed.  A host passes its rank on in equal parts; what a host
-    without links holds is not passed on.  Stops when a round moves less than
-    ``tolerance`` in all.
+    without links holds is not passed on.  Each round moves what the one
+    before it brought one link further, until no host gains more than
+    ``tolerance`` of what has arrived there.  So every host that links reach is
+    found, however many seeds share the rank and however far away they are.
     """
-    share = (1 - damping) / F.count("*").over(Window.partitionBy())
-    start = stored(seeds.select("host", share.alias("rank"), F.lit(0.0).alias("arrived")), "seeds")
+    seeds = stored(seeds.select("host"), "seeds")
+    share = (1 - damping) / max(seeds.count(), 1)
     degrees = edges.groupBy("source").agg(F.count("*").alias("links"))
     parts = edges.join(degrees, "source").select("source", "target", (damping / F.col("links")).alias("part"))
     parts = stored(parts, "edges")
-    ranks = start
-    for _ in range(0 if parts.isEmpty() else max_rounds):
-        passed = parts.join(ranks.withColumnRenamed("host", "source"), "source")
-        passed = passed.select(F.col("target").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
-        summed = passed.withColumn("arrived", F.col("rank")).union(start).groupBy("host")
-        new = stored(summed.agg(F.sum("rank").alias("rank"), F.sum("arrived").alias("arrived")), "ranks")
-        before = ranks.select("host", F.col("rank").alias("before"))
-        change = F.sum(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))
-        moved = new.join(before, "host", "left").agg(change).first()[0]
-        ranks = new
-        if (moved or 0.0) < tolerance:
-            break
+    ranks = seeds.select("host", F.lit(share).alias("moving"), F.lit(0.0).alias("arrived"))
+    growing = not parts.isEmpty()
+    while growing:
+        moving = ranks.where("moving > 0").select(F.col("host").alias("source"), "moving")
+        passed = parts.join(moving, "source").select(F.col("target").alias("host"), (F.col("moving") * F.col("part")).alias("moving"))
+        both = passed.withColumn("arrived", F.col("moving")).union(ranks.select("host", F.lit(0.0), "arrived"))
+        ranks = stored(both.groupBy("host").agg(F.sum("moving").alias("moving"), F.sum("arrived").alias("arrived")), "ranks")
+        growing = not ranks.where(F.col("moving") > tolerance * F.col("arrived")).isEmpty()
     return ranks.select("host", "arrived")
 
 
@@ -70,7 +68,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], url_col: str = "url", h
     ``rules`` map a host and path to its verdict; the longest fitting one
     decides.  Without one, a page is blocked if links bring its host more
     distrust than trust; hosts that no link ties to a ruled host are allowed.  A NULL
-    url or one without ``://`` has an empty host and path.
+    url or one without ``://`` has an empty host and path.  Repeated rows are
+    judged each, an empty table gives no rows, and other columns are ignored.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     judged = pages.select(

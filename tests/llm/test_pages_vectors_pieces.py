@@ -105,6 +105,29 @@ def test_url_rules_and_links(spark):
         (7, "alone.org", "", None, "allow"), (8, "", "", None, "allow"), (9, "", "", None, "allow"), (10, "notcom", "/", None, "allow")]
 
 
+def test_rank_matches_plain_iteration(spark):
+    rng = np.random.default_rng(5)
+    links = {(int(a), int(b)) for a, b in rng.integers(0, 30, (70, 2)) if a != b}
+    seeds = [0, 3, 4, 77]
+    edges = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in links], "source string, target string")
+    found = url_filter.spread_rank(edges, spark.createDataFrame([(f"h{i}",) for i in seeds], "host string"), tolerance=1e-7)
+    start = np.array([0.15 / len(seeds) * (i in seeds) for i in range(78)])
+    share = np.zeros((78, 78))
+    for a, b in links:
+        share[b, a] = 0.85 / sum(x == a for x, _ in links)
+    arrived = share @ np.linalg.solve(np.eye(78) - share, start)
+    rank = {r.host: r.arrived for r in found.collect()}
+    assert [rank.get(f"h{i}", 0.0) for i in range(78)] == pytest.approx(arrived.tolist(), rel=1e-4)
+
+
+@pytest.mark.parametrize("seeds", [10, 300_000])
+def test_far_hosts_are_reached_from_few_and_many_seeds(spark, seeds):
+    hosts = spark.range(seeds).selectExpr("concat('bad', id) as host")
+    chain = spark.createDataFrame([("bad0", "h1"), ("h1", "h2"), ("h2", "h3"), ("h3", "h4")], "source string, target string")
+    reached = url_filter.spread_rank(chain, hosts).where("arrived > 0")
+    assert {r.host for r in reached.collect()} == {"h1", "h2", "h3", "h4"}
+
+
 def test_empty_tables_give_no_rows(spark, model_file):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     vectors = spark.createDataFrame([], "vec_id long, vector array<double>")

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small made-up documents with missing and repeated ids."""
 
+import os
+
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 
@@ -52,6 +55,30 @@ def test_mix_repeats_whole_documents(spark, tables):
     assert max(r["count"] for r in left.groupBy("doc_id", "text").count().collect()) <= 3
 
 
+def test_mix_keeps_every_source(spark, tables):
+    # Made up for the test: one long document alone in its source, one before a short one, and one without words.
+    rows = [(i, f"w{i} " * 100, "a") for i in range(10)] + [(20, "long " * 3000, "b"), (21, "long " * 2000, "c"), (22, "short", "c"), (30, " ", "d")]
+    left = corpus_pipeline.mix_to_weights(spark, made_up(spark, rows), tables)
+    sources = {r["source"]: r["count"] for r in left.groupBy("source").count().collect()}
+    assert set(sources) == set("abcd") and sources["b"] == 1 and sources["d"] == 1
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_all_stages_in_a_row(spark, tmp_path):
+    text = "the {} gardener number {} waters {} plants near the river every morning".format
+    rows = [(i, text(f"kind{i}" * 3, i * 7919, f"tall{i * 31}"), "ab"[i % 2]) for i in range(40)]
+    rows += [(300 + i, "vilething " + text(i, i, i), "a") for i in range(0, 60, 3)] + [(900, rows[1][1].upper(), "b"), (901, rows[2][1] + "  ", "a"), (902, None, "c")]
+    made_up(spark, rows).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 300)) for i, *_ in rows]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    pieces, texts = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), {i: t for i, t, _ in rows}
+    assert {r.doc_id for r in found} <= {*range(40), 901, 902} and len({r.doc_id for r in found}) > 20
+    assert not {1, 900} <= {r.doc_id for r in found} and not {2, 901} <= {r.doc_id for r in found}
+    for row in found:
+        assert list(row.ids) == pieces.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
+
+
 def test_stages_take_an_empty_table(spark, tables):
     for name, stage in corpus_pipeline.STAGES[:4]:
         assert ids_and_texts(stage(spark, made_up(spark, []), tables)) == [], name
