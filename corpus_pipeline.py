@@ -60,12 +60,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: whole passes, and one more for a part of at least half.
+    """Documents as often as the mix takes them.
 
-    Copies keep their document's id.
+    The mix stops inside one document of each source at most.  That document
+    stays if the mix takes half of it or more, or if it is all that its source
+    gives; so every source with words stays in the mix.  Documents without
+    words take no share and stay once.  Copies keep their document's id.
     """
     mixed = source_mixing.mix_sources(_keyed(docs)).groupBy(F.col("doc_id").alias("key"))
-    mixed = mixed.agg(F.round(F.avg("taken") / F.greatest(F.max("size"), F.lit(1))).cast("int").alias("times"))
+    mixed = mixed.agg(F.avg("taken").alias("taken"), F.sum("taken").alias("given"), F.max("size").alias("size"), F.max("target").alias("target"))
+    only_one = (F.col("size") == 0) | ((F.col("taken") > 0) & (F.col("given") >= F.round("target")))
+    whole = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    mixed = mixed.withColumn("times", F.greatest(whole, only_one.cast("int")))
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
     return _joined(docs, mixed.where("times > 0").select("key", copies.alias("copy")), "inner")
 
