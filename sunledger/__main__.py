@@ -1,11 +1,13 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m sunledger <job> <tables_dir> <output_dir> [--master URL] [--now TIME] [--cutover TIME]
+    python -m sunledger <job> <tables_dir> <output_dir> [--master URL] [--now TIME] [--cutover TIME] [--store DIR]
     python -m sunledger --list
 
 ``<job>`` is the name of a ``run_<job>`` function in ``sunledger.plans``
 (for example ``daily_report`` or ``fleet_dashboard``).  On a cluster, set
 ``spark.checkpoint.dir`` to a shared folder for the jobs that write tables.
+Jobs that maintain a site's own tables (such as ``report_day``) take their
+folder as ``--store``.
 """
 
 from __future__ import annotations
@@ -20,9 +22,12 @@ import sunledger.plans
 from sunledger.session import build_session
 
 
-def _needs_only_tables(job) -> bool:
-    """Whether a job can run without parameters besides the session and the tables folder."""
-    return all(p.default is not p.empty for p in list(inspect.signature(job).parameters.values())[2:])
+OPTIONS = ("now", "cutover", "store")
+
+
+def _required(job) -> set[str]:
+    """Parameters without a default, besides the session and the tables folder."""
+    return {name for name, p in list(inspect.signature(job).parameters.items())[2:] if p.default is p.empty}
 
 
 def available_jobs() -> dict:
@@ -32,7 +37,7 @@ def available_jobs() -> dict:
         module = importlib.import_module(f"sunledger.plans.{module_info.name}")
         for attr in dir(module):
             job = getattr(module, attr)
-            if attr.startswith("run_") and getattr(job, "__module__", None) == module.__name__ and _needs_only_tables(job):
+            if attr.startswith("run_") and getattr(job, "__module__", None) == module.__name__ and _required(job) <= set(OPTIONS):
                 jobs[attr[len("run_"):]] = job
     return jobs
 
@@ -45,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     for moment in ("now", "cutover"):
         parser.add_argument(f"--{moment}", type=datetime.fromisoformat, help="UTC, for the jobs that take it")
+    parser.add_argument("--store", help="folder of stored tables, for the jobs that maintain them")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -53,11 +59,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not (args.tables_dir and args.output_dir):
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(jobs))}")
-    moments = {name: value for name in ("now", "cutover") if (value := getattr(args, name)) is not None}
-    if unknown := moments.keys() - inspect.signature(jobs[args.job]).parameters:
+    given = {name: value for name in OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(jobs[args.job]).parameters:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    if missing := _required(jobs[args.job]) - given.keys():
+        parser.error(f"{args.job} needs --{' and --'.join(sorted(missing))}")
     spark = build_session(args.master, app_name=f"sunledger-{args.job}")
-    jobs[args.job](spark, args.tables_dir, **moments).write.mode("errorifexists").parquet(args.output_dir)
+    jobs[args.job](spark, args.tables_dir, **given).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -2,11 +2,12 @@
 
 A store is one folder with these tables:
 
-* ``live``: accepted readings by ``date`` and ``batch``;
+* ``live``: accepted readings by ``date`` and ``batch``, with their time of receipt;
 * ``rejects``: messages that cannot be stored, with their reason;
 * ``daily``: daily energy by ``date``, kept when raw readings expire;
 * ``changes``: which of its dates were replaced, and in which run;
-* ``runs``: up to which instant messages were ingested.
+* ``runs``: up to which instant messages were ingested;
+* ``power``: five-minute power of the last days, where ``power_store`` keeps it.
 
 A batch is named after the instant its messages start from, so a run that is
 repeated after a failure replaces what the failed one wrote.
@@ -28,7 +29,7 @@ from sunledger.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LIVE_SCHEMA
 from sunledger.session import new_run_dir
 from sunledger.sources.sinks import read_if_written, replace_partitions, replace_scope, stored_dates, with_date
 
-STORE_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("date", DateType()), StructField("batch", LongType())])
+STORE_LIVE_SCHEMA = StructType(LIVE_SCHEMA.fields + [StructField("received_at", TimestampType()), StructField("date", DateType()), StructField("batch", LongType())])
 RUNS_SCHEMA = StructType([StructField("until", TimestampType())])
 CHANGES_SCHEMA = StructType([StructField("date", DateType()), StructField("changed_at", TimestampType())])
 REFRESHED_DAYS = 2
@@ -49,8 +50,11 @@ def read_changes(spark: SparkSession, store: str) -> DataFrame:
     return read_if_written(spark, f"{store}/changes", CHANGES_SCHEMA)
 
 
-def _ingest(store: str, messages: DataFrame, plans: DataFrame, sensors: DataFrame, now: datetime, staging: str) -> None:
-    """Store the messages received up to ``now`` that no earlier run ingested."""
+def ingest_new(store: str, messages: DataFrame, plans: DataFrame, sensors: DataFrame, now: datetime, staging: str) -> None:
+    """Store the messages received up to ``now`` that no earlier run ingested.
+
+    Call ``finish_run`` when all that builds on them is written.
+    """
     spark = messages.sparkSession
     runs = read_if_written(spark, f"{store}/runs", RUNS_SCHEMA)
     batch = runs.agg(F.max(F.unix_micros("until"))).first()[0]
@@ -58,11 +62,16 @@ def _ingest(store: str, messages: DataFrame, plans: DataFrame, sensors: DataFram
     if batch is not None:
         new = new.where(F.col("received_at") > F.timestamp_micros(F.lit(batch)))
     accepted, rejected = staged_classes(new, plans, sensors, f"{staging}/classified")
-    rows = with_date(accepted.drop("received_at")).withColumn("batch", F.lit(batch or 0).cast("long"))
+    rows = with_date(accepted).withColumn("batch", F.lit(batch or 0).cast("long"))
     replace_partitions(rows.sortWithinPartitions("date", "sensor_id", "time"), f"{store}/live", ["date", "batch"])
     replace_partitions(rejected.withColumn("batch", F.lit(batch or 0).cast("long")), f"{store}/rejects", ["batch"])
 
 
+def finish_run(spark: SparkSession, store: str, now: datetime) -> None:
+    """Let the next run start from the messages received after ``now``."""
+    spark.createDataFrame([(as_utc(now),)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+
+
 def _expire(spark: SparkSession, store: str, oldest: datetime, staging: str) -> None:
     """Drop dates before ``oldest`` from the live table and trim its own date."""
     path = f"{store}/live"
@@ -85,7 +94,7 @@ def run_day(
     changes nothing.
     """
     staging = new_run_dir(spark, "store-run")
-    _ingest(store, messages, plans, sensors, now, staging)
+    ingest_new(store, messages, plans, sensors, now, staging)
     today = day_floor(now)
     days = [(today - timedelta(days=n)).date() for n in range(1, REFRESHED_DAYS + 1)]
     live = read_if_written(spark, f"{store}/live", STORE_LIVE_SCHEMA).where(F.col("date").isin(days))
@@ -93,7 +102,7 @@ def run_day(
     replace_scope(fresh, f"{store}/daily", ["date"], "date", days, f"{staging}/daily")
     log_changes(spark, store, spark.createDataFrame([(day,) for day in days], "date date"), now)
     _expire(spark, store, now - keep, f"{staging}/kept")
-    spark.createDataFrame([(as_utc(now),)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+    finish_run(spark, store, now)
 
 
 def repair_late_days(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sunledger.functions.time import as_utc, ceil_instant, floor_instant, ts_lit
-from sunledger.sources.sinks import replace_dates, stored_dates, with_date
+from sunledger.sources.sinks import read_if_written, replace_dates, stored_dates, with_date
 
 
 def stored_schema(columns_schema: StructType) -> StructType:
@@ -74,7 +74,7 @@ def replace_range(
         return
     t = F.col(time_col)
     in_range = (t < ts_lit(end)) if start is None else ((t >= ts_lit(start)) & (t < ts_lit(end)))
-    stored = read_stored(spark, table_path, schema)
+    stored = read_if_written(spark, table_path, full)
     kept = stored.where(F.col("date").isin([d.isoformat() for d in dates]) & ~in_range)
     fresh = with_date(new_rows.where(in_range), time_col)
     replace_dates(spark, table_path, full, kept.unionByName(fresh.select(*full.fieldNames())), dates, staging_path)

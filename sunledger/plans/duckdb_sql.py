@@ -812,6 +812,16 @@ WITH live_readings AS (
 SELECT {_DAILY_COLUMNS} FROM ({DAILY_ENERGY_SQL})
 """
 
+# Runs every five minutes refresh a bucket until three hours after its start; three days of buckets stay.
+OPERATE_POWER_STORE_SQL = f"""
+WITH live_readings AS (
+    SELECT * FROM ({_ACCEPTED})
+    WHERE time >= TIMESTAMPTZ '2023-01-28 12:00:00+00' AND time < TIMESTAMPTZ '2023-01-31 11:55:00+00'
+      AND received_at <= least(to_timestamp((epoch_us(time) // 300000000) * 300) + INTERVAL 3 HOUR, TIMESTAMPTZ '2023-01-31 12:00:00+00')
+)
+SELECT * FROM ({POWER_5M_SQL})
+"""
+
 # Closed days with later readings, computed from all accepted readings, beside the energy stored before.
 REPAIR_LATE_DAYS_SQL = f"""
 WITH live_readings AS (

@@ -15,16 +15,11 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from sunledger.operators import maintenance, reports, rollups
 from sunledger.plans import REPORT_CUTOVER, SNAPSHOT_NOW
-from sunledger.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LIVE_COLUMNS, LIVE_SCHEMA, POWER_5M_COLUMNS
+from sunledger.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LIVE_COLUMNS, LIVE_SCHEMA, POWER_5M_COLUMNS, POWER_5M_SCHEMA
 from sunledger.session import new_run_dir
 from sunledger.sources.sinks import commit_version, stage_version
 from sunledger.sources.tables import Tables
 
-POWER_5M_SCHEMA = StructType(
-    [StructField("bucket_5m", LIVE_SCHEMA["time"].dataType), StructField("sensor_id", LongType())]
-    + [StructField(c, LIVE_SCHEMA["power_p1"].dataType) for c in POWER_5M_COLUMNS[2:]]
-)
-
 # Raw readings are kept ten days, five-minute buckets three days.
 LIVE_RETENTION = timedelta(days=10)
 POWER_RETENTION = timedelta(days=3)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import daily_store, report_store
+from sunledger.operators import daily_store, power_store, report_store
 from sunledger.plans import REPORT_CUTOVER
 from sunledger.schemas import DAILY_COLUMNS
 from sunledger.session import new_run_dir
@@ -15,6 +15,8 @@ from sunledger.sources.tables import Tables
 # Nightly runs over the bundled snapshot, from its first messages to its end.
 FIRST_RUN = datetime(2022, 12, 26, 2, tzinfo=timezone.utc)
 LAST_RUN = datetime(2023, 1, 31, 2, tzinfo=timezone.utc)
+FIRST_POWER_RUN = datetime(2023, 1, 28, 12, tzinfo=timezone.utc)
+LAST_POWER_RUN = datetime(2023, 1, 31, 12, tzinfo=timezone.utc)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -67,3 +69,22 @@ def run_operate_report_store(
     for day in range((last - first).days + 1):
         run_report_day(spark, tables_dir, store, first + timedelta(days=day))
     return report_store.read_reports(spark, store)
+
+
+def run_power_refresh(spark: SparkSession, tables_dir: str, store: str, now: datetime) -> DataFrame:
+    """One run at ``now`` on the stored five-minute power in ``store``; returns the power table."""
+    power_store.run_power(spark, store, *_inputs(spark, tables_dir), now)
+    return power_store.read_power(spark, store)
+
+
+def run_operate_power_store(
+    spark: SparkSession, tables_dir: str, first: datetime = FIRST_POWER_RUN, last: datetime = LAST_POWER_RUN, every: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """Five-minute power of a new store as runs every five minutes from ``first`` to ``last`` leave it.
+
+    Runs take place ``every`` so often; each makes up for those missed before it.
+    """
+    store = new_run_dir(spark, "power-store")
+    for n in range((last - first) // every + 1):
+        run_power_refresh(spark, tables_dir, store, first + n * every)
+    return run_power_refresh(spark, tables_dir, store, last) if (last - first) % every else power_store.read_power(spark, store)

@@ -133,6 +133,10 @@ DAILY_SCHEMA = StructType(
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
 POWER_5M_COLUMNS = ["bucket_5m", "sensor_id", "power_5m", "power_p1", "power_p2"]
+POWER_5M_SCHEMA = StructType(
+    [StructField("bucket_5m", TimestampType()), StructField("sensor_id", LongType())]
+    + [StructField(name, DoubleType()) for name in POWER_5M_COLUMNS[2:]]
+)
 
 ARCHIVE_CSV_SCHEMA = StructType(
     [

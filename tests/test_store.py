@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.operators import daily_store, maintenance, monitoring, report_store, rollups
+from sunledger.operators import daily_store, maintenance, monitoring, power_store, report_store, rollups
 from sunledger.plans import REPORT_CUTOVER, duckdb_sql, monitoring_jobs, report_jobs, store_jobs
 from sunledger.schemas import DAILY_COLUMNS, LIVE_SCHEMA
 from sunledger.session import new_run_dir
@@ -133,3 +133,19 @@ def test_tied_counters_at_both_ends_of_a_day(spark):
     live = spark.createDataFrame(rows, "sensor_id long, plan_id long, time timestamp, total_energy double, grid_power double")
     found = {ties: {r["sensor_id"]: r["energy_1d"] for r in rollups.daily_energy(live, ties=ties).collect()} for ties in ("smallest", "lowest")}
     assert found == {"smallest": {1: 9.0, 2: None}, "lowest": {1: 5.0, 2: None}}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_power_store_matches_sql(spark, tables_dir, odd_dir, which):
+    d = tables_dir if which == "sf" else odd_dir
+    assert compare_with_sql(store_jobs.run_operate_power_store(spark, d, every=timedelta(hours=24)), duckdb_sql.OPERATE_POWER_STORE_SQL, d)
+
+
+def test_missed_power_runs_are_made_up(spark, tables_dir):
+    start = datetime(2023, 1, 20, 9, tzinfo=timezone.utc)
+    often, once = new_run_dir(spark, "power-often"), new_run_dir(spark, "power-once")
+    for minutes in (0, 5, 10, 60, 200, 400, 400):  # the last run is repeated
+        store_jobs.run_power_refresh(spark, tables_dir, often, start + timedelta(minutes=minutes))
+    whole = spark_rows(store_jobs.run_power_refresh(spark, tables_dir, once, start + timedelta(minutes=400)))[1]
+    assert whole
+    assert_same_rows(spark_rows(power_store.read_power(spark, often))[1], whole)
