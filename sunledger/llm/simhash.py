@@ -64,6 +64,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     bits.  Partners are not capped: distinct 64-bit values have a bounded
     number of neighbours (43,744 at three bits), however many documents share
     them.
+
+    Spark estimates the probes at the size of the values they come from, a
+    small part of their own, and would broadcast them from the driver.  So the
+    join asks for a sort-merge join.
     """
     radius = max_bits // SEGMENTS
     flips = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(SEGMENT_BITS), size)]
@@ -75,7 +79,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     probes = table.select(F.col("b").alias("a"), "part", "half", masks.alias("flip"))
     probes = probes.select("a", "part", F.col("half").bitwiseXOR(F.col("flip")).alias("half"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return probes.join(table, ["part", "half"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return probes.join(table.hint("merge"), ["part", "half"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicate_groups(
@@ -88,13 +92,17 @@ def near_duplicate_groups(
     NULL and empty texts have fingerprint zero and link like any other;
     repeated rows stay repeated; other columns are ignored.  A NULL id never
     names a group unless all ids of the group are NULL.
+
+    The joins below are sort-merge joins: both sides grow with the
+    documents, but as compressed files they look small enough to broadcast,
+    which would pass them all through the driver.
     """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "documents")
     first_ids = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(close_fingerprints(prints, max_bits))
-    linked = first_ids.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = first_ids.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(groups, "root").select("fingerprint", "component_id")
+    named = linked.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")

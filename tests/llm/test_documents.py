@@ -91,6 +91,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert len(set(component)) < len(set(prints))
 
 
+def test_near_duplicates_broadcast_no_fingerprints(spark, capsys):
+    docs = made_up_docs(spark, [random_text(i, 30) for i in range(50)])
+    simhash.close_fingerprints(simhash.fingerprints(docs)).explain()
+    simhash.near_duplicate_groups(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_mix_meets_targets_and_repeats(spark):
     sources = ["a"] * 50 + ["b"] * 5 + ["c"] * 20 + [None] * 10 + ["d"]
     texts = [random_text(i, 40 + i * 7) for i in range(len(sources) - 1)] + [None]
