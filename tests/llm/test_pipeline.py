@@ -6,6 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from sunledger.llm import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, kept boolean, copy int"
 
@@ -47,6 +48,20 @@ def test_one_near_copy_stays(spark, tables):
     assert left == [(4, "one two three  FOUR"), (4, "quite another text")]
 
 
+def test_near_copies_broadcast_no_fingerprints(spark, tables, monkeypatch):
+    plans, store = {}, components.stored
+
+    def keep_plan(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    for module in (components, corpus_pipeline):
+        monkeypatch.setattr(module, "stored", keep_plan)
+    rows = [(i, f"text number {i} of many", "a") for i in range(20)]
+    assert len(ids_and_texts(corpus_pipeline.drop_near_copies(spark, made_up(spark, rows), tables))) == 20
+    assert "Broadcast" not in plans["links"] and "Broadcast" not in plans["marks"]
+
+
 def test_mix_repeats_whole_documents(spark, tables):
     rows = [(i // 2, f"w{i} " * 200, "a" if i < 12 else "b") for i in range(16)] + [(None, "x " * 200, "b"), (99, None, None)]
     left = corpus_pipeline.mix_to_weights(spark, made_up(spark, rows), tables)
