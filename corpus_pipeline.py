@@ -73,7 +73,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     whole = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     mixed = mixed.withColumn("times", F.greatest(whole, only_one.cast("int")))
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return _joined(docs, mixed.where("times > 0").select("key", copies.alias("copy")), "inner")
+    # Keys of nearly all documents: a broadcast would pass them through the driver.
+    taken = mixed.where("times > 0").select("key", copies.alias("copy")).hint("merge")
+    return _joined(docs, taken, "inner")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents with missing and repeated ids."""
 
 import os
+import re
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -70,6 +71,14 @@ def test_mix_repeats_whole_documents(spark, tables):
     assert max(r["count"] for r in left.groupBy("doc_id", "text").count().collect()) <= 3
 
 
+def test_mix_broadcasts_no_document_keys(spark, tables):
+    rows = [(i, f"text number {i} of many", "ab"[i % 2]) for i in range(20)]
+    left = corpus_pipeline.mix_to_weights(spark, made_up(spark, rows), tables)
+    assert left.collect()
+    joins = re.findall(r"\w+Join", left._jdf.queryExecution().executedPlan().toString())
+    assert joins[0] == "SortMergeJoin"
+
+
 def test_mix_keeps_every_source(spark, tables):
     # Made up for the test: one long document alone in its source, one before a short one, and one without words.
     rows = [(i, f"w{i} " * 100, "a") for i in range(10)] + [(20, "long " * 3000, "b"), (21, "long " * 2000, "c"), (22, "short", "c"), (30, " ", "d")]
